@@ -102,3 +102,23 @@ def sum_or_zero(c: Column, dtype: str) -> Column:
 def json_text(body: Column, path: str) -> Column:
     """A scalar at a JSON path as text (NULL when absent or JSON null)."""
     return F.get_json_object(body, path)
+
+
+def array_sum(arr: Column, value, dtype: str) -> Column:
+    """Sum of ``value(element)`` over an array, as ``dtype``; 0 for a NULL array."""
+    zero = F.lit(0).cast(dtype)
+    total = F.aggregate(arr, zero, lambda acc, x: (acc + F.coalesce(value(x), zero)).cast(dtype))
+    return F.coalesce(total, zero)
+
+
+def tenths_ratio(num: Column, den: Column, precision: int = 10) -> Column:
+    """100 * num / den rounded half away from zero to one decimal, exactly.
+
+    Works on integers (no floating or truncated decimal division), so ties
+    are decided on the true value. NULL unless den > 0.
+    """
+    n = num.cast("decimal(38,0)") * 1000
+    d = den.cast("decimal(38,0)")
+    mag = F.floor((F.abs(n) * 2 + d) / (d * 2))
+    tenths = F.when(n < 0, -mag).otherwise(mag)
+    return F.when(den > 0, (tenths / 10).cast(f"decimal({precision},1)"))
