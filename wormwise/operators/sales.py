@@ -220,7 +220,7 @@ def sales_dashboard(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return out
 
 
-def enrich_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, catalog: DataFrame, keys=("id",), carry=()) -> DataFrame:
     """Per order: revenue, COGS, shipping paid and method, customer name and email.
 
     Revenue and shipping come from the order's own arrays (no explode). COGS
@@ -235,16 +235,17 @@ def enrich_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     shipping = array_sum(F.col("shipping_lines"), lambda s: s["price"].try_cast("decimal(10,2)"), "decimal(10,2)")
     costs = catalog.select("variant_id", "unit_cost").filter(F.col("unit_cost").isNotNull())
-    lines = orders.select("id", F.explode("line_items").alias("li")).select(
-        "id", F.col("li.variant_id").alias("variant_id"), F.coalesce(F.col("li.quantity"), F.lit(0)).alias("q")
+    keys = list(keys)
+    lines = orders.select(*keys, F.explode("line_items").alias("li")).select(
+        *keys, F.col("li.variant_id").alias("variant_id"), F.coalesce(F.col("li.quantity"), F.lit(0)).alias("q")
     ).filter(F.col("variant_id").isNotNull())
-    cogs = lines.join(costs, "variant_id").groupBy("id").agg(
+    cogs = lines.join(costs, "variant_id").groupBy(*keys).agg(
         F.sum((F.col("unit_cost") * F.col("q")).cast(dec)).cast(dec).alias("cogs")
     )
     name = trim_ws(F.concat_ws(" ", F.coalesce("customer.first_name", F.lit("")),
                                F.coalesce("customer.last_name", F.lit(""))))
     base = orders.select(
-        "id", F.col("name").alias("order_number"), revenue.alias("item_revenue"),
+        *keys, *[c for c in carry if c not in keys], F.col("name").alias("order_number"), revenue.alias("item_revenue"),
         shipping.alias("shipping_paid"),
         F.get(F.col("shipping_lines"), 0)["title"].alias("shipping_method"),
         F.when(name != "", name).otherwise(F.col("shipping_address.name")).alias("customer_name"),
@@ -252,9 +253,9 @@ def enrich_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(F.col("email")).alias("customer_email"),
         F.col("total_price").try_cast("decimal(10,2)").alias("order_total"),
     )
-    out = base.join(cogs, "id", "left")
+    out = base.join(cogs, keys, "left")
     return out.select(
-        "id", "order_number", "item_revenue",
+        *keys, *[c for c in carry if c not in keys], "order_number", "item_revenue",
         F.when(F.coalesce(F.col("cogs"), F.lit(0)) != 0, F.col("cogs")).cast(dec).alias("total_cogs"),
         "shipping_paid", "shipping_method", "customer_name", "customer_email", "order_total",
     )
