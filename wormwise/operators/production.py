@@ -189,3 +189,36 @@ def yield_accuracy(spread: DataFrame) -> DataFrame:
         tenths_ratio(F.col("total_actual"), F.col("total_predicted")).alias("accuracy"),
         tenths_ratio(F.col("variance"), F.col("total_predicted")).alias("variance_pct"),
     )
+
+
+# Reference SQL (DuckDB, tables as views, session time zone UTC) for the
+# standard window 2026-03-01 .. 2026-05-31, used to test the jobs. Rates use
+# integer arithmetic so halves round exactly.
+_IN_WINDOW = """{col} >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND {col} <= TIMESTAMPTZ '2026-05-31 00:00:00+00'"""
+
+EGGS_DAILY_SQL = f"""
+SELECT site_id, CAST(collection_date AS DATE) AS date,
+       sum(weight_grams)::DECIMAL(20,2) AS total_weight,
+       sum(egg_count)::BIGINT AS total_eggs
+FROM egg_collections
+WHERE {_IN_WINDOW.format(col="collection_date")}
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+MORTALITY_DAILY_SQL = f"""
+WITH d AS (
+  SELECT site_id, CAST(date AS DATE) AS date,
+         sum(count)::BIGINT AS collected,
+         sum(coalesce(dead_count, 0))::BIGINT AS dead
+  FROM harvest_entries
+  WHERE {_IN_WINDOW.format(col="date")}
+  GROUP BY 1, 2
+)
+SELECT site_id, date, collected, dead, (collected - dead)::BIGINT AS alive,
+       CASE WHEN collected > 0
+            THEN (((2000 * dead + collected) // (2 * collected))::DECIMAL(18,0) / 10)::DECIMAL(5,1)
+            ELSE 0::DECIMAL(5,1) END AS mortality_rate
+FROM d
+ORDER BY 1, 2
+"""

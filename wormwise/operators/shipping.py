@@ -246,3 +246,83 @@ def active_staff(staff: DataFrame) -> DataFrame:
     ).orderBy("id")
 
 
+
+
+# Reference SQL (DuckDB, tables as views, session time zone UTC) for the
+# standard dashboard window 2025-10-01 .. 2025-12-31, used to test the jobs.
+_LIVE_IN_WINDOW = """
+    NOT is_voided
+    AND ship_date >= TIMESTAMPTZ '2025-10-01 00:00:00+00'
+    AND ship_date <= TIMESTAMPTZ '2025-12-31 00:00:00+00'"""
+
+SHIPPING_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS total_shipments,
+       count(DISTINCT order_id)::BIGINT AS total_orders,
+       coalesce(sum(label_cost), 0)::DECIMAL(20,2) AS total_label_cost,
+       coalesce(sum(split_revenue), 0)::DECIMAL(20,2) AS total_revenue,
+       coalesce(sum(split_cogs), 0)::DECIMAL(20,2) AS total_cogs,
+       coalesce(sum(split_shipping_paid), 0)::DECIMAL(20,2) AS total_shipping_paid,
+       count(*) FILTER (WHERE delivery_status = 'delivered')::BIGINT AS delivered,
+       count(*) FILTER (WHERE delivery_status = 'in_transit')::BIGINT AS in_transit,
+       count(*) FILTER (WHERE delivery_status = 'pending')::BIGINT AS pending,
+       count(*) FILTER (WHERE delivery_status = 'exception')::BIGINT AS exceptions,
+       count(*) FILTER (WHERE is_late)::BIGINT AS late_deliveries,
+       coalesce(avg(label_cost::DOUBLE), 0)::DOUBLE AS avg_label_cost
+FROM shipment_records
+WHERE {_LIVE_IN_WINDOW}
+"""
+
+SHIPPING_DAILY_SQL = f"""
+SELECT CAST(ship_date AS DATE) AS date,
+       count(*)::BIGINT AS shipments,
+       coalesce(sum(label_cost), 0)::DECIMAL(20,2) AS label_cost,
+       coalesce(sum(split_revenue), 0)::DECIMAL(20,2) AS revenue,
+       count(DISTINCT order_id)::BIGINT AS orders
+FROM shipment_records
+WHERE {_LIVE_IN_WINDOW}
+GROUP BY 1
+ORDER BY 1
+"""
+
+SHIPPING_BY_SERVICE_SQL = f"""
+SELECT service_code,
+       count(*)::BIGINT AS shipments,
+       coalesce(sum(label_cost), 0)::DECIMAL(20,2) AS total_cost,
+       coalesce(avg(label_cost::DOUBLE), 0)::DOUBLE AS avg_cost
+FROM shipment_records
+WHERE {_LIVE_IN_WINDOW}
+GROUP BY service_code
+ORDER BY shipments DESC, service_code ASC NULLS LAST
+"""
+
+SHIPPING_BY_STATE_SQL = f"""
+SELECT ship_to_state,
+       count(*)::BIGINT AS shipments,
+       coalesce(sum(label_cost), 0)::DECIMAL(20,2) AS total_cost
+FROM shipment_records
+WHERE {_LIVE_IN_WINDOW} AND ship_to_state IS NOT NULL
+GROUP BY ship_to_state
+ORDER BY shipments DESC, ship_to_state
+"""
+
+CLASSIFY_ACCOUNTS_SQL = """
+SELECT tracking_number,
+       CASE WHEN upper(tracking_number) LIKE '1Z9R2K58%' THEN 'nda'
+            WHEN upper(tracking_number) LIKE '1Z4W7E31%' THEN 'ground' END AS account,
+       coalesce(upper(tracking_number) LIKE '1Z%', false) AS trackable
+FROM shipment_records
+"""
+
+ACTIVE_STAFF_SQL = """
+SELECT id, site_id, name, pay_type, hourly_rate, weekly_fixed, active, created_at
+FROM staff WHERE coalesce(active, false) ORDER BY id
+"""
+
+POLL_CANDIDATES_SQL = """
+SELECT tracking_number, ship_date, promised_delivery_date, delivery_status
+FROM shipment_records
+WHERE NOT is_voided AND carrier_code = 'ups'
+  AND delivery_status NOT IN ('delivered', 'returned')
+  AND ship_date > TIMESTAMPTZ '2026-01-05 18:00:00+00' - INTERVAL 30 DAY
+ORDER BY ship_date, tracking_number
+"""

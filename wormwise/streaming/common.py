@@ -44,6 +44,11 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema: StructTyp
     return reader.parquet(folder)
 
 
+def landed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Batch read of every landed file of one table in ``folder``."""
+    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+
+
 def version_path(base: str, batch_id: int) -> str:
     return f"{base}/version={batch_id}"
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wormwise.operators import invoices as inv
 from wormwise.sources.invoice_csv import records
 from wormwise.sources.tables import read_table, use_utc
-from wormwise.streaming.common import new_work_dir, table_stream
+from wormwise.streaming.common import landed_table, new_work_dir, table_stream
 
 
 class InvoiceIngest:
@@ -59,7 +59,7 @@ class InvoiceIngest:
 
     def run(self) -> DataFrame:
         use_utc(self.spark)
-        schema = read_table(self.spark, self.landing, "invoice_csv_lines").schema
+        schema = landed_table(self.spark, self.landing, "invoice_csv_lines").schema
         stream = table_stream(self.spark, self.landing, "invoice_csv_lines", schema, self.files_per_batch)
         query = (
             stream.writeStream.foreachBatch(self._batch)

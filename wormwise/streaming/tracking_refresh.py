@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wormwise.operators import tracking as trk
 from wormwise.sources.tables import read_table, use_utc
 from wormwise.streaming.common import (
-    latest_version, new_work_dir, read_version, table_stream, write_version,
+    landed_table, latest_version, new_work_dir, read_version, table_stream, write_version,
 )
 
 
@@ -55,7 +55,7 @@ class TrackingRefresh:
 
     def run(self) -> DataFrame:
         use_utc(self.spark)
-        schema = read_table(self.spark, self.landing, "tracking_responses").schema
+        schema = landed_table(self.spark, self.landing, "tracking_responses").schema
         stream = table_stream(self.spark, self.landing, "tracking_responses", schema, self.files_per_batch)
         query = (
             stream.writeStream.foreachBatch(self._batch)
@@ -70,7 +70,7 @@ class TrackingRefresh:
         v = latest_version(self.spark, self.state)
         if v is None:
             return trk.fold_polls(self.shipments, trk.parse_responses(
-                read_table(self.spark, self.landing, "tracking_responses").limit(0)))
+                landed_table(self.spark, self.landing, "tracking_responses").limit(0)))
         return read_version(self.spark, self.state, v)
 
 
