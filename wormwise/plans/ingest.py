@@ -72,7 +72,9 @@ def unmatched_voids(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_shipments(spark: SparkSession, root: str) -> DataFrame:
     changes = ops.shipment_changes(_events(spark, root), _docs(spark, root))
-    return ops.upsert_shipments(read_table(spark, root, "shipment_records"), changes)
+    merged = ops.upsert_shipments(read_table(spark, root, "shipment_records"), changes)
+    return merged.select("tracking_number", "order_id", "carrier_code", "service_code", "label_cost", "ship_date",
+                         "weight_entered", "ups_account_type", "delivery_status", "is_voided")
 
 
 def _per_fetch_enriched(spark, root):
