@@ -161,8 +161,8 @@ def latest_pours(pours: DataFrame, n: int = 52) -> DataFrame:
 
 
 def demand_history(store_weeks: DataFrame, months: DataFrame, pours: DataFrame, as_of: str) -> DataFrame:
-    cutoff = F.add_months(_as_of(as_of), -12)
-    weeks = store_weeks.filter(F.col("week_start").cast("timestamp") >= cutoff.cast("timestamp")).select(
+    cutoff = _as_of(as_of) - F.expr("INTERVAL 12 MONTHS")
+    weeks = store_weeks.filter(F.col("week_start").cast("timestamp") >= cutoff).select(
         "site_id", F.lit("store_week").alias("series"), F.col("week_start").alias("period"),
         F.col("hornworm_cups").cast("long").alias("units"), F.col("revenue").cast("decimal(12,2)").alias("revenue"),
     )

@@ -72,6 +72,10 @@ def _label_list(v):
     )
 
 
+def _json_true(v):
+    return F.coalesce((V.kind(v) == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"), F.lit(False))
+
+
 def label_fields(lbl) -> dict:
     cost = V.first_truthy(V.get(lbl, "$.shipment_cost.amount"), V.get(lbl, "$.charge.amount"))
     ext = V.text(lbl, "$.external_shipment_id")
@@ -85,8 +89,7 @@ def label_fields(lbl) -> dict:
         "ship_date": V.text(lbl, "$.ship_date"),
         "created_at": V.text(lbl, "$.created_at"),
         "cost": F.coalesce(V.as_double(cost), F.lit(0.0)),
-        "is_void": F.coalesce(F.try_variant_get(lbl, "$.voided", "boolean"), F.lit(False))
-        | F.coalesce(F.try_variant_get(lbl, "$.is_voided", "boolean"), F.lit(False)),
+        "is_void": _json_true(V.get(lbl, "$.voided")) | _json_true(V.get(lbl, "$.is_voided")),
         "order_hint": F.substring_index(ext, "-", 1),
     }
 
