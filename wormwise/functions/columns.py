@@ -53,8 +53,19 @@ def leading_int(c: Column, cast: str = "int") -> Column:
 
 
 def invoice_date(c: Column) -> Column:
-    """First of the accepted invoice date layouts that parses, else NULL."""
-    return F.coalesce(*[F.try_to_date(c, p) for p in INVOICE_DATE_FORMATS])
+    """First of the accepted invoice date layouts that parses, else NULL.
+
+    Each text is sent to the layouts its shape can match, so a date is
+    parsed once instead of failing through the whole list.
+    """
+    iso, long_name, short_name, us_long, us_short = INVOICE_DATE_FORMATS
+    return (
+        F.when(c.rlike(r"^[0-9]{4}-"), F.try_to_date(c, iso))
+        .when(c.rlike(r"^[A-Za-z]{4,}"), F.coalesce(F.try_to_date(c, long_name), F.try_to_date(c, short_name)))
+        .when(c.rlike(r"^[A-Za-z]"), F.coalesce(F.try_to_date(c, short_name), F.try_to_date(c, long_name)))
+        .when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{3,}"), F.try_to_date(c, us_long))
+        .when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,2}$"), F.try_to_date(c, us_short))
+    )
 
 
 def clean_tags(c: Column) -> Column:

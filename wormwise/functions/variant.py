@@ -33,29 +33,32 @@ def as_long(v: Column, path: str = "$") -> Column:
 
 
 def kind(v: Column) -> Column:
-    """Top-level kind: OBJECT, ARRAY, STRING, BOOLEAN, number names, or VOID (JSON null)."""
+    """Top-level kind of a scalar: STRING, BOOLEAN, number names, or VOID (JSON null).
+
+    Walks the whole value, so call it on scalars; use ``is_array`` and
+    ``is_object`` to test containers.
+    """
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v) == "ARRAY", F.lit(False))
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v) == "OBJECT", F.lit(False))
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def truthy(v: Column) -> Column:
     """JavaScript truthiness of a JSON value (missing, null, false, 0, '' are falsy)."""
     k = kind(v)
-    return (
-        F.when(v.isNull(), F.lit(False))
-        .when(k == "VOID", F.lit(False))
-        .when(k == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
+    scalar = (
+        F.when(k == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
         .when(k == "STRING", F.coalesce(text(v) != "", F.lit(False)))
-        .when(k.isin("OBJECT", "ARRAY"), F.lit(True))
+        .when(k == "VOID", F.lit(False))
         .otherwise(F.coalesce(as_double(v) != 0, F.lit(False)))
     )
+    return F.when(v.isNull(), F.lit(False)).when(is_object(v) | is_array(v), F.lit(True)).otherwise(scalar)
 
 
 def first_truthy(*values: Column) -> Column:

@@ -15,6 +15,7 @@ from wormwise.functions import variant as V
 from wormwise.functions.columns import leading_int
 from wormwise.operators.shipping import account_for_tracking
 from wormwise.sources import platform as P
+from wormwise.storage import materialize
 
 DROPSHIP_MARKER = "CH"       # vendor drop-ship order numbers contain this, any case
 MIN_ORDER_ID_DIGITS = 6      # store order ids taken from text are at least this long
@@ -41,9 +42,14 @@ def match_labels(events: DataFrame, docs: DataFrame, keep_label: bool = False) -
     return out.select(*cols)
 
 
-def label_only_shipments(events: DataFrame, docs: DataFrame) -> DataFrame:
-    """Shipment rows built from labels with no V1 match, gaps filled from the V2 document."""
-    unmatched = match_labels(events, docs, keep_label=True).filter(~F.col("matched"))
+def label_only_shipments(events: DataFrame, docs: DataFrame, matched: DataFrame | None = None) -> DataFrame:
+    """Shipment rows built from labels with no V1 match, gaps filled from the V2 document.
+
+    ``matched`` may pass in ``match_labels(..., keep_label=True)`` already computed.
+    """
+    if matched is None:
+        matched = match_labels(events, docs, keep_label=True)
+    unmatched = matched.filter(~F.col("matched"))
     v2 = P.v2_shipment_documents(docs)
     lbl = F.col("lbl")
     base = unmatched.select(
@@ -85,12 +91,13 @@ def unify_events(events: DataFrame, docs: DataFrame) -> DataFrame:
         F.col("order_id").alias("platform_order_id"), F.lit(None).cast("string").alias("order_hint"),
         "voided", "order_number",
     )
-    matched = match_labels(events, docs, keep_label=True).filter(F.col("matched")).select(
+    labels = materialize(match_labels(events, docs, keep_label=True))
+    matched = labels.filter(F.col("matched")).select(
         "seq", "position", F.lit("v2_matched").alias("source"), F.col("v1.trackingNumber").alias("tracking_number"),
         F.col("v1_order_id").alias("platform_order_id"), "order_hint", F.lit(False).alias("voided"),
         F.col("v1.orderNumber").alias("order_number"),
     )
-    label_only = label_only_shipments(events, docs).select(
+    label_only = label_only_shipments(events, docs, labels).select(
         "seq", "position", F.lit("v2_label_only").alias("source"), "tracking_number",
         F.col("order_id").alias("platform_order_id"), F.lit(None).cast("string").alias("order_hint"),
         F.lit(False).alias("voided"), "order_number",
@@ -268,10 +275,14 @@ def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def events_with_orders(events: DataFrame, docs: DataFrame) -> DataFrame:
-    """Unified events with resolved store order id, order number and drop-ship flag."""
+    """Unified events with resolved store order id, order number and drop-ship flag.
+
+    Checkpointed: admission, order creation and merges all read it.
+    """
     resolved = resolve_order_ids(unify_events(events, docs), docs)
     number = F.when(_nonempty(F.col("order_number")), F.col("order_number")).otherwise(F.col("platform_order_number"))
-    return resolved.withColumn("resolved_order_number", number).withColumn("is_dropship", is_dropship(number))
+    out = resolved.withColumn("resolved_order_number", number).withColumn("is_dropship", is_dropship(number))
+    return materialize(out)
 
 
 def create_missing_orders(events_resolved: DataFrame, orders: DataFrame, fetches: DataFrame,

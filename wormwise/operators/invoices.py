@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wormwise.functions.columns import invoice_date, lenient_decimal
 from wormwise.sources.invoice_csv import records
+from wormwise.storage import materialize
 
 MONEY_FIELDS = (
     "published_charge", "incentive_credit", "original_billed_total", "fuel_surcharge",
@@ -106,7 +107,7 @@ def type_lines(recs: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def invoice_lines(lines: DataFrame) -> DataFrame:
     """Typed lines of every accepted file, one row per (file_id, line_no)."""
-    recs = records(lines)
+    recs = materialize(records(lines))
     verdicts = file_verdicts(recs, lines)
     accepted = verdicts.filter(F.col("reason").isNull())
     return type_lines(recs, accepted)
@@ -126,7 +127,7 @@ def link_plan(lines: DataFrame, shipments: DataFrame):
     links the line, NULL if none does. A step whose invoice number is NULL
     covers every invoice.
     """
-    recs = records(lines)
+    recs = materialize(records(lines))
     verdicts = file_verdicts(recs, lines)
     accepted = _upload_order(verdicts.filter(F.col("reason").isNull()))
     typed = type_lines(recs, accepted)
@@ -170,7 +171,7 @@ def link_plan(lines: DataFrame, shipments: DataFrame):
         "left",
     )
     typed = typed.withColumn("link_rank", F.when(F.col("matchable"), F.col("_link"))).drop("_f", "_v", "_link")
-    return typed, accepted
+    return materialize(typed), accepted
 
 
 def ingest_result(lines: DataFrame, shipments: DataFrame) -> DataFrame:

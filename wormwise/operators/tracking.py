@@ -43,56 +43,77 @@ def _ups_datetime(date_text: Column, time_text: Column) -> Column:
 def _string_at(v: Column, path: str) -> Column:
     """Text at a path only when it is a JSON string (an object reads as nothing)."""
     x = V.get(v, path)
-    return F.when(V.kind(x) == "STRING", V.text(x))
+    return F.when(~V.is_object(x) & ~V.is_array(x) & (V.kind(x) == "STRING"), V.text(x))
+
+
+def _first_truthy_col(a: str, b: str) -> Column:
+    return F.when(V.truthy(F.col(a)), F.col(a)).when(V.truthy(F.col(b)), F.col(b))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One parsed row per response: fetch status, delivery status, scheduled and actual times."""
-    v = V.parse(F.col("body"))
-    df = responses.select("seq", "received_at", "tracking_number", "http_status", v.alias("v"))
-    v = F.col("v")
-    codes = F.transform(V.elements(V.get(v, "$.response.errors")), lambda e: V.text(e, "$.code"))
-    not_found = (F.col("http_status") == 404) | F.coalesce(F.array_contains(codes, NOT_FOUND_CODE), F.lit(False))
-    camel = V.get(v, "$.trackResponse.shipment")
-    shipment = F.when(V.is_array(camel) & V.truthy(V.get(camel, "$[0]")), V.get(camel, "$[0]")).otherwise(
-        V.get(v, "$.TrackResponse.Shipment"))
-    df = df.withColumn("shp", F.when(V.truthy(shipment), shipment))
-    s = F.col("shp")
-    sched_camel = V.get(s, "$.scheduledDeliveryDate")
-    scheduled = F.when(V.truthy(sched_camel), _ups_date(V.text(sched_camel))).otherwise(
-        _ups_date(V.text(V.get(s, "$.ScheduledDeliveryDate"))))
-    pk, pK = V.get(s, "$.package"), V.get(s, "$.Package")
-    pkg = (F.when(V.is_array(pk), V.get(pk, "$[0]")).when(V.is_array(pK), V.get(pK, "$[0]"))
-           .when(V.truthy(pk), pk).otherwise(pK))
-    df = df.withColumn("scheduled", scheduled).withColumn("pkg", F.when(V.truthy(pkg), pkg))
-    p = F.col("pkg")
-    dd = V.get(p, "$.deliveryDate")
-    actual = F.when(V.truthy(dd), _ups_date(_string_at(V.first_or_self(dd), "$.date"))).when(
-        V.truthy(V.get(p, "$.DeliveryDate")), _ups_date(_string_at(p, "$.DeliveryDate")))
-    indicator = (V.text(p, "$.deliveryIndicator") == "Y") | (V.text(p, "$.DeliveryIndicator") == "Y")
-    acts = V.first_truthy(V.get(p, "$.activity"), V.get(p, "$.Activity"))
-    latest = V.first_or_self(acts)
-    df = df.withColumn("actual0", actual).withColumn("ind", F.coalesce(indicator, F.lit(False))).withColumn(
-        "act", F.when(V.truthy(latest), latest))
-    a = F.col("act")
-    stype = V.text(V.first_truthy(V.get(a, "$.status.type"), V.get(a, "$.Status.Type")))
-    mapped = F.coalesce(F.create_map(*[x for k, val in ACTIVITY_STATUS.items() for x in (F.lit(k), F.lit(val))])[stype],
-                        F.lit("in_transit"))
-    status = (F.when(a.isNotNull(), mapped).when(F.col("ind"), F.lit("delivered")).otherwise(F.lit("pending")))
-    act_date = V.text(V.first_truthy(V.get(a, "$.date"), V.get(a, "$.Date")))
-    act_time = V.text(V.first_truthy(V.get(a, "$.time"), V.get(a, "$.Time")))
-    actual_final = F.when((status == "delivered") & F.col("actual0").isNull(), _ups_datetime(act_date, act_time)) \
-        .otherwise(F.col("actual0"))
-    failed = F.col("http_status") != 200
-    no_shipment = F.col("shp").isNull()
-    fetch = (F.when(failed & not_found, F.lit("not_found")).when(failed, F.lit("error"))
-             .when(no_shipment, F.lit("unknown")).otherwise(F.lit("ok")))
-    ok = ~failed & ~no_shipment
+    """One parsed row per response: fetch status, delivery status, scheduled and actual times.
+
+    Each step is its own projection over named columns, so every
+    sub-document is extracted once per row and reused by the later rules.
+    """
+    c = F.col
+    keep = ["seq", "received_at", "tracking_number", "http_status"]
+    df = responses.select(*keep, V.parse(c("body")).alias("v"))
+    codes = F.transform(V.elements(V.get(c("v"), "$.response.errors")), lambda e: V.text(e, "$.code"))
+    df = df.select(
+        *keep, V.get(c("v"), "$.trackResponse.shipment").alias("camel"),
+        V.get(c("v"), "$.TrackResponse.Shipment").alias("pascal"),
+        ((c("http_status") == 404) | F.coalesce(F.array_contains(codes, NOT_FOUND_CODE), F.lit(False))).alias("nf"),
+    )
+    df = df.select(*keep, "nf", "pascal", V.get(c("camel"), "$[0]").alias("cam0"))
+    df = df.select(*keep, "nf", _first_truthy_col("cam0", "pascal").alias("shp"))
+    df = df.select(
+        *keep, "nf", c("shp").isNotNull().alias("has_shp"),
+        V.get(c("shp"), "$.scheduledDeliveryDate").alias("sc"), V.get(c("shp"), "$.ScheduledDeliveryDate").alias("sp"),
+        V.get(c("shp"), "$.package").alias("pkg_camel"), V.get(c("shp"), "$.Package").alias("pkg_pascal"),
+    )
+    pkg = (F.when(V.is_array(c("pkg_camel")), V.get(c("pkg_camel"), "$[0]")).when(V.is_array(c("pkg_pascal")), V.get(c("pkg_pascal"), "$[0]"))
+           .when(V.truthy(c("pkg_camel")), c("pkg_camel")).otherwise(c("pkg_pascal")))
+    scheduled = F.when(V.truthy(c("sc")), _ups_date(V.text(c("sc")))).otherwise(_ups_date(V.text(c("sp"))))
+    df = df.select(*keep, "nf", "has_shp", scheduled.alias("scheduled"), pkg.alias("pkg0"))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", F.when(V.truthy(c("pkg0")), c("pkg0")).alias("pkg"))
+    df = df.select(
+        *keep, "nf", "has_shp", "scheduled", c("pkg").isNotNull().alias("has_pkg"),
+        V.get(c("pkg"), "$.deliveryDate").alias("dd_camel"), V.get(c("pkg"), "$.DeliveryDate").alias("dd_pascal"),
+        ((V.text(c("pkg"), "$.deliveryIndicator") == "Y") | (V.text(c("pkg"), "$.DeliveryIndicator") == "Y")).alias("ind"),
+        V.get(c("pkg"), "$.activity").alias("act_camel"), V.get(c("pkg"), "$.Activity").alias("act_pascal"),
+    )
+    actual = F.when(V.truthy(c("dd_camel")), _ups_date(_string_at(V.first_or_self(c("dd_camel")), "$.date"))).when(
+        V.truthy(c("dd_pascal")), _ups_date(_string_at(c("dd_pascal"), "$")))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", actual.alias("actual0"),
+                   _first_truthy_col("act_camel", "act_pascal").alias("acts"))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0",
+                   V.first_or_self(c("acts")).alias("act0"))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0",
+                   F.when(V.truthy(c("act0")), c("act0")).alias("act"))
+    a = c("act")
+    df = df.select(
+        *keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0", a.isNotNull().alias("has_act"),
+        V.text(V.first_truthy(V.get(a, "$.status.type"), V.get(a, "$.Status.Type"))).alias("stype"),
+        V.text(V.first_truthy(V.get(a, "$.date"), V.get(a, "$.Date"))).alias("adate"),
+        V.text(V.first_truthy(V.get(a, "$.time"), V.get(a, "$.Time"))).alias("atime"),
+    )
+    mapping = F.create_map(*[x for k, val in ACTIVITY_STATUS.items() for x in (F.lit(k), F.lit(val))])
+    mapped = F.coalesce(F.try_element_at(mapping, c("stype")), F.lit("in_transit"))
+    status = F.when(c("has_act"), mapped).when(F.coalesce(c("ind"), F.lit(False)), F.lit("delivered")).otherwise(
+        F.lit("pending"))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "actual0", "adate", "atime", status.alias("st"))
+    actual_final = F.when((c("st") == "delivered") & c("actual0").isNull(), _ups_datetime(c("adate"), c("atime"))) \
+        .otherwise(c("actual0"))
+    failed = c("http_status") != 200
+    fetch = (F.when(failed & c("nf"), F.lit("not_found")).when(failed, F.lit("error"))
+             .when(~c("has_shp"), F.lit("unknown")).otherwise(F.lit("ok")))
+    ok = ~failed & c("has_shp")
     return df.select(
         "seq", "received_at", "tracking_number", fetch.alias("fetch_status"),
-        F.when(ok & F.col("pkg").isNotNull(), status).otherwise(F.lit("pending")).alias("delivery_status"),
-        F.when(ok, F.col("scheduled")).alias("scheduled_delivery"),
-        F.when(ok & F.col("pkg").isNotNull(), actual_final).alias("actual_delivery"),
+        F.when(ok & c("has_pkg"), c("st")).otherwise(F.lit("pending")).alias("delivery_status"),
+        F.when(ok, c("scheduled")).alias("scheduled_delivery"),
+        F.when(ok & c("has_pkg"), actual_final).alias("actual_delivery"),
     )
 
 
@@ -134,6 +155,14 @@ def poll_summary(candidates: DataFrame, applied: DataFrame) -> DataFrame:
     return polled.crossJoin(upd).select("polled", "updated", "delivered", F.lit(0).cast("long").alias("errors"))
 
 
+def initial_state(shipments: DataFrame) -> DataFrame:
+    """Stored shipments as tracking state before any poll is applied."""
+    return shipments.select(
+        "tracking_number", "delivery_status", "promised_delivery_date", "actual_delivery_date", "is_late",
+        F.lit(0).alias("polls_applied"),
+    )
+
+
 def fold_polls(shipments: DataFrame, parsed: DataFrame) -> DataFrame:
     """Apply every response to its shipment in seq order, as a sequence of polls.
 

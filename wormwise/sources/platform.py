@@ -73,7 +73,8 @@ def _label_list(v):
 
 
 def _json_true(v):
-    return F.coalesce((V.kind(v) == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"), F.lit(False))
+    scalar = ~V.is_object(v) & ~V.is_array(v)
+    return F.coalesce(scalar & (V.kind(v) == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"), F.lit(False))
 
 
 def label_fields(lbl) -> dict:

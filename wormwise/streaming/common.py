@@ -10,25 +10,12 @@ overwritten while it is being read.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
-
-    Only a local-mode session with no folder configured gets a fresh
-    temporary one (tests); a cluster session without one is an error.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="wormwise-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state")
+from wormwise.storage import checkpoint_root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -33,20 +33,20 @@ class TrackingRefresh:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch.write.mode("overwrite").parquet(f"{self.seen}/batch={batch_id}")
-        touched = batch.select("tracking_number").distinct()
-        seen = spark.read.parquet(self.seen).filter(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["seq"])
-        parsed = trk.parse_responses(seen.join(touched, "tracking_number", "left_semi"))
-        refolded = trk.fold_polls(self.shipments.join(touched, "tracking_number", "left_semi"), parsed)
-        prev = latest_version(spark, self.state)
-        if prev is not None and prev >= batch_id:
-            prev = batch_id - 1 if batch_id > 0 else None
-        if prev is None:
-            base = trk.fold_polls(self.shipments, parsed.limit(0))
-        else:
-            base = read_version(spark, self.state, prev)
+        landed = spark.read.parquet(f"{self.seen}/batch={batch_id}")
+        touched = landed.select("tracking_number").distinct()
+        seen = spark.read.parquet(self.seen).filter(F.col("batch") <= batch_id).drop("batch")
+        seen = seen.join(touched, "tracking_number", "left_semi").dropDuplicates(["seq"])
+        refolded = trk.fold_polls(self.shipments.join(touched, "tracking_number", "left_semi"),
+                                  trk.parse_responses(seen))
+        prev = batch_id - 1 if batch_id > 0 else None
+        if prev is not None and latest_version(spark, self.state) is None:
+            prev = None
+        base = trk.initial_state(self.shipments) if prev is None else read_version(spark, self.state, prev)
         new_state = base.join(touched, "tracking_number", "left_anti").unionByName(refolded)
         write_version(new_state, self.state, batch_id)
-        summary = refolded.agg(
+        written = read_version(spark, self.state, batch_id).join(touched, "tracking_number", "left_semi")
+        summary = written.agg(
             F.count(F.lit(1)).alias("shipments_touched"),
             F.sum("polls_applied").cast("long").alias("polls_applied"),
             F.count_if(F.col("delivery_status") == "delivered").alias("delivered"),
@@ -69,8 +69,7 @@ class TrackingRefresh:
     def current(self) -> DataFrame:
         v = latest_version(self.spark, self.state)
         if v is None:
-            return trk.fold_polls(self.shipments, trk.parse_responses(
-                landed_table(self.spark, self.landing, "tracking_responses").limit(0)))
+            return trk.initial_state(self.shipments)
         return read_version(self.spark, self.state, v)
 
 
