@@ -222,12 +222,17 @@ def upsert_shipments(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return m.select(*cols)
 
 
-def shipment_changes(events: DataFrame, docs: DataFrame) -> DataFrame:
-    """Normalized V1 rows with their resolved store order id, carrier and service."""
+def shipment_changes(events: DataFrame, docs: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
+    """Normalized V1 rows with their resolved store order id, carrier and service.
+
+    ``resolved`` may pass in ``events_with_orders`` already computed.
+    """
     v1 = P.v1_shipment_rows(events)
     norm = normalize_shipments(v1)
-    unified = unify_events(events, docs).filter(F.col("source") == "v1")
-    resolved = resolve_order_ids(unified, docs).select("seq", "position", F.col("store_order_id").alias("order_id"))
+    if resolved is None:
+        resolved = resolve_order_ids(unify_events(events, docs).filter(F.col("source") == "v1"), docs)
+    resolved = resolved.filter(F.col("source") == "v1").select(
+        "seq", "position", F.col("store_order_id").alias("order_id"))
     extra = v1.select("seq", "position", "carrier_code", "service_code", "ship_date")
     return norm.join(extra, ["seq", "position"]).join(resolved, ["seq", "position"], "left").withColumn(
         "ship_date", F.col("ship_date").cast("timestamp"))

@@ -174,9 +174,9 @@ def link_plan(lines: DataFrame, shipments: DataFrame):
     return materialize(typed), accepted
 
 
-def ingest_result(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+def ingest_result(lines: DataFrame, shipments: DataFrame, plan=None) -> DataFrame:
     """Stored invoice lines after every upload: one row per line with ``matched``."""
-    typed, _ = link_plan(lines, shipments)
+    typed, _ = plan or link_plan(lines, shipments)
     return typed.select(
         "file_id", "line_no", "tracking_number", "invoice_number", "final_billed_total",
         F.col("link_rank").isNotNull().alias("matched"),
@@ -208,9 +208,9 @@ def match_lines(lines: DataFrame, shipments: DataFrame, invoice_number: str | No
     )
 
 
-def upload_audit(lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One audit row per accepted file, in upload order."""
-    typed, accepted = link_plan(lines, shipments)
+def upload_audit(lines: DataFrame, shipments: DataFrame, plan=None) -> DataFrame:
+    """One audit row per accepted file, in upload order (``plan``: a ``link_plan`` result)."""
+    typed, accepted = plan or link_plan(lines, shipments)
     linked_by = typed.filter(F.col("link_rank").isNotNull()).groupBy(F.col("link_rank").alias("upload_rank")).agg(
         F.count(F.lit(1)).alias("matched_count")
     )

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from wormwise.operators import invoices as inv
 from wormwise.sources.invoice_csv import records
 from wormwise.sources.tables import read_table, use_utc
-from wormwise.streaming.common import landed_table, new_work_dir, table_stream
+from wormwise.streaming.common import (
+    landed_table, latest_version, new_work_dir, read_version, table_stream, write_version,
+)
 
 
 class InvoiceIngest:
@@ -26,6 +28,7 @@ class InvoiceIngest:
         self.accepted = f"{work_dir}/accepted_lines"
         self.quarantine = f"{work_dir}/quarantine"
         self.audits = f"{work_dir}/upload_audits"
+        self.lines = f"{work_dir}/invoice_lines"
 
     def _known_files(self, batch_id: int) -> DataFrame | None:
         """File ids stored or quarantined by earlier batches (a replayed batch
@@ -54,8 +57,10 @@ class InvoiceIngest:
         good = verdicts.filter(F.col("reason").isNull()).select("file_id")
         fresh.join(good, "file_id", "left_semi").write.mode("overwrite").parquet(f"{self.accepted}/batch={batch_id}")
         stored = self.spark.read.parquet(self.accepted).filter(F.col("batch") <= batch_id).drop("batch")
-        audit = inv.upload_audit(stored, self.shipments).join(good, "file_id", "left_semi")
+        plan = inv.link_plan(stored, self.shipments)
+        audit = inv.upload_audit(stored, self.shipments, plan).join(good, "file_id", "left_semi")
         audit.write.mode("overwrite").parquet(f"{self.audits}/batch={batch_id}")
+        write_version(inv.ingest_result(stored, self.shipments, plan), self.lines, batch_id)
 
     def run(self) -> DataFrame:
         use_utc(self.spark)
@@ -74,7 +79,11 @@ class InvoiceIngest:
         return self.spark.read.parquet(self.accepted).drop("batch")
 
     def current(self) -> DataFrame:
-        return inv.ingest_result(self.stored_lines(), self.shipments)
+        """Stored lines with their links, as of the last processed batch."""
+        v = latest_version(self.spark, self.lines)
+        if v is None:
+            return inv.ingest_result(self.stored_lines(), self.shipments)
+        return read_version(self.spark, self.lines, v)
 
 
 def invoice_ingest(spark: SparkSession, root: str) -> DataFrame:
