@@ -22,6 +22,12 @@ ORACLES = [
     ("poll_candidates", shipping_plans.poll_candidates, shipping.POLL_CANDIDATES_SQL, ["tracking_number"]),
     ("mortality_daily", planning_plans.mortality_daily, production.MORTALITY_DAILY_SQL, ["site_id", "date"]),
     ("eggs_daily", planning_plans.eggs_daily, production.EGGS_DAILY_SQL, ["site_id", "date"]),
+    ("eggs_summary", planning_plans.eggs_summary, production.EGGS_SUMMARY_SQL, ["site_id"]),
+    ("mortality_by_shelf", planning_plans.mortality_by_shelf, production.MORTALITY_BY_SHELF_SQL,
+     ["site_id", "shelf_number"]),
+    ("mortality_summary", planning_plans.mortality_summary, production.MORTALITY_SUMMARY_SQL, ["site_id"]),
+    ("order_listing", shipping_plans.order_listing, shipping.ORDER_LISTING_SQL, ["shopify_order_id"]),
+    ("bulk_lookup", shipping_plans.bulk_lookup, shipping.BULK_LOOKUP_SQL, ["tracking_number"]),
 ]
 
 
@@ -48,7 +54,7 @@ def test_against_oracle(spark, data_dir, name, runner, sql, keys):
 
 def _norm(x):
     """Compare numbers by value (to 1e-6) and everything else by text."""
-    if x is None or (isinstance(x, float) and x != x):
+    if x is None or (isinstance(x, float) and x != x) or str(x) in ("<NA>", "NaT", "None"):
         return None
     if isinstance(x, (bool, str)):
         return x

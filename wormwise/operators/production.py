@@ -222,3 +222,53 @@ SELECT site_id, date, collected, dead, (collected - dead)::BIGINT AS alive,
 FROM d
 ORDER BY 1, 2
 """
+
+EGGS_SUMMARY_SQL = f"""
+SELECT site_id,
+       count(*)::BIGINT AS total_collections,
+       coalesce(sum(weight_grams), 0)::DECIMAL(20,2) AS total_weight,
+       coalesce(sum(egg_count), 0)::BIGINT AS total_eggs,
+       coalesce(avg(weight_grams::DOUBLE), 0)::DOUBLE AS avg_weight,
+       coalesce(avg(egg_count::DOUBLE), 0)::DOUBLE AS avg_eggs
+FROM egg_collections
+WHERE {_IN_WINDOW.format(col="collection_date")}
+GROUP BY site_id
+"""
+
+MORTALITY_BY_SHELF_SQL = f"""
+WITH d AS (
+  SELECT site_id, shelf_number,
+         sum(count)::BIGINT AS collected,
+         sum(coalesce(dead_count, 0))::BIGINT AS dead,
+         count(*)::BIGINT AS entries
+  FROM harvest_entries
+  WHERE {_IN_WINDOW.format(col="date")}
+  GROUP BY 1, 2
+)
+SELECT site_id, shelf_number, collected, dead,
+       CASE WHEN collected > 0
+            THEN (((2000 * dead + collected) // (2 * collected))::DECIMAL(18,0) / 10)::DECIMAL(5,1)
+            ELSE 0::DECIMAL(5,1) END AS mortality_rate,
+       entries
+FROM d
+ORDER BY 1, 2
+"""
+
+MORTALITY_SUMMARY_SQL = f"""
+WITH s AS (SELECT DISTINCT site_id FROM harvest_entries),
+d AS (
+  SELECT site_id, count(*)::BIGINT AS entries, sum(count)::BIGINT AS collected,
+         sum(coalesce(dead_count, 0))::BIGINT AS dead
+  FROM harvest_entries
+  WHERE {_IN_WINDOW.format(col="date")}
+  GROUP BY 1
+)
+SELECT s.site_id,
+       coalesce(d.entries, 0)::BIGINT AS entries,
+       coalesce(d.collected, 0)::BIGINT AS collected,
+       coalesce(d.dead, 0)::BIGINT AS dead,
+       CASE WHEN coalesce(d.collected, 0) > 0
+            THEN (((2000 * d.dead + d.collected) // (2 * d.collected))::DECIMAL(18,0) / 10)::DECIMAL(5,1)
+            ELSE 0::DECIMAL(5,1) END AS mortality_rate
+FROM s LEFT JOIN d USING (site_id)
+"""

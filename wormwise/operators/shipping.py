@@ -326,3 +326,22 @@ WHERE NOT is_voided AND carrier_code = 'ups'
   AND ship_date > TIMESTAMPTZ '2026-01-05 18:00:00+00' - INTERVAL 30 DAY
 ORDER BY ship_date, tracking_number
 """
+
+ORDER_LISTING_SQL = """
+SELECT shopify_order_id, shopify_order_number, order_date, customer_name, item_revenue, order_total, package_count
+FROM order_records
+WHERE order_date >= TIMESTAMPTZ '2025-09-01 00:00:00+00' AND order_date <= TIMESTAMPTZ '2025-09-30 00:00:00+00'
+ORDER BY order_date DESC NULLS FIRST, shopify_order_id
+LIMIT 100
+"""
+
+BULK_LOOKUP_SQL = """
+WITH k AS (SELECT DISTINCT tracking_number FROM tracking_responses WHERE tracking_number IS NOT NULL)
+SELECT k.tracking_number,
+       s.tracking_number IS NOT NULL AS found,
+       s.order_id, s.is_voided, s.delivery_status,
+       o.shopify_order_id IS NOT NULL AS order_found
+FROM k
+LEFT JOIN shipment_records s ON s.tracking_number = k.tracking_number
+LEFT JOIN order_records o ON o.shopify_order_id = s.order_id
+"""
