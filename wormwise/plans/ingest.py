@@ -91,7 +91,7 @@ def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def _created_orders(spark, root, resolved):
     catalog = store.catalog_lookups(read_table(spark, root, "catalog_variants"))
-    current = store.current_orders(read_table(spark, root, "store_orders"))
+    current = store.current_orders(read_table(spark, root, "store_orders"), store.ENRICH_FIELDS)
     enriched = sales_ops.enrich_orders(current, catalog)
     return ops.create_missing_orders(resolved, read_table(spark, root, "order_records"),
                                      read_table(spark, root, "store_orders"), enriched)

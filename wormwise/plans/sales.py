@@ -14,12 +14,13 @@ DEMAND_FROM = "2025-06-30 00:00:00"
 PLANNING_AS_OF = "2026-07-01 12:00:00"
 
 
-def current_store_orders(spark: SparkSession, root: str) -> DataFrame:
-    return store.current_orders(read_table(spark, root, "store_orders"))
+def current_store_orders(spark: SparkSession, root: str, fields=store.ORDER_FIELDS) -> DataFrame:
+    return store.current_orders(read_table(spark, root, "store_orders"), fields)
 
 
 def store_orders_in_range(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SALES_RANGE[1]):
-    return store.order_summary(store.orders_in_range(current_store_orders(spark, root), start, end))
+    orders = current_store_orders(spark, root, store.SUMMARY_FIELDS)
+    return store.order_summary(store.orders_in_range(orders, start, end))
 
 
 def catalog_lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -30,17 +31,17 @@ def product_classification(spark: SparkSession, root: str) -> DataFrame:
     return ops.classify_products(store.product_tags(read_table(spark, root, "catalog_variants")))
 
 
-def _orders_and_lines(spark, root, start, end):
-    orders = store.orders_in_range(current_store_orders(spark, root), start, end)
+def _orders_and_lines(spark, root, start, end, fields=store.SALES_FIELDS):
+    orders = store.orders_in_range(current_store_orders(spark, root, fields), start, end)
     return orders, ops.sales_lines(orders, product_classification(spark, root))
 
 
 def sales_lines(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SALES_RANGE[1]):
-    return _orders_and_lines(spark, root, start, end)[1]
+    return _orders_and_lines(spark, root, start, end, store.LINE_FIELDS)[1]
 
 
 def sales_totals(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SALES_RANGE[1]):
-    return ops.sales_totals(store.orders_in_range(current_store_orders(spark, root), start, end))
+    return ops.sales_totals(store.orders_in_range(current_store_orders(spark, root, store.SALES_FIELDS), start, end))
 
 
 def sales_by_channel(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SALES_RANGE[1]):
@@ -74,11 +75,11 @@ def sales_analytics(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SA
 
 
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
-    return ops.enrich_orders(current_store_orders(spark, root), catalog_lookups(spark, root))
+    return ops.enrich_orders(current_store_orders(spark, root, store.ENRICH_FIELDS), catalog_lookups(spark, root))
 
 
 def weekly_store_demand(spark: SparkSession, root: str, start_ts=DEMAND_FROM, end_ts=PLANNING_AS_OF):
-    orders = store.created_between(current_store_orders(spark, root), start_ts, end_ts)
+    orders = store.created_between(current_store_orders(spark, root, store.DEMAND_FIELDS), start_ts, end_ts)
     return ops.weekly_store_demand(orders, store.product_tags(read_table(spark, root, "catalog_variants")))
 
 

@@ -11,23 +11,31 @@ ORDER_FIELDS = (
     "name", "created_at", "email", "total_price", "tags", "location_id", "customer", "shipping_address",
     "shipping_lines", "line_items",
 )
+# Document fields each family of jobs reads from the current store orders.
+SUMMARY_FIELDS = ("name", "total_price", "line_items", "location_id", "customer")
+SALES_FIELDS = ("total_price", "shipping_lines", "line_items")
+LINE_FIELDS = ("line_items",)
+DEMAND_FIELDS = ("tags", "location_id", "line_items")
+ENRICH_FIELDS = ("name", "email", "total_price", "customer", "shipping_address", "shipping_lines", "line_items")
 
 
-def current_orders(fetches: DataFrame) -> DataFrame:
+def current_orders(fetches: DataFrame, fields=ORDER_FIELDS) -> DataFrame:
     """Per store order id, the status-200 fetch with the greatest fetched_at.
 
     Ids with no successful fetch are absent. ``created_at_text`` keeps the
     store's local text; ``created_at`` is the instant. A group-by with
     ``max_by`` aggregates partially on the map side, so refetch-heavy ids do
-    not concentrate in one task.
+    not concentrate in one task. Only ``fields`` are carried (``created_at``
+    always), so the scan reads just the columns the caller uses.
     """
+    fields = list(dict.fromkeys(["created_at", *fields]))
     ok = fetches.filter(F.col("http_status") == 200)
     latest = ok.groupBy("id").agg(
-        F.max_by(F.struct(*ORDER_FIELDS, "fetched_at"), F.col("fetched_at")).alias("d")
+        F.max_by(F.struct(*fields, "fetched_at"), F.col("fetched_at")).alias("d")
     )
     return latest.select(
         "id",
-        *[F.col(f"d.{c}").alias(c) for c in ORDER_FIELDS if c != "created_at"],
+        *[F.col(f"d.{c}").alias(c) for c in fields if c != "created_at"],
         F.col("d.created_at").alias("created_at_text"),
         F.col("d.created_at").try_cast("timestamp").alias("created_at"),
         F.col("d.fetched_at").alias("fetched_at"),
