@@ -80,17 +80,22 @@ def label_only_shipments(events: DataFrame, docs: DataFrame, matched: DataFrame
     )
 
 
+def v1_events(events: DataFrame) -> DataFrame:
+    """V1 shipment rows in the unified event shape (source v1)."""
+    return P.v1_shipment_rows(events).select(
+        "seq", "position", F.lit("v1").alias("source"), "tracking_number",
+        F.col("order_id").alias("platform_order_id"), F.lit(None).cast("string").alias("order_hint"),
+        "voided", "order_number",
+    )
+
+
 def unify_events(events: DataFrame, docs: DataFrame) -> DataFrame:
     """V1 shipments, matched labels and label-only shipments as one event feed.
 
     Besides the listed columns, carries ``order_number`` (the event's own
     order number text) for the drop-ship rule.
     """
-    v1 = P.v1_shipment_rows(events).select(
-        "seq", "position", F.lit("v1").alias("source"), "tracking_number",
-        F.col("order_id").alias("platform_order_id"), F.lit(None).cast("string").alias("order_hint"),
-        "voided", "order_number",
-    )
+    v1 = v1_events(events)
     labels = materialize(match_labels(events, docs, keep_label=True))
     matched = labels.filter(F.col("matched")).select(
         "seq", "position", F.lit("v2_matched").alias("source"), F.col("v1.trackingNumber").alias("tracking_number"),
@@ -230,7 +235,7 @@ def shipment_changes(events: DataFrame, docs: DataFrame, resolved: DataFrame | N
     v1 = P.v1_shipment_rows(events)
     norm = normalize_shipments(v1)
     if resolved is None:
-        resolved = resolve_order_ids(unify_events(events, docs).filter(F.col("source") == "v1"), docs)
+        resolved = resolve_order_ids(v1_events(events), docs)
     resolved = resolved.filter(F.col("source") == "v1").select(
         "seq", "position", F.col("store_order_id").alias("order_id"))
     extra = v1.select("seq", "position", "carrier_code", "service_code", "ship_date")
