@@ -124,3 +124,27 @@ def test_odd_tables_run(spark, data_dir):
                planning_plans.demand_summary, planning_plans.yield_accuracy, ingest.admit_shipments,
                ingest.tracking_parse, sales.enrich_orders):
         fn(spark, odd).count()
+
+
+def test_event_stream_equals_batch_for_any_split(spark, data_dir, tmp_path):
+    from wormwise.streaming.shipment_events import ShipmentEventIngest, apply_events
+
+    root = os.path.join(data_dir, "sf0.001")
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    names = ("platform_documents", "order_records", "shipment_records", "store_orders", "catalog_variants")
+    for n in names:
+        spark.read.parquet(f"{root}/{n}.parquet").write.parquet(f"{landing}/{n}.parquet")
+    events = spark.read.parquet(f"{root}/webhook_payloads.parquet")
+    # Land the events as three files in seq ranges, so the stream sees three batches.
+    for i, part in enumerate(events.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.coalesce(1).write.parquet(f"{landing}/part{i}")
+        src = next(p for p in os.listdir(f"{landing}/part{i}") if p.endswith(".parquet"))
+        os.replace(f"{landing}/part{i}/{src}", f"{landing}/webhook_payloads-{i}.parquet")
+    job = ShipmentEventIngest(spark, landing, str(tmp_path / "work"), files_per_batch=1)
+    streamed = job.run()
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in names}
+    _, batch = apply_events(events, t["platform_documents"], t["order_records"], t["shipment_records"],
+                            t["store_orders"], t["catalog_variants"])
+    batch = batch.select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
