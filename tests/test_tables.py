@@ -148,3 +148,40 @@ def test_event_stream_equals_batch_for_any_split(spark, data_dir, tmp_path):
                             t["store_orders"], t["catalog_variants"])
     batch = batch.select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_jobs_write_what_they_report(spark, data_dir, tmp_path):
+    from wormwise.plans import ingest, jobs, planning, sales
+
+    root = os.path.join(data_dir, "sf0.001")
+    pairs = [
+        (jobs.upsert_orders, ingest.upsert_orders), (jobs.upsert_shipments, ingest.upsert_shipments),
+        (jobs.apply_tracking, ingest.apply_tracking), (jobs.package_allocation, shipping_plans.package_allocation),
+        (jobs.store_demand_backfill, sales.store_demand_backfill),
+        (jobs.vendor_forecast_ingest, planning.vendor_forecast_ingest),
+        (jobs.marketplace_month_ingest, planning.marketplace_month_ingest),
+        (jobs.pour_log_sync, planning.pour_log_sync), (jobs.payroll_week_save, planning.payroll_week_save),
+        (jobs.weekly_forecast_snapshot, planning.weekly_forecast_snapshot),
+        (jobs.stored_table_validation, shipping_plans.stored_table_validation),
+    ]
+    for i, (job, pure) in enumerate(pairs):
+        written = job(spark, root, table_dir=str(tmp_path / f"t{i}"))
+        expected = pure(spark, root).select(*written.columns)
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, job.__name__
+
+
+def test_store_weeks_absent_from_input_survive(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from wormwise.plans import jobs
+    from wormwise.storage import VersionedTable
+
+    root = os.path.join(data_dir, "sf0.001")
+    table_dir = str(tmp_path / "weeks")
+    first = jobs.store_demand_backfill(spark, root, table_dir=table_dir)
+    # A made-up old week already in the stored table must survive a rebuild.
+    old = first.limit(1).withColumn("week_start", F.to_date(F.lit("2020-01-06")))
+    VersionedTable(spark, f"{table_dir}/store_weeks").commit(first.unionByName(old))
+    second = jobs.store_demand_backfill(spark, root, table_dir=table_dir)
+    assert second.count() == first.count() + 1
+    assert second.filter(F.col("week_start") == F.to_date(F.lit("2020-01-06"))).count() == 1

@@ -8,7 +8,9 @@ a lost executor does not lose them.
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +29,58 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder")
 
 
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job run inside the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/wormwise/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` (eagerly) so later branches read the stored copy."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def version_path(base: str, version: int) -> str:
+    return f"{base}/version={version}"
+
+
+def latest_version(spark: SparkSession, base: str) -> int | None:
+    """Highest committed version under ``base`` (from the file listing only)."""
+    try:
+        files = spark.read.parquet(base).inputFiles()
+    except Exception:
+        return None
+    versions = [int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))]
+    return max(versions) if versions else None
+
+
+def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(base, version))
+
+
+def write_version(df: DataFrame, base: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(base, version))
+
+
+class VersionedTable:
+    """A stored table kept as numbered versions under one folder.
+
+    ``commit`` writes the next version and returns it read back; readers of
+    an older version are never disturbed, and a folder path names the table
+    across runs.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark, self.base = spark, base.rstrip("/")
+
+    def latest(self) -> DataFrame | None:
+        v = latest_version(self.spark, self.base)
+        return None if v is None else read_version(self.spark, self.base, v)
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        v = latest_version(self.spark, self.base)
+        nxt = 0 if v is None else v + 1
+        write_version(df, self.base, nxt)
+        return read_version(self.spark, self.base, nxt)

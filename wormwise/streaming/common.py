@@ -9,18 +9,12 @@ overwritten while it is being read.
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wormwise.storage import checkpoint_root
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one pipeline run."""
-    return f"{checkpoint_root(spark)}/wormwise/{name}-{uuid.uuid4().hex[:12]}"
+from wormwise.storage import (
+    checkpoint_root, latest_version, new_work_dir, read_version, version_path, write_version,
+)
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: StructType, files_per_batch: int | None = None):
@@ -36,23 +30,9 @@ def landed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
-def version_path(base: str, batch_id: int) -> str:
-    return f"{base}/version={batch_id}"
-
-
-def latest_version(spark: SparkSession, base: str) -> int | None:
-    """Highest committed version under ``base`` (from the file listing only)."""
-    try:
-        files = spark.read.parquet(base).inputFiles()
-    except Exception:
-        return None
-    versions = [int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))]
-    return max(versions) if versions else None
-
-
-def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(base, version))
 
 
-def write_version(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(base, batch_id))
+__all__ = [
+    "checkpoint_root", "landed_table", "latest_version", "new_work_dir", "read_version", "table_stream",
+    "version_path", "write_version",
+]
