@@ -46,7 +46,7 @@ def is_array(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def truthy(v: Column) -> Column:
