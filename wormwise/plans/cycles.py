@@ -1,12 +1,14 @@
 """Multi-step jobs: the weekly reconciliation close and the planning cycle.
 
-Both write their products as files under a folder (an argument, or a fresh
-folder inside the session's shared checkpoint folder) and return the main
-result read back from what was written.
+Both write their products as files into a new run folder (inside a given
+folder, or inside the session's shared checkpoint folder) and return the main
+result read back from what was written. Nothing existing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ AS_OF = planning_plans.AS_OF
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "json") -> None:
-    """Write a report as JSON (or Parquet) files; the folder is replaced."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write a report as JSON (or Parquet) files into a new folder."""
+    df.write.mode("errorifexists").format(fmt).save(path)
 
 
 def weekly_reconciliation_report(spark: SparkSession, root: str, start_date=WEEKLY_CLOSE[0],
@@ -34,10 +36,10 @@ def weekly_reconciliation_report(spark: SparkSession, root: str, start_date=WEEK
     The filtered rows are written once as Parquet and both exports read that
     copy, so the join runs a single time.
     """
-    out = out_dir or new_work_dir(spark, "weekly-close")
+    out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "weekly-close")
     recon = shipping_plans.reconciliation(spark, root)
     rows = rec.filter_reconciliation(recon, start_date, end_date)
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     ordered = rec.report_detail(stored).orderBy(
         F.col("ship_date").desc_nulls_first(), "tracking_number", "invoice_number")
@@ -53,7 +55,7 @@ def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: st
     result is one row per site and planned Wednesday with this week's
     forecast, recommended pour and the snapshot's accuracy beside it.
     """
-    out = out_dir or new_work_dir(spark, "planning")
+    out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "planning")
     posts = spark.read.parquet(f"{root.rstrip('/')}/form_posts.parquet")
     tables = {
         "vendor_forecast": plan.vendor_forecasts(posts),
@@ -62,13 +64,13 @@ def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: st
         "store_weeks": sales_ops.merge_store_weeks(None, sales_plans.weekly_store_demand(spark, root)),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     t = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
     means = plan.site_means(posts, t["store_weeks"])
-    means.write.mode("overwrite").parquet(f"{out}/means")
+    means.write.parquet(f"{out}/means")
     means = spark.read.parquet(f"{out}/means")
     snapshot = plan.snapshot_rows(plan.weekly_forecast(t["vendor_forecast"], means, as_of))
-    snapshot.write.mode("overwrite").parquet(f"{out}/forecast_snapshot")
+    snapshot.write.parquet(f"{out}/forecast_snapshot")
     snapshot = spark.read.parquet(f"{out}/forecast_snapshot")
     accuracy = plan.forecast_accuracy(snapshot, t["store_weeks"], t["pour_log"], as_of)
     pours = plan.pour_plan(t["vendor_forecast"], means, as_of)
@@ -76,5 +78,5 @@ def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: st
     result = pours.join(snapshot.select("site_id", "week_start", "forecasted_demand", "pour_recommended"), "site_id") \
         .join(summary.select("site_id", "weekly_demand", "weeks_of_inventory"), "site_id", "left") \
         .join(accuracy.select("site_id", "week_start", "overall_pct"), ["site_id", "week_start"], "left")
-    result.write.mode("overwrite").parquet(f"{out}/pour_plan")
+    result.write.parquet(f"{out}/pour_plan")
     return spark.read.parquet(f"{out}/pour_plan").orderBy("site_id", "wednesday")

@@ -61,6 +61,7 @@ def read_version(spark: SparkSession, base: str, version: int) -> DataFrame:
 
 
 def write_version(df: DataFrame, base: str, version: int) -> None:
+    """Write one version; a replayed stream batch rewrites its own version folder."""
     df.write.mode("overwrite").parquet(version_path(base, version))
 
 
@@ -82,5 +83,5 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> DataFrame:
         v = latest_version(self.spark, self.base)
         nxt = 0 if v is None else v + 1
-        write_version(df, self.base, nxt)
+        df.write.mode("errorifexists").parquet(version_path(self.base, nxt))
         return read_version(self.spark, self.base, nxt)
