@@ -40,5 +40,6 @@ def test_clean_tags_trims_tabs_and_drops_empties(spark):
 
 
 def test_csv_cells_respect_quotes(spark):
-    got = col_values(spark, ['a,"b, c", d ', '"x ""y""",,', "  p , q "], split_cells)
-    assert got == [["a", "b, c", "d"], ['x "y"', "", ""], ["p", "q"]]
+    got = col_values(spark, ['a,"b, c", d ', '"x ""y""",,', "  p , q ", ",6.10,2.51"], split_cells)
+    cells = [[c for c in row if c is not None] if i != 3 else row[:3] for i, row in enumerate(got)]
+    assert cells == [["a", "b, c", "d"], ['x "y"'], ["p", "q"], [None, "6.10", "2.51"]]

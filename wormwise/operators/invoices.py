@@ -129,7 +129,7 @@ def link_plan(lines: DataFrame, shipments: DataFrame):
     """
     recs = materialize(records(lines))
     verdicts = file_verdicts(recs, lines)
-    accepted = _upload_order(verdicts.filter(F.col("reason").isNull()))
+    accepted = materialize(_upload_order(verdicts.filter(F.col("reason").isNull())))
     typed = type_lines(recs, accepted)
     known = shipments.select(F.col("tracking_number").alias("_tn")).distinct()
     typed = (

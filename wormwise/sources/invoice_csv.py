@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from wormwise.functions.columns import trim_ws
 
-# One cell per match: a quoted cell (doubled quotes inside) or unquoted text,
-# each after the line start or a comma. Linear in the line length.
-_CELL_PATTERN = r'(?:^|,)\s*("(?:[^"]|"")*"|[^,]*)'
+# Widest header layout handled; cells beyond it are ignored.
+MAX_CELLS = 64
+_CELL_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
+# RFC 4180: fields quoted with '"', a doubled quote inside is a literal quote.
+_CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
+    "mode": "PERMISSIVE",
+}
 
 # Invoice field -> its header names, Title Case first, then snake_case.
 FIELD_HEADERS = {
@@ -48,28 +53,27 @@ FIELD_HEADERS = {
 }
 
 
-def _unquote(cell: Column) -> Column:
-    """Trim a raw cell; a quoted cell loses its quotes and doubled quotes collapse."""
-    t = trim_ws(cell)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, trim_ws(inner)).otherwise(t)
-
-
 def split_cells(line: Column) -> Column:
-    """One CSV line to its cells: RFC 4180 quoting, white space trimmed.
+    """One CSV line to its cells (Spark's CSV parser), padding trimmed; empty cells are NULL.
 
-    Lines without quotes (most of them) take a plain split whose separator
-    swallows the padding; only quoted lines pay for the quote-aware split.
+    The array is wrapped in ``slice`` so the optimizer keeps it as one
+    computed column instead of re-parsing the line for every cell read.
     """
-    plain = F.split(trim_ws(line), r"\s*,\s*")
-    quoted = F.transform(F.regexp_extract_all(line, F.lit(_CELL_PATTERN), 1), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(plain)
+    parsed = F.from_csv(line, _CELL_SCHEMA, _CSV_OPTIONS)
+    cells = F.array(*[parsed[f"c{i}"] for i in range(MAX_CELLS)])
+    return F.slice(cells, 1, MAX_CELLS)
+
+
+def _with_cells(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each line once (first projection), then expose its cell array."""
+    parsed = df.select(*keep, F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS).alias("_p"))
+    return parsed.select(*keep, F.slice(F.array(*[F.col(f"_p.c{i}") for i in range(MAX_CELLS)]), 1, MAX_CELLS)
+                         .alias("cells"))
 
 
 def _cell(idx: Column) -> Column:
     value = F.when(idx > 0, F.try_element_at(F.col("cells"), F.greatest(idx, F.lit(1))))
-    return F.nullif(value, F.lit(""))
+    return F.nullif(trim_ws(value), F.lit(""))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -81,15 +85,15 @@ def records(lines: DataFrame) -> DataFrame:
     to the file's lines (one row per file, so AQE can broadcast it).
     """
     lines = lines.dropDuplicates(["file_id", "line_no"])
-    headers = lines.filter(F.col("line_no") == 0).select("file_id", split_cells(F.col("line")).alias("cells"))
-    header = F.col("cells")
+    headers = _with_cells(lines.filter(F.col("line_no") == 0), ["file_id"])
+    header = F.transform(F.col("cells"), trim_ws)
     positions = []
     for field, names in FIELD_HEADERS.items():
         for j, name in enumerate(names):
             positions.append(F.array_position(header, F.lit(name)).cast("int").alias(f"_i_{field}_{j}"))
     headers = headers.select("file_id", *positions)
     body = lines.filter((F.col("line_no") > 0) & (trim_ws(F.col("line")) != ""))
-    body = body.select("file_id", "file_name", "uploaded_at", "line_no", split_cells(F.col("line")).alias("cells"))
+    body = _with_cells(body, ["file_id", "file_name", "uploaded_at", "line_no"])
     joined = body.join(headers, "file_id", "left")
     fields = []
     for field, names in FIELD_HEADERS.items():
