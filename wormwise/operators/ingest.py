@@ -51,32 +51,37 @@ def label_only_shipments(events: DataFrame, docs: DataFrame, matched: DataFrame
         matched = match_labels(events, docs, keep_label=True)
     unmatched = matched.filter(~F.col("matched"))
     v2 = P.v2_shipment_documents(docs)
-    lbl = F.col("lbl")
+    lbl = "lbl"
+    cost = V.first_truthy(V.get(lbl, "$.shipment_cost.amount"), V.get(lbl, "$.charge.amount"))
     base = unmatched.select(
         "seq", "position", "tracking_number",
-        V.text(V.first_truthy(V.get(lbl, "$.label_id"), V.get(lbl, "$.shipment_id"))).alias("shipment_id"),
-        V.text(V.first_truthy(V.get(lbl, "$.ship_date"), V.get(lbl, "$.created_at"))).alias("ship_date"),
-        F.coalesce(V.as_double(V.first_truthy(V.get(lbl, "$.shipment_cost.amount"), V.get(lbl, "$.charge.amount"))),
-                   F.lit(0.0)).alias("cost"),
-        V.first_truthy(V.get(lbl, "$.weight"), V.get(lbl, "$.package_weight")).alias("w"),
-        V.first_truthy(V.get(lbl, "$.dimensions"), V.get(lbl, "$.package_dimensions")).alias("d"),
-        V.get(lbl, "$.ship_to").alias("t"),
-        V.text(lbl, "$.shipment_id").alias("v2_key"),
+        V.expr(V.text(V.first_truthy(V.get(lbl, "$.label_id"), V.get(lbl, "$.shipment_id")))).alias("shipment_id"),
+        V.expr(V.text(V.first_truthy(V.get(lbl, "$.ship_date"), V.get(lbl, "$.created_at")))).alias("ship_date"),
+        V.expr(f"coalesce({V.as_double(cost)}, 0D)").alias("cost"),
+        V.expr(V.first_truthy(V.get(lbl, "$.weight"), V.get(lbl, "$.package_weight"))).alias("w"),
+        V.expr(V.first_truthy(V.get(lbl, "$.dimensions"), V.get(lbl, "$.package_dimensions"))).alias("d"),
+        V.expr(V.get(lbl, "$.ship_to")).alias("t"),
+        V.expr(V.text(lbl, "$.shipment_id")).alias("v2_key"),
     )
     out = base.join(v2, base["v2_key"] == v2["v2_shipment_id"], "left")
-    doc = F.col("v2doc")
 
     def fill(obj, field, doc_path):
-        replacement = V.get(doc, doc_path)
-        return F.when(~V.truthy(V.get(F.col(obj), f"$.{field}")) & V.truthy(replacement), replacement).otherwise(F.col(obj))
-
-    w, d, t = fill("w", "value", "$.weight"), fill("d", "length", "$.dimensions"), fill("t", "name", "$.ship_to")
+        replacement = V.get("v2doc", doc_path)
+        return V.expr(f"CASE WHEN NOT {V.truthy(V.get(obj, '$.' + field))} AND {V.truthy(replacement)}"
+                      f" THEN {replacement} ELSE {obj} END")
+
+    out = out.select(
+        "seq", "position", "tracking_number", "shipment_id", "ship_date", "cost", "v2doc",
+        fill("w", "value", "$.weight").alias("w"), fill("d", "length", "$.dimensions").alias("d"),
+        fill("t", "name", "$.ship_to").alias("t"),
+    )
     return out.select(
         "seq", "position", "tracking_number", "shipment_id", "ship_date", "cost",
-        V.as_long(V.first_truthy(V.get(doc, "$.order_id"), V.get(doc, "$.orderId"))).alias("order_id"),
-        V.text(V.first_truthy(V.get(doc, "$.order_number"), V.get(doc, "$.orderNumber"))).alias("order_number"),
-        V.as_double(w, "$.value").alias("weight_value"), V.text(w, "$.units").alias("weight_units"),
-        V.as_double(d, "$.length").alias("dim_length"), V.text(t, "$.name").alias("ship_to_name"),
+        V.expr(V.as_long(V.first_truthy(V.get("v2doc", "$.order_id"), V.get("v2doc", "$.orderId")))).alias("order_id"),
+        V.expr(V.text(V.first_truthy(V.get("v2doc", "$.order_number"), V.get("v2doc", "$.orderNumber"))))
+        .alias("order_number"),
+        V.expr(V.as_double("w", "$.value")).alias("weight_value"), V.expr(V.text("w", "$.units")).alias("weight_units"),
+        V.expr(V.as_double("d", "$.length")).alias("dim_length"), V.expr(V.text("t", "$.name")).alias("ship_to_name"),
     )
 
 

@@ -40,14 +40,18 @@ def _ups_datetime(date_text: Column, time_text: Column) -> Column:
                   .otherwise(day))
 
 
-def _string_at(v: Column, path: str) -> Column:
+def _string_at(v: str, path: str) -> str:
     """Text at a path only when it is a JSON string (an object reads as nothing)."""
     x = V.get(v, path)
-    return F.when(~V.is_object(x) & ~V.is_array(x) & (V.kind(x) == "STRING"), V.text(x))
+    return f"CASE WHEN {V.is_string(x)} THEN {V.text(x)} END"
 
 
 def _first_truthy_col(a: str, b: str) -> Column:
-    return F.when(V.truthy(F.col(a)), F.col(a)).when(V.truthy(F.col(b)), F.col(b))
+    return V.expr(V.first_truthy(a, b))
+
+
+def _when_truthy(v: str) -> Column:
+    return V.expr(f"CASE WHEN {V.truthy(v)} THEN {v} END")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -56,47 +60,47 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Each step is its own projection over named columns, so every
     sub-document is extracted once per row and reused by the later rules.
     """
-    c = F.col
+    c, e = F.col, V.expr
     keep = ["seq", "received_at", "tracking_number", "http_status"]
-    df = responses.select(*keep, V.parse(c("body")).alias("v"))
-    codes = F.transform(V.elements(V.get(c("v"), "$.response.errors")), lambda e: V.text(e, "$.code"))
+    df = responses.select(*keep, e(V.parse("body")).alias("v"))
+    codes = f"transform({V.elements(V.get('v', '$.response.errors'))}, x -> {V.text('x', '$.code')})"
     df = df.select(
-        *keep, V.get(c("v"), "$.trackResponse.shipment").alias("camel"),
-        V.get(c("v"), "$.TrackResponse.Shipment").alias("pascal"),
-        ((c("http_status") == 404) | F.coalesce(F.array_contains(codes, NOT_FOUND_CODE), F.lit(False))).alias("nf"),
+        *keep, e(V.get("v", "$.trackResponse.shipment")).alias("camel"),
+        e(V.get("v", "$.TrackResponse.Shipment")).alias("pascal"),
+        e(f"(http_status = 404) OR coalesce(array_contains({codes}, '{NOT_FOUND_CODE}'), false)").alias("nf"),
     )
-    df = df.select(*keep, "nf", "pascal", V.get(c("camel"), "$[0]").alias("cam0"))
+    df = df.select(*keep, "nf", "pascal", e(V.get("camel", "$[0]")).alias("cam0"))
     df = df.select(*keep, "nf", _first_truthy_col("cam0", "pascal").alias("shp"))
     df = df.select(
         *keep, "nf", c("shp").isNotNull().alias("has_shp"),
-        V.get(c("shp"), "$.scheduledDeliveryDate").alias("sc"), V.get(c("shp"), "$.ScheduledDeliveryDate").alias("sp"),
-        V.get(c("shp"), "$.package").alias("pkg_camel"), V.get(c("shp"), "$.Package").alias("pkg_pascal"),
+        e(V.get("shp", "$.scheduledDeliveryDate")).alias("sc"), e(V.get("shp", "$.ScheduledDeliveryDate")).alias("sp"),
+        e(V.get("shp", "$.package")).alias("pkg_camel"), e(V.get("shp", "$.Package")).alias("pkg_pascal"),
     )
-    pkg = (F.when(V.is_array(c("pkg_camel")), V.get(c("pkg_camel"), "$[0]")).when(V.is_array(c("pkg_pascal")), V.get(c("pkg_pascal"), "$[0]"))
-           .when(V.truthy(c("pkg_camel")), c("pkg_camel")).otherwise(c("pkg_pascal")))
-    scheduled = F.when(V.truthy(c("sc")), _ups_date(V.text(c("sc")))).otherwise(_ups_date(V.text(c("sp"))))
-    df = df.select(*keep, "nf", "has_shp", scheduled.alias("scheduled"), pkg.alias("pkg0"))
-    df = df.select(*keep, "nf", "has_shp", "scheduled", F.when(V.truthy(c("pkg0")), c("pkg0")).alias("pkg"))
+    pkg = (f"CASE WHEN {V.is_array('pkg_camel')} THEN {V.get('pkg_camel', '$[0]')}"
+           f" WHEN {V.is_array('pkg_pascal')} THEN {V.get('pkg_pascal', '$[0]')}"
+           f" WHEN {V.truthy('pkg_camel')} THEN pkg_camel ELSE pkg_pascal END")
+    scheduled = F.when(e(V.truthy("sc")), _ups_date(e(V.text("sc")))).otherwise(_ups_date(e(V.text("sp"))))
+    df = df.select(*keep, "nf", "has_shp", scheduled.alias("scheduled"), e(pkg).alias("pkg0"))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", _when_truthy("pkg0").alias("pkg"))
     df = df.select(
         *keep, "nf", "has_shp", "scheduled", c("pkg").isNotNull().alias("has_pkg"),
-        V.get(c("pkg"), "$.deliveryDate").alias("dd_camel"), V.get(c("pkg"), "$.DeliveryDate").alias("dd_pascal"),
-        ((V.text(c("pkg"), "$.deliveryIndicator") == "Y") | (V.text(c("pkg"), "$.DeliveryIndicator") == "Y")).alias("ind"),
-        V.get(c("pkg"), "$.activity").alias("act_camel"), V.get(c("pkg"), "$.Activity").alias("act_pascal"),
+        e(V.get("pkg", "$.deliveryDate")).alias("dd_camel"), e(V.get("pkg", "$.DeliveryDate")).alias("dd_pascal"),
+        e(f"({V.text('pkg', '$.deliveryIndicator')} = 'Y') OR ({V.text('pkg', '$.DeliveryIndicator')} = 'Y')")
+        .alias("ind"),
+        e(V.get("pkg", "$.activity")).alias("act_camel"), e(V.get("pkg", "$.Activity")).alias("act_pascal"),
     )
-    actual = F.when(V.truthy(c("dd_camel")), _ups_date(_string_at(V.first_or_self(c("dd_camel")), "$.date"))).when(
-        V.truthy(c("dd_pascal")), _ups_date(_string_at(c("dd_pascal"), "$")))
+    actual = F.when(e(V.truthy("dd_camel")), _ups_date(e(_string_at(V.first_or_self("dd_camel"), "$.date")))).when(
+        e(V.truthy("dd_pascal")), _ups_date(e(_string_at("dd_pascal", "$"))))
     df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", actual.alias("actual0"),
                    _first_truthy_col("act_camel", "act_pascal").alias("acts"))
     df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0",
-                   V.first_or_self(c("acts")).alias("act0"))
-    df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0",
-                   F.when(V.truthy(c("act0")), c("act0")).alias("act"))
-    a = c("act")
+                   e(V.first_or_self("acts")).alias("act0"))
+    df = df.select(*keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0", _when_truthy("act0").alias("act"))
     df = df.select(
-        *keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0", a.isNotNull().alias("has_act"),
-        V.text(V.first_truthy(V.get(a, "$.status.type"), V.get(a, "$.Status.Type"))).alias("stype"),
-        V.text(V.first_truthy(V.get(a, "$.date"), V.get(a, "$.Date"))).alias("adate"),
-        V.text(V.first_truthy(V.get(a, "$.time"), V.get(a, "$.Time"))).alias("atime"),
+        *keep, "nf", "has_shp", "scheduled", "has_pkg", "ind", "actual0", c("act").isNotNull().alias("has_act"),
+        e(V.text(V.first_truthy(V.get("act", "$.status.type"), V.get("act", "$.Status.Type")))).alias("stype"),
+        e(V.text(V.first_truthy(V.get("act", "$.date"), V.get("act", "$.Date")))).alias("adate"),
+        e(V.text(V.first_truthy(V.get("act", "$.time"), V.get("act", "$.Time")))).alias("atime"),
     )
     mapping = F.create_map(*[x for k, val in ACTIVITY_STATUS.items() for x in (F.lit(k), F.lit(val))])
     mapped = F.coalesce(F.try_element_at(mapping, c("stype")), F.lit("in_transit"))

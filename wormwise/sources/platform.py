@@ -63,45 +63,35 @@ def v1_shipment_rows(events: DataFrame) -> DataFrame:
     return rows.select("seq", F.col("position").cast("int").alias("position"), *_v1_columns(F.col("s")))
 
 
-def _label_list(v):
-    return (
-        F.when(V.is_array(v), V.elements(v))
-        .when(V.truthy(V.get(v, "$.labels")), V.as_list(V.get(v, "$.labels")))
-        .when(V.truthy(V.get(v, "$.data")), V.as_list(V.get(v, "$.data")))
-        .when(V.truthy(V.get(v, "$.label_id")) | V.truthy(V.get(v, "$.tracking_number")), F.array(v))
-    )
-
-
-def _json_true(v):
-    scalar = ~V.is_object(v) & ~V.is_array(v)
-    return F.coalesce(scalar & (V.kind(v) == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"), F.lit(False))
+def _label_list(v: str) -> str:
+    labels, data = V.get(v, "$.labels"), V.get(v, "$.data")
+    single = f"{V.truthy(V.get(v, '$.label_id'))} OR {V.truthy(V.get(v, '$.tracking_number'))}"
+    return (f"CASE WHEN {V.is_array(v)} THEN {V.elements(v)}"
+            f" WHEN {V.truthy(labels)} THEN {V.as_list(labels)}"
+            f" WHEN {V.truthy(data)} THEN {V.as_list(data)}"
+            f" WHEN {single} THEN array({v}) END")
 
 
-def label_fields(lbl) -> dict:
+def label_fields(lbl: str = "lbl") -> dict:
+    """Label columns as SQL text over the label column ``lbl``."""
     cost = V.first_truthy(V.get(lbl, "$.shipment_cost.amount"), V.get(lbl, "$.charge.amount"))
     ext = V.text(lbl, "$.external_shipment_id")
-    return {
-        "label_id": V.text(lbl, "$.label_id"),
-        "shipment_id": V.text(lbl, "$.shipment_id"),
-        "external_shipment_id": ext,
-        "tracking_number": V.text(lbl, "$.tracking_number"),
-        "carrier_code": V.text(lbl, "$.carrier_code"),
-        "service_code": V.text(lbl, "$.service_code"),
-        "ship_date": V.text(lbl, "$.ship_date"),
-        "created_at": V.text(lbl, "$.created_at"),
-        "cost": F.coalesce(V.as_double(cost), F.lit(0.0)),
-        "is_void": _json_true(V.get(lbl, "$.voided")) | _json_true(V.get(lbl, "$.is_voided")),
-        "order_hint": F.substring_index(ext, "-", 1),
-    }
+    fields = {name: V.text(lbl, f"$.{name}") for name in (
+        "label_id", "shipment_id", "external_shipment_id", "tracking_number", "carrier_code", "service_code",
+        "ship_date", "created_at")}
+    fields["cost"] = f"coalesce({V.as_double(cost)}, 0D)"
+    fields["is_void"] = f"({V.json_true(V.get(lbl, '$.voided'))} OR {V.json_true(V.get(lbl, '$.is_voided'))})"
+    fields["order_hint"] = f"substring_index({ext}, '-', 1)"
+    return fields
 
 
 def v2_label_rows(events: DataFrame, keep_label: bool = False) -> DataFrame:
     """One row per label of each fetched LABEL_CREATED_V2 body, whatever its shape."""
     routed = route_events(events).filter((F.col("version") == "v2") & F.col("has_body"))
-    docs = routed.select("seq", V.parse(F.col("body")).alias("v")).filter(F.col("v").isNotNull())
-    rows = docs.select("seq", F.posexplode(_label_list(F.col("v"))).alias("position", "lbl"))
-    fields = label_fields(F.col("lbl"))
-    cols = ["seq", F.col("position").cast("int").alias("position"), *[c.alias(k) for k, c in fields.items()]]
+    docs = routed.select("seq", V.expr(V.parse("body")).alias("v")).filter(F.col("v").isNotNull())
+    rows = docs.select("seq", F.posexplode(V.expr(_label_list("v"))).alias("position", "lbl"))
+    fields = label_fields("lbl")
+    cols = ["seq", F.col("position").cast("int").alias("position"), *[V.expr(c).alias(k) for k, c in fields.items()]]
     if keep_label:
         cols.append("lbl")
     return rows.select(*cols)
@@ -115,20 +105,19 @@ def latest_documents(docs: DataFrame, prefix: str) -> DataFrame:
     ok = docs.filter((F.col("http_status") == 200) & F.col("request_key").startswith(prefix))
     latest = ok.groupBy("request_key").agg(F.max_by("body", "seq").alias("body"))
     return latest.select(
-        F.substring(F.col("request_key"), len(prefix) + 1, 1 << 20).alias("key"), V.parse(F.col("body")).alias("doc")
+        F.substring(F.col("request_key"), len(prefix) + 1, 1 << 20).alias("key"), V.expr(V.parse("body")).alias("doc")
     )
 
 
 def order_documents(docs: DataFrame) -> DataFrame:
     """Platform orders: order number, order key, external id, custom field."""
     d = latest_documents(docs, "orders/")
-    doc = F.col("doc")
     return d.select(
         F.col("key").try_cast("long").alias("platform_order_id"),
-        V.text(doc, "$.orderNumber").alias("platform_order_number"),
-        V.text(doc, "$.orderKey").alias("order_key"),
-        V.text(doc, "$.externalOrderId").alias("external_order_id"),
-        V.text(doc, "$.advancedOptions.customField1").alias("custom_field1"),
+        V.expr(V.text("doc", "$.orderNumber")).alias("platform_order_number"),
+        V.expr(V.text("doc", "$.orderKey")).alias("order_key"),
+        V.expr(V.text("doc", "$.externalOrderId")).alias("external_order_id"),
+        V.expr(V.text("doc", "$.advancedOptions.customField1")).alias("custom_field1"),
     ).filter(F.col("platform_order_id").isNotNull())
 
 
@@ -138,7 +127,7 @@ def v1_search_documents(docs: DataFrame) -> DataFrame:
     first = F.from_json(F.to_json(F.col("doc")), V1_PAGE_SCHEMA)
     return d.select(
         F.col("key").alias("search_tracking_number"),
-        F.coalesce(F.size(V.elements(V.get(F.col("doc"), "$.shipments"))) > 0, F.lit(False)).alias("matched"),
+        F.coalesce(F.size(V.expr(V.elements(V.get("doc", "$.shipments")))) > 0, F.lit(False)).alias("matched"),
         F.get(first["shipments"], 0).alias("v1"),
     )
 
