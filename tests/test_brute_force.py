@@ -121,7 +121,7 @@ def test_enrichment(spark, root):
             rev, cogs if cogs != 0 else None, ship, name, email), o.id
 
 
-def test_weekly_store_demand(spark, root):
+def store_weeks(spark, root):
     _, tags, _ = catalog(spark, root)
     lo, hi = dt.datetime(2025, 6, 30), dt.datetime(2026, 7, 1, 12)
     weeks = {}
@@ -147,6 +147,11 @@ def test_weekly_store_demand(spark, root):
                     w[2] += qty
                 elif has("silkworm"):
                     w[3] += qty
+    return weeks
+
+
+def test_weekly_store_demand(spark, root):
+    weeks = store_weeks(spark, root)
     got = {(r.site_id, r.week_start): [r.orders, r.revenue, r.hornworm_cups, r.silkworm_cups]
            for r in sales.weekly_store_demand(spark, root).collect()}
     assert got == weeks
@@ -244,3 +249,64 @@ def test_form_post_tables(spark, root):
     got = {(r.week_start, r.employee_id): (r.site_id, r.pay, r.notes)
            for r in planning.payroll_week_save(spark, root).collect()}
     assert got == weeks
+
+
+def R(x):
+    return math.floor(x + 0.5)
+
+
+def test_planners(spark, root):
+    """Trailing means, weekly forecast, pour plan and summary for as_of 2026-07-01 12:00."""
+    weeks = store_weeks(spark, root)
+    months = {}
+    for seq, site, body in _posts(spark, root, "marketplace-months"):
+        for m in (body.get("months") or []) if isinstance(body, dict) else []:
+            months[(site, dt.date.fromisoformat(m["month"][:10]))] = _int_text(m.get("units")) or 0
+    vendor = {}
+    for r in planning.vendor_forecast_ingest(spark, root).collect():
+        vendor[(r.site_id, r.forecast_month)] = vendor.get((r.site_id, r.forecast_month), 0) + r.physical_cups
+    sites = {s for s, _ in weeks} | {r.site_id for r in spark.read.parquet(f"{root}/form_posts.parquet").collect()}
+
+    def mean(vals):
+        return sum(vals) / len(vals) if vals else 0.0
+
+    means = {}
+    for s in sites:
+        st = [v[2] for (site, w), v in sorted(weeks.items(), key=lambda x: x[0][1], reverse=True) if site == s and v[2] > 0]
+        mk = [u for (site, m), u in sorted(months.items(), key=lambda x: x[0][1], reverse=True) if site == s and u > 0]
+        means[s] = (mean(st[:12]), mean(mk[:6]), mean(mk))
+    got = {r.site_id: (r.store_mean_12, r.market_mean_6, r.market_mean_all)
+           for r in planning.trailing_positive_mean(spark, root).collect()}
+    assert got.keys() == means.keys()
+    for s in means:
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[s], means[s])), s
+    july = dt.date(2026, 7, 1)
+    weekly = {r.site_id: r for r in planning.weekly_forecast(spark, root).collect()}
+    for s, (st12, mk6, mkall) in means.items():
+        chewy = R(vendor.get((s, july), 0) / 4.33)
+        total = chewy + R(mkall / 4.33) + R(st12)
+        r = weekly[s]
+        assert (r.chewy_demand, r.amazon_demand, r.shopify_demand, r.forecasted_demand, r.pour_recommended) == (
+            chewy, R(mkall / 4.33), R(st12), total, R(total * (1 + 0.10)) + 76), s
+    plan = {(r.site_id, r.wednesday): r for r in planning.pour_planner(spark, root).collect()}
+    for s, (st12, mk6, mkall) in means.items():
+        vendor_months = sorted(m for (site, m) in vendor if site == s and m >= july)[:4]
+        for k in range(4):
+            wed = dt.date(2026, 7, 8) + dt.timedelta(days=7 * k)
+            month = wed.replace(day=1)
+            chewy = R(vendor[(s, month)] / 4.33) if month in vendor_months else 0
+            total = chewy + R(mkall / 4.33) + R(st12)
+            r = plan[(s, wed)]
+            assert (r.total_demand, r.pour_target, r.safety_buffer) == (total, R(total * 1.1) + 76, R(total * 0.1)), s
+    summary = {r.site_id: r for r in planning.demand_summary(spark, root).collect()}
+    recent = {r.site_id: r.total_sellable for r in planning.recent_pours(spark, root).collect()}
+    for s, (st12, mk6, mkall) in means.items():
+        chewy = vendor.get((s, july), 0)
+        shop_w = R(st12)
+        total = chewy + R(mk6) + R(shop_w * 4.33)
+        weekly_d = R(total / 4.33)
+        poured = recent.get(s, 0)
+        inv = R(poured / weekly_d * 10) / 10 if weekly_d > 0 else 0.0
+        r = summary[s]
+        assert (r.total_monthly, r.weekly_demand, r.pour_recommendation, r.weeks_of_inventory) == (
+            total, weekly_d, R(weekly_d * 1.1) + 76, inv), s
