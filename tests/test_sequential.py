@@ -113,3 +113,57 @@ def test_admission_matches_replay(spark, root):
             if r.store_order_id is not None and r.store_order_id in known_ids:
                 s["linked"] = True
     assert got == expected
+
+
+def test_order_merge_matches_replay(spark, root):
+    from wormwise.plans import ingest as ingest_plans
+
+    stored = {r.shopify_order_id: r.asDict() for r in spark.read.parquet(f"{root}/order_records.parquet").collect()}
+    changes = sorted(ingest_plans._per_fetch_enriched(spark, root).collect(), key=lambda r: r.fetched_at)
+    coalesced = {"shopify_order_number": "order_number", "customer_name": "customer_name",
+                 "customer_email": "customer_email", "item_revenue": "item_revenue", "total_cogs": "total_cogs",
+                 "shipping_paid_by_customer": "shipping_paid", "shipping_method_selected": "shipping_method",
+                 "order_total": "order_total"}
+    state = {k: dict(v) for k, v in stored.items()}
+    for c in changes:
+        row = state.get(c.id)
+        if row is None:
+            row = state[c.id] = {"shopify_order_id": c.id, "shipstation_order_number": None, "order_date": c.created_at,
+                                 "is_chewy_order": False, "package_count": 1, **{k: None for k in coalesced}}
+        for dst, src in coalesced.items():
+            if getattr(c, src) is not None:
+                row[dst] = getattr(c, src)
+    got = {r.shopify_order_id: r.asDict() for r in ingest_plans.upsert_orders(spark, root).collect()}
+    assert got.keys() == state.keys()
+    for k, want in state.items():
+        g = got[k]
+        for col in ("shopify_order_number", "customer_name", "customer_email", "item_revenue", "total_cogs",
+                    "shipping_paid_by_customer", "order_total", "order_date", "is_chewy_order", "package_count"):
+            assert g[col] == want[col], (k, col)
+
+
+def test_shipment_merge_matches_replay(spark, root):
+    from wormwise.plans import ingest as ingest_plans
+
+    events = spark.read.parquet(f"{root}/webhook_payloads.parquet")
+    docs = spark.read.parquet(f"{root}/platform_documents.parquet")
+    stored = {r.tracking_number: r.asDict() for r in spark.read.parquet(f"{root}/shipment_records.parquet").collect()}
+    changes = sorted(ingest.shipment_changes(events, docs).collect(), key=lambda r: (r.seq, r.position))
+    state = {k: dict(v) for k, v in stored.items()}
+    for c in changes:
+        row = state.get(c.tracking_number)
+        if row is None:
+            tn = c.tracking_number.upper()
+            account = "nda" if tn.startswith("1Z9R2K58") else "ground" if tn.startswith("1Z4W7E31") else None
+            row = state[c.tracking_number] = {"tracking_number": c.tracking_number, "order_id": None,
+                                              "carrier_code": None, "service_code": None, "label_cost": None,
+                                              "ship_date": c.ship_date, "weight_entered": c.weight_entered,
+                                              "ups_account_type": account, "delivery_status": "pending",
+                                              "is_voided": False}
+        for col in ("order_id", "carrier_code", "service_code", "label_cost"):
+            if getattr(c, col) is not None:
+                row[col] = getattr(c, col)
+    got = {r.tracking_number: r.asDict() for r in ingest_plans.upsert_shipments(spark, root).collect()}
+    assert got.keys() == state.keys()
+    for k, want in state.items():
+        assert got[k] == {c: want[c] for c in got[k]}, k
