@@ -310,3 +310,117 @@ def test_planners(spark, root):
         r = summary[s]
         assert (r.total_monthly, r.weekly_demand, r.pour_recommendation, r.weeks_of_inventory) == (
             total, weekly_d, R(weekly_d * 1.1) + 76, inv), s
+
+
+def test_payroll_reports(spark, root):
+    from decimal import ROUND_HALF_UP
+
+    saved = {(r.week_start, r.employee_id): r for r in planning.payroll_week_save(spark, root).collect()}
+    staff = spark.read.parquet(f"{root}/staff.parquet").collect()
+    week = dt.date(2026, 6, 29)
+    sheet = {}
+    for s in staff:
+        if not s.active:
+            continue
+        e = saved.get((week, s.id))
+        pay = e.pay if e else (s.weekly_fixed if s.pay_type == "fixed" else None)
+        sheet[s.id] = (s.site_id, e is not None, pay)
+    totals = {}
+    for site, _, pay in sheet.values():
+        totals[site] = totals.get(site, Decimal("0")) + (pay or Decimal("0"))
+    got = {r.employee_id: r for r in planning.payroll_sheet(spark, root).collect()}
+    assert {k: (g.site_id, g.saved, g.pay) for k, g in got.items()} == sheet
+    assert all(g.week_total == totals[g.site_id].quantize(Decimal("0.01"), ROUND_HALF_UP) for g in got.values())
+    per_week = {}
+    for (w, _), r in saved.items():
+        t = per_week.setdefault((r.site_id, w), [Decimal("0"), 0])
+        t[0] += r.pay or 0
+        t[1] += 1
+    expected = {}
+    for site in {s for s, _ in per_week}:
+        latest = sorted((w for s, w in per_week if s == site), reverse=True)[:8]
+        expected.update({(site, w): tuple(per_week[(site, w)]) for w in latest})
+    got = {(r.site_id, r.week_start): (r.total_pay, r.employee_count)
+           for r in planning.payroll_weekly_totals(spark, root).collect()}
+    assert got == expected
+
+
+def test_yield_timeline_spreading_and_accuracy(spark, root):
+    from decimal import ROUND_HALF_UP
+
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 5, 31)
+    pred = {(r.site_id, r.date): r.predicted for r in planning.yield_projection(spark, root).collect()}
+    eggs = spark.read.parquet(f"{root}/egg_collections.parquet").collect()
+    harv = spark.read.parquet(f"{root}/harvest_entries.parquet").collect()
+    sites = {r.site_id for r in eggs} | {r.site_id for r in harv}
+    actual = {}
+    for r in eggs:
+        if dt.datetime(2026, 3, 1) <= r.collection_date <= dt.datetime(2026, 5, 31):
+            k = (r.site_id, r.collection_date.date())
+            a, w = actual.get(k, (0, Decimal("0")))
+            actual[k] = (a + (r.egg_count or 0), w + (r.weight_grams or 0))
+    expected, acc = {}, {}
+    for s in sites:
+        days, d = [], start
+        while d <= end:
+            a, w = actual.get((s, d), (0, Decimal("0")))
+            days.append({"date": d, "predicted": pred.get((s, d), 0), "actual": a, "is_real": a != 0,
+                         "is_interpolated": False})
+            d += dt.timedelta(days=1)
+        skipped = None
+        for i, day in enumerate(days):
+            if day["is_real"] and day["actual"] > 0:
+                if skipped is not None:
+                    share = math.floor(day["actual"] / (i - skipped + 1) + 0.5)
+                    for j in range(skipped, i):
+                        days[j].update(actual=share, is_real=False, is_interpolated=True)
+                    day["actual"] = share
+                skipped = None
+            elif skipped is None:
+                skipped = i
+        for day in days:
+            expected[(s, day["date"])] = (day["predicted"], day["actual"], day["is_real"], day["is_interpolated"])
+        tp, ta = sum(x["predicted"] for x in days), sum(x["actual"] for x in days)
+
+        def pct(n):
+            return (Decimal(100 * n) / Decimal(tp)).quantize(Decimal("0.1"), ROUND_HALF_UP) if tp > 0 else None
+
+        acc[s] = (tp, ta, ta - tp, pct(ta), pct(ta - tp))
+    got = {(r.site_id, r.date): (r.predicted, r.actual, r.is_real, r.is_interpolated)
+           for r in planning.collection_spreading(spark, root).collect()}
+    assert got == expected
+    got = {r.site_id: (r.total_predicted, r.total_actual, r.variance, r.accuracy, r.variance_pct)
+           for r in planning.yield_accuracy(spark, root).collect()}
+    assert got == acc
+
+
+def test_package_allocation(spark, root):
+    from decimal import ROUND_HALF_UP
+
+    from wormwise.plans import shipping as shipping_plans
+
+    orders = {r.shopify_order_id: r for r in spark.read.parquet(f"{root}/order_records.parquet").collect()}
+    ships = spark.read.parquet(f"{root}/shipment_records.parquet").collect()
+    counts = {}
+    for s in ships:
+        if not s.is_voided and s.order_id is not None:
+            counts[s.order_id] = counts.get(s.order_id, 0) + 1
+
+    def share(v, n):
+        return None if v is None else (v / n).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    expected = {}
+    for s in ships:
+        live = not s.is_voided and s.order_id is not None
+        n = max(counts.get(s.order_id, 0), 1)
+        o = orders.get(s.order_id)
+        expected[s.tracking_number] = (
+            n if s.order_id is not None else None,
+            share(o.item_revenue, n) if live and o else None,
+            share(o.total_cogs, n) if live and o else None,
+            share(o.shipping_paid_by_customer, n) if live and o else None,
+            live and n > 1,
+        )
+    got = {r.tracking_number: (r.package_count, r.split_revenue, r.split_cogs, r.split_shipping_paid,
+                               r.is_multi_package) for r in shipping_plans.package_allocation(spark, root).collect()}
+    assert got == expected
