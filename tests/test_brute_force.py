@@ -424,3 +424,67 @@ def test_package_allocation(spark, root):
     got = {r.tracking_number: (r.package_count, r.split_revenue, r.split_cogs, r.split_shipping_paid,
                                r.is_multi_package) for r in shipping_plans.package_allocation(spark, root).collect()}
     assert got == expected
+
+
+def test_sales_aggregates(spark, root):
+    lines = sales.sales_lines(spark, root).collect()
+    typed = [r for r in lines if r.product_type is not None and r.cup_count > 0]
+
+    def agg(rows, key):
+        out = {}
+        for r in rows:
+            out.setdefault(key(r), []).append(r)
+        return out
+
+    by_channel = {k: (len({r.id for r in v}), sum((r.line_revenue for r in v), Decimal("0")), sum(r.qty for r in v),
+                      sum(r.cups for r in v if r.product_type is not None and r.cup_count > 0))
+                  for k, v in agg(lines, lambda r: r.channel).items()}
+    got = {r.channel: (r.orders, r.revenue, r.items, r.cups) for r in sales.sales_by_channel(spark, root).collect()}
+    assert got == by_channel
+    tiers = {}
+    for t in ("tier-retail", "tier-wholesale"):
+        money = [r for r in lines if (r.channel == "wholesale") == (t == "tier-wholesale")]
+        tiers[t] = (len({r.id for r in lines if r.tier == t}), sum((r.line_revenue for r in money), Decimal("0")),
+                    sum(r.cups for r in money if r.product_type is not None and r.cup_count > 0))
+    got = {r.tier: (r.orders, r.revenue, r.cups) for r in sales.sales_by_tier(spark, root).collect()}
+    assert got == tiers
+    by_type = {k: (sum(r.cups for r in v), sum((r.line_revenue for r in v), Decimal("0")), len({r.id for r in v}))
+               for k, v in agg(typed, lambda r: r.product_type).items()}
+    got = {r.product_type: (r.cups, r.revenue, r.orders) for r in sales.sales_by_product_type(spark, root).collect()}
+    assert got == by_type
+    c = sales.cups_sold(spark, root).collect()[0]
+    kinds = {"hornworm-cup": "hornworm", "silkworm-cup": "silkworm", "waxworm-cup": "waxworm"}
+    want = {"hornworm": 0, "silkworm": 0, "waxworm": 0, "other": 0}
+    for r in typed:
+        want[kinds.get(r.product_type, "other")] += r.cups
+    assert (c.hornworm, c.silkworm, c.waxworm, c.other, c.total) == (
+        want["hornworm"], want["silkworm"], want["waxworm"], want["other"], sum(want.values()))
+    supply = {k: (sum((r.line_revenue for r in v), Decimal("0")), sum(r.qty for r in v),
+                  sum(r.cups for r in v if r.cup_count > 0))
+              for k, v in agg([r for r in lines if r.is_supply], lambda r: r.supply_type).items()}
+    got = {r.supply_type: (r.revenue, r.items, r.cups) for r in sales.supply_breakdown(spark, root).collect()}
+    assert got == supply
+
+
+def test_sales_daily_and_totals(spark, root):
+    orders = sales.store_orders_in_range(spark, root).collect()
+    lines = sales.sales_lines(spark, root).collect()
+    cups = {}
+    for r in lines:
+        if r.cup_count > 0:
+            c = cups.setdefault(r.id, [0, 0, 0])
+            c[0] += r.cups
+            c[1] += r.cups if r.product_type == "hornworm-cup" else 0
+            c[2] += r.cups if r.product_type == "silkworm-cup" else 0
+    days = {}
+    for o in orders:
+        d = days.setdefault(dt.date.fromisoformat(o.created_at_text[:10]), [0, Decimal("0"), 0, 0, 0])
+        d[0] += 1
+        d[1] += o.total_price or 0
+        for i, v in enumerate(cups.get(o.id, [0, 0, 0])):
+            d[2 + i] += v
+    got = {r.day: [r.orders, r.revenue, r.cups, r.hornworm_cups, r.silkworm_cups]
+           for r in sales.sales_daily(spark, root).collect()}
+    assert got == days
+    t = sales.sales_totals(spark, root).collect()[0]
+    assert (t.total_orders, t.total_revenue) == (len(orders), sum((o.total_price or 0 for o in orders), Decimal("0")))
