@@ -488,3 +488,92 @@ def test_sales_daily_and_totals(spark, root):
     assert got == days
     t = sales.sales_totals(spark, root).collect()[0]
     assert (t.total_orders, t.total_revenue) == (len(orders), sum((o.total_price or 0 for o in orders), Decimal("0")))
+
+
+def test_poll_evaluation_and_application(spark, root):
+    from wormwise.operators import tracking
+    from wormwise.plans import ingest as ingest_plans
+
+    as_of = dt.datetime(2026, 1, 5, 18)
+    ships = {r.tracking_number: r for r in spark.read.parquet(f"{root}/shipment_records.parquet").collect()}
+    cands = {tn: s for tn, s in ships.items() if not s.is_voided and s.carrier_code == "ups"
+             and s.delivery_status not in ("delivered", "returned") and s.ship_date > as_of - dt.timedelta(days=30)}
+    parsed = tracking.parse_responses(spark.read.parquet(f"{root}/tracking_responses.parquet")).collect()
+    latest = {}
+    for p in parsed:
+        if as_of <= p.received_at <= as_of + dt.timedelta(hours=1):
+            if p.tracking_number not in latest or p.seq > latest[p.tracking_number].seq:
+                latest[p.tracking_number] = p
+    updates = {}
+    for tn, p in latest.items():
+        if tn in cands and p.fetch_status not in ("error", "not_found"):
+            promise = cands[tn].promised_delivery_date
+            late = None if p.actual_delivery is None or promise is None else p.actual_delivery > promise
+            updates[tn] = (p.delivery_status, p.actual_delivery, p.scheduled_delivery or promise, late)
+    got = {r.tracking_number: (r.delivery_status, r.actual_delivery, r.new_promise, r.is_late)
+           for r in ingest_plans.evaluate_tracking(spark, root).collect()}
+    assert got == updates
+    applied = {r.tracking_number: r for r in ingest_plans.apply_tracking(spark, root).collect()}
+    for tn, s in ships.items():
+        a = applied[tn]
+        if tn in updates:
+            st, act, prom, late = updates[tn]
+            assert (a.delivery_status, a.actual_delivery_date, a.promised_delivery_date, a.is_late, a.updated) == (
+                st or s.delivery_status, act or s.actual_delivery_date, prom or s.promised_delivery_date, late, True)
+        else:
+            assert (a.delivery_status, a.is_late, a.updated) == (s.delivery_status, s.is_late, False)
+    summary = ingest_plans.poll_summary(spark, root).collect()[0]
+    assert (summary.polled, summary.updated, summary.delivered, summary.errors) == (
+        len(cands), len(updates), sum(1 for u in updates.values() if u[0] == "delivered"), 0)
+
+
+def test_pour_reports_and_history(spark, root):
+    as_of = dt.datetime(2026, 7, 1, 12)
+    pours = planning.pour_log_sync(spark, root).collect()
+    recent = {}
+    for p in pours:
+        r = recent.setdefault(p.site_id, [0, 0, None])
+        if dt.datetime.combine(p.pour_date, dt.time()) >= as_of - dt.timedelta(days=28):
+            r[0] += p.sellable_cups
+            r[1] += 1
+            r[2] = max(r[2], p.pour_date) if r[2] else p.pour_date
+    got = {r.site_id: [r.total_sellable, r.pour_count, r.last_pour] for r in planning.recent_pours(spark, root).collect()}
+    assert got == recent
+    weekly = {}
+    for p in pours:
+        if dt.datetime.combine(p.pour_date, dt.time()) >= as_of - dt.timedelta(weeks=12):
+            w = weekly.setdefault((p.site_id, p.pour_date - dt.timedelta(days=p.pour_date.weekday())), [0, 0])
+            w[0] += p.sellable_cups
+            w[1] += p.cups_24ct + p.cups_12ct
+    got = {(r.site_id, r.week_start): [r.sellable_cups, r.total_poured] for r in planning.weekly_pours(spark, root).collect()}
+    assert got == weekly
+    latest = {}
+    for p in sorted(pours, key=lambda p: p.pour_date, reverse=True):
+        if len(latest.setdefault(p.site_id, [])) < 52:
+            latest[p.site_id].append(p.pour_date)
+    got = {}
+    for r in planning.latest_pours(spark, root).collect():
+        got.setdefault(r.site_id, []).append(r.pour_date)
+    assert got == latest
+    weeks = store_weeks(spark, root)
+    hist = [(s, "store_week", w, v[2]) for (s, w), v in weeks.items()
+            if dt.datetime.combine(w, dt.time()) >= dt.datetime(2025, 7, 1, 12)]
+    hist += [(p.site_id, "pour", p.pour_date, p.sellable_cups) for p in pours]
+    hist += [(r.site_id, "marketplace_month", r.sales_month, r.units_sold)
+             for r in planning.marketplace_month_ingest(spark, root).collect()]
+    got = [(r.site_id, r.series, r.period, r.units) for r in planning.demand_history(spark, root).collect()]
+    assert got == sorted(hist, key=lambda x: (x[0], x[1], x[2]))
+
+
+def test_store_orders_in_range_and_catalog(spark, root):
+    orders = current_orders(spark, root)
+    lo, hi = dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 31, 23, 59, 59)
+    want = {o.id: (o.name, o.created_at, instant(o.created_at), dec(o.total_price), len(o.line_items or []),
+                   o.location_id, o.customer.id if o.customer else None)
+            for o in orders.values() if lo <= instant(o.created_at) <= hi}
+    got = {r.id: (r.name, r.created_at_text, r.created_at, r.total_price, r.line_count, r.location_id, r.customer_id)
+           for r in sales.store_orders_in_range(spark, root).collect()}
+    assert got == want
+    latest, tags, cost = catalog(spark, root)
+    got = {r.variant_id: (r.product_id, r.sku, r.tags, r.unit_cost) for r in sales.catalog_lookups(spark, root).collect()}
+    assert got == {v: (r.product_id, r.sku, tags[r.product_id], cost[v]) for v, r in latest.items()}
