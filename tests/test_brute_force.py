@@ -577,3 +577,48 @@ def test_store_orders_in_range_and_catalog(spark, root):
     latest, tags, cost = catalog(spark, root)
     got = {r.variant_id: (r.product_id, r.sku, r.tags, r.unit_cost) for r in sales.catalog_lookups(spark, root).collect()}
     assert got == {v: (r.product_id, r.sku, tags[r.product_id], cost[v]) for v, r in latest.items()}
+
+
+def test_accuracy_stats_listing_and_totals(spark, root):
+    from wormwise.operators import invoices
+    from wormwise.plans import shipping as shipping_plans
+
+    as_of = dt.datetime(2026, 7, 1, 12)
+    snap = planning.weekly_forecast_snapshot(spark, root).collect()
+    weeks = store_weeks(spark, root)
+    pours = planning.pour_log_sync(spark, root).collect()
+    cutoff = as_of - dt.timedelta(weeks=12)
+    expected = {}
+    for s in snap:
+        start = dt.datetime.combine(s.week_start, dt.time())
+        store = weeks.get((s.site_id, s.week_start), [0, 0, 0, 0])[2] if start >= cutoff else 0
+        ps = [p for p in pours if p.site_id == s.site_id and dt.datetime.combine(p.pour_date, dt.time()) >= cutoff
+              and p.pour_date - dt.timedelta(days=p.pour_date.weekday()) == s.week_start]
+        poured = sum(p.cups_24ct + p.cups_12ct for p in ps)
+        est = store + s.chewy_demand + s.amazon_demand
+        pct = R((est - s.forecasted_demand) / s.forecasted_demand * 100) if s.forecasted_demand > 0 else 0
+        expected[(s.site_id, s.week_start)] = (store, poured, sum(p.sellable_cups for p in ps), pct,
+                                               store - s.shopify_demand, poured - s.pour_recommended)
+    got = {(r.site_id, r.week_start): (r.actual_store_cups, r.actual_poured, r.actual_sellable, r.overall_pct,
+                                       r.store_variance, r.pour_variance)
+           for r in planning.forecast_accuracy(spark, root).collect()}
+    assert got == expected
+    ships = spark.read.parquet(f"{root}/shipment_records.parquet").collect()
+    lines = invoices.invoice_lines(spark.read.parquet(f"{root}/invoice_csv_lines.parquet")).count()
+    live = [s for s in ships if not s.is_voided]
+    st = shipping_plans.platform_stats(spark, root).collect()[0]
+    assert (st.orders, st.shipments, st.invoice_lines, st.pending_tracking) == (
+        spark.read.parquet(f"{root}/order_records.parquet").count(), len(live), lines,
+        sum(1 for s in live if s.carrier_code == "ups" and s.delivery_status not in ("delivered", "returned")))
+    rows = [s for s in live if s.carrier_code == "ups" and s.ship_date is not None
+            and dt.datetime(2025, 12, 1) <= s.ship_date <= dt.datetime(2025, 12, 31)]
+    page = sorted(rows, key=lambda s: (-s.ship_date.timestamp(), s.tracking_number))[:100]
+    got = shipping_plans.shipment_listing(spark, root).collect()
+    assert [r.tracking_number for r in got] == [s.tracking_number for s in page]
+    assert all(r.total == len(rows) for r in got)
+    saved = planning.payroll_week_save(spark, root).collect()
+    sites = {r.site_id for r in spark.read.parquet(f"{root}/staff.parquet").collect()}
+    want = {s: sum((r.pay for r in saved if r.site_id == s and r.week_start == dt.date(2026, 6, 29)), Decimal("0"))
+            for s in sites}
+    got = {r.site_id: r.total_pay for r in planning.payroll_current_total(spark, root).collect()}
+    assert got == want
