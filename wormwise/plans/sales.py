@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wormwise.operators import sales as ops
 from wormwise.sources import store
 from wormwise.sources.tables import read_table
+from wormwise.storage import materialize
 
 SALES_RANGE = ("2026-01-01", "2026-03-31")
 # Twelve months of store demand before the planning time, from a Monday.
@@ -70,8 +71,11 @@ def sales_daily(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SALES_
 
 
 def sales_analytics(spark: SparkSession, root: str, start=SALES_RANGE[0], end=SALES_RANGE[1]):
+    """All breakdowns from one classification pass: orders and lines are
+    checkpointed once and every breakdown aggregates the stored copies."""
     orders, lines = _orders_and_lines(spark, root, start, end)
-    return ops.sales_dashboard(orders, lines)
+    orders = materialize(orders.select("id", "created_at_text", "total_price", "shipping_lines"))
+    return ops.sales_dashboard(orders, materialize(lines))
 
 
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
