@@ -71,9 +71,14 @@ def _with_cells(df: DataFrame, keep: list[str]) -> DataFrame:
                          .alias("cells"))
 
 
-def _cell(idx: Column) -> Column:
-    value = F.when(idx > 0, F.try_element_at(F.col("cells"), F.greatest(idx, F.lit(1))))
-    return F.nullif(trim_ws(value), F.lit(""))
+# White space trimmed from cells, as a Spark SQL string literal.
+_WS_SQL = "' \\t\\n\\r\\f\\u000B'"
+
+
+def _cell_sql(idx: str) -> str:
+    """SQL text: the trimmed cell at 1-based position ``idx`` (0: absent), NULL when empty."""
+    value = f"CASE WHEN {idx} > 0 THEN try_element_at(cells, greatest({idx}, 1)) END"
+    return f"nullif(btrim({value}, {_WS_SQL}), '')"
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -86,16 +91,15 @@ def records(lines: DataFrame) -> DataFrame:
     """
     lines = lines.dropDuplicates(["file_id", "line_no"])
     headers = _with_cells(lines.filter(F.col("line_no") == 0), ["file_id"])
-    header = F.transform(F.col("cells"), trim_ws)
-    positions = []
-    for field, names in FIELD_HEADERS.items():
-        for j, name in enumerate(names):
-            positions.append(F.array_position(header, F.lit(name)).cast("int").alias(f"_i_{field}_{j}"))
-    headers = headers.select("file_id", *positions)
+    headers = headers.select("file_id", F.transform(F.col("cells"), trim_ws).alias("header"))
+    positions = [f"CAST(array_position(header, '{name}') AS INT) AS _i_{field}_{j}"
+                 for field, names in FIELD_HEADERS.items() for j, name in enumerate(names)]
+    headers = headers.selectExpr("file_id", *positions)
     body = lines.filter((F.col("line_no") > 0) & (trim_ws(F.col("line")) != ""))
     body = _with_cells(body, ["file_id", "file_name", "uploaded_at", "line_no"])
     joined = body.join(headers, "file_id", "left")
-    fields = []
-    for field, names in FIELD_HEADERS.items():
-        fields.append(F.coalesce(*[_cell(F.col(f"_i_{field}_{j}")) for j in range(len(names))]).alias(field))
-    return joined.select("file_id", "file_name", "uploaded_at", "line_no", *fields)
+    fields = [
+        f"coalesce({', '.join(_cell_sql(f'_i_{field}_{j}') for j in range(len(names)))}) AS {field}"
+        for field, names in FIELD_HEADERS.items()
+    ]
+    return joined.selectExpr("file_id", "file_name", "uploaded_at", "line_no", *fields)
