@@ -9,24 +9,19 @@ a lost executor does not lose them.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder for intermediate results.
 
-    Only a local-mode session with no folder configured gets a fresh
-    temporary one (tests); a cluster session without one is an error.
+    ``spark.checkpoint.dir`` names it. A session that sets none uses a folder
+    in its warehouse, which every executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="wormwise-")
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    return (root or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
