@@ -106,6 +106,7 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
     """What base64 words of the layer hold, also compressed; all of it stands for the whole word."""
     for m in _BASE64.finditer(layer.text):
         word = m[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+        word = word[:len(word) - (len(word) % 4 == 1)]  # cut off in the middle: the last character alone means nothing
         try:
             content = base64.b64decode(word + "=" * (-len(word) % 4))
         except binascii.Error:

@@ -97,7 +97,9 @@ def _with_copies(docs: DataFrame, id_col: str, text_col: str, source_col: str, w
     digits = F.array(*[_digit(i) for i in range(64 // DIGIT_BITS)])
     below = (digits < F.col("digits")) | ((digits == F.col("digits")) & F.col("last_taken"))
     whole = docs.select(F.struct("*").alias("row"), named.alias("source"), key.alias("hash"))
-    return join_lookup(whole, cut, "source", n_sources).select("row", "source_size", "target", (F.col("copies") + below.cast("int")).alias("copies"))
+    # Only rows without words can lie below the threshold of a source that is taken in full.
+    copies = F.least(F.col("copies") + below.cast("int"), F.lit(max_repeats))
+    return join_lookup(whole, cut, "source", n_sources).select("row", "source_size", "target", copies.alias("copies"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
