@@ -53,6 +53,8 @@ BANDS = ((0, 22), (22, 21), (43, 21))
 PIVOTS = tuple(int(np.uint64(xxhash.xxh64_intdigest(str(i))).view(np.int64)) for i in range(16))
 #: Fingerprints compared pair by pair within a band; fuller bands link through shared neighbours.
 FULL_BAND = 128
+#: A fingerprint with more than one in so many rows is frequent; there can't be more of them than this number.
+FREQUENT = 10_000
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -112,13 +114,16 @@ def _grouped(rows: DataFrame) -> DataFrame:
     """Adds ``first``, the smallest id and key of each row's group, to rows of id, key and print."""
     rows = materialize(rows)
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
-    prints = materialize(rows.groupBy("print").agg(F.min(order).alias("first")))
+    prints = materialize(rows.groupBy("print").agg(F.min(order).alias("first"), F.count("*").alias("n")))
     roots = components(links(prints.select("print")))
     linked = prints.join(roots, prints["print"] == roots["node"])
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
     moved = roots.join(firsts, "root").select(F.col("node").alias("print"), F.col("first").alias("moved"))
-    named = prints.join(moved, "print", "left").select("print", F.coalesce("moved", "first").alias("first"))
-    return rows.join(named, "print")
+    named = materialize(prints.join(moved, "print", "left").select("print", F.coalesce("moved", "first").alias("first"), "n"))
+    # The rows of frequent fingerprints stay where they are; the others spread evenly over the tasks of a shuffle.
+    often = F.col("n") * FREQUENT > rows.count()
+    frequent, rare = F.broadcast(named.where(often).drop("n")), named.where(~often).drop("n")
+    return rows.join(frequent, "print").unionByName(rows.join(frequent.select("print"), "print", "left_anti").join(rare, "print"))
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
