@@ -27,20 +27,24 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Pieces above so many bytes are merged with a heap, whose cost doesn't grow with the square of the length.
 LONG_PIECE = 256
-#: Pieces per DuckDB query, pieces a task remembers, and characters handled at once; they bound memory only.
-PIECES, REMEMBERED, SLICE = 40_000, 600_000, 4 << 20
+#: Pieces per DuckDB query, pieces and units that a task remembers, and characters handled at once; they bound memory only.
+PIECES, REMEMBERED, SLICE = 40_000, 800_000, 1 << 20
 
+# The rows stay in the order of piece and position throughout, so neighbours are found without sorting; a row out of order is an error.
 MERGE_SQL = """
 with recursive step(done, piece, pos, token) as (
   select false, piece, pos, token from bytes_in
   union all
-  (with pairs as (select piece, pos, token, lead(token) over places as following, lag(pos) over places as before
-                  from step where not done window places as (partition by piece order by pos)),
+  (with pairs as (select piece, pos, token, lead(piece) over () as next_piece, lead(pos) over () as next_pos, lead(token) over () as following,
+                         lag(piece) over () as last_piece, lag(pos) over () as before
+                  from step where not done),
         best as (select piece, min(merged::bigint << 24 | pos) as pick
-                 from pairs left join merges on first = token and second = following group by piece)
-   select pick is null, piece, pos, case when pos = (pick & 16777215) then (pick >> 24)::int else token end
+                 from pairs left join merges on first = token and second = following and next_piece = piece group by piece)
+   select pick is null, piece, pos,
+          case when (next_piece, next_pos) < (piece, pos) then error('rows out of order')::int
+               when pos = (pick & 16777215) then (pick >> 24)::int else token end
    from pairs join best using (piece)
-   where pick is null or before is distinct from (pick & 16777215))
+   where pick is null or last_piece is distinct from piece or before is distinct from (pick & 16777215))
 )
 select piece, pos, token from step where done order by piece, pos
 """
@@ -149,7 +153,8 @@ class Codec:
 
     def _learn(self, units: list[str]) -> None:
         """Encode new units: find their pieces and merge those not seen before."""
-        found = list(map(self.split.findall, units))
+        # A unit of one piece is that piece, so both can share one string.
+        found = [own if len(own := self.split.findall(u)) > 1 else [u] for u in units]
         new = [p for p in dict.fromkeys(chain.from_iterable(found)) if p not in self.pieces.places]
         content = dict(zip(new, (p.encode("utf-8", "replace") for p in new)))
         short = [p for p in new if len(content[p]) <= LONG_PIECE]
@@ -166,7 +171,7 @@ class Codec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The tokens of each text."""
         texts = [units_of(t) for t in texts]
-        if len(self.pieces.places) > REMEMBERED:
+        if len(self.pieces.places) + len(self.units.places) > REMEMBERED:
             self._forget()
         new = {u for own in texts for u in own if u not in self.units.places}
         if new:
@@ -244,6 +249,23 @@ class Tokenizer:
 
         return content(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``tokens`` and ``decoded``, both made in one pass by one worker."""
+        shared = self.shared
+
+        @F.pandas_udf("struct<tokens:array<int>,decoded:binary>")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = codec_of(shared.value)
+            for texts in batches:
+                texts, ids, content = ["" if t is None else t for t in texts], [], []
+                for part in _slices([len(t) for t in texts], SLICE):
+                    own = codec.encode(texts[part])
+                    ids += own
+                    content += codec.decode(own)
+                yield pd.DataFrame({"tokens": pd.Series(ids, dtype=object), "decoded": pd.Series(content, dtype=object)})
+
+        return both(text)
+
 
 def codec_of(shared: dict) -> Codec:
     if "codec" not in shared:
@@ -258,9 +280,8 @@ def encoded(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str =
     repeated rows and ids give repeated results; an empty table gives none.
     Other columns are not read.
     """
-    tokenizer = Tokenizer(docs.sparkSession, path)
-    rows = docs.select(F.col(id_col).alias(id_col), tokenizer.encode(F.col(text_col)).alias("tokens"))
-    return rows.withColumn("decoded", tokenizer.decode(F.col("tokens")))
+    both = Tokenizer(docs.sparkSession, path).round_trip(F.col(text_col))
+    return docs.select(F.col(id_col).alias("id"), both.alias("both")).select(F.col("id").alias(id_col), "both.tokens", "both.decoded")
 
 
 def digests(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
