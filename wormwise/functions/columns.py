@@ -6,7 +6,9 @@ whole-stage code generation. No Python UDFs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading signed decimal, as a lenient number reader takes it: "12.5 lb" -> 12.5,
@@ -133,3 +135,10 @@ def tenths_ratio(num: Column, den: Column, precision: int = 10) -> Column:
     mag = F.floor((F.abs(n) * 2 + d) / (d * 2))
     tenths = F.when(n < 0, -mag).otherwise(mag)
     return F.when(den > 0, (tenths / 10).cast(f"decimal({precision},1)"))
+
+
+def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on equal keys where NULL equals NULL; the keys of ``left`` are kept."""
+    right = right.withColumnsRenamed({k: f"_same_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys])
+    return left.join(right, same, how).drop(*[f"_same_{k}" for k in keys])

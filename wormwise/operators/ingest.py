@@ -232,17 +232,32 @@ def upsert_shipments(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return m.select(*cols)
 
 
-def shipment_changes(events: DataFrame, docs: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
+def label_shipments(events: DataFrame, docs: DataFrame) -> DataFrame:
+    """Labels in the shape of V1 shipment rows: the V1 shipment that matches, else what the label tells."""
+    labels = materialize(match_labels(events, docs, keep_label=True))
+    matched = labels.filter("matched").select("seq", "position", *P.v1_columns(F.col("v1")))
+    carriers = P.v2_label_rows(events).select("seq", "position", "carrier_code", "service_code")
+    alone = label_only_shipments(events, docs, labels).join(carriers, ["seq", "position"]).select(
+        "seq", "position", "tracking_number", "carrier_code", "service_code",
+        F.try_to_date(F.substring("ship_date", 1, 10)).alias("ship_date"), F.col("cost").alias("shipment_cost"),
+        "weight_value", "weight_units", "dim_length", "ship_to_name")
+    return matched.unionByName(alone, allowMissingColumns=True)
+
+
+def shipment_changes(events: DataFrame, docs: DataFrame, resolved: DataFrame | None = None,
+                     with_labels: bool = False) -> DataFrame:
     """Normalized V1 rows with their resolved store order id, carrier and service.
 
     ``resolved`` may pass in ``events_with_orders`` already computed.
+    ``with_labels`` adds the shipments that V2 labels stand for.
     """
     v1 = P.v1_shipment_rows(events)
+    if with_labels:
+        v1 = v1.unionByName(label_shipments(events, docs), allowMissingColumns=True)
     norm = normalize_shipments(v1)
     if resolved is None:
         resolved = resolve_order_ids(v1_events(events), docs)
-    resolved = resolved.filter(F.col("source") == "v1").select(
-        "seq", "position", F.col("store_order_id").alias("order_id"))
+    resolved = resolved.select("seq", "position", F.col("store_order_id").alias("order_id"))
     extra = v1.select("seq", "position", "carrier_code", "service_code", "ship_date")
     return norm.join(extra, ["seq", "position"]).join(resolved, ["seq", "position"], "left").withColumn(
         "ship_date", F.col("ship_date").cast("timestamp"))

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wormwise.functions.columns import js_round, leading_int, lenient_decimal, monday
-from wormwise.sources.form_posts import entries
+from wormwise.functions.columns import join_same, js_round, leading_int, lenient_decimal, monday
+from wormwise.sources.form_posts import dated_entries
 
 # Vendor SKU -> physical cups per unit; zero-mapped SKUs are not planned.
 VENDOR_CUPS_PER_SKU = {
@@ -41,9 +41,9 @@ def _last_by_key(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame
 
 
 def vendor_forecasts(posts: DataFrame) -> DataFrame:
-    rows = entries(posts, "vendor-forecast").select(
+    rows = dated_entries(posts, "vendor-forecast").select(
         "seq", "site_id", "position", F.col("entry.sku").alias("sku"),
-        F.to_date(F.col("entry.month")).alias("forecast_month"),
+        F.try_to_date(F.col("entry.month")).alias("forecast_month"),
         _int_text(F.col("entry.units")).alias("sku_units"),
         F.coalesce(F.nullif(F.col("entry.source"), F.lit("")), F.lit("api")).alias("source"),
     )
@@ -53,7 +53,7 @@ def vendor_forecasts(posts: DataFrame) -> DataFrame:
     keys = ["site_id", "forecast_month", "sku"]
     last = _last_by_key(rows, keys, ["sku_units", "source"])
     first = rows.groupBy(*keys).agg(F.min_by("cups_per_sku", F.struct("seq", "position")).alias("cups_per_sku"))
-    out = last.join(first, keys)
+    out = join_same(last, first, keys, "inner")
     return out.select(
         *keys, F.col("sku_units").cast("int").alias("sku_units"), F.col("cups_per_sku").cast("int").alias("cups_per_sku"),
         (F.col("sku_units") * F.col("cups_per_sku")).cast("int").alias("physical_cups"), "source",
@@ -61,8 +61,8 @@ def vendor_forecasts(posts: DataFrame) -> DataFrame:
 
 
 def marketplace_months(posts: DataFrame) -> DataFrame:
-    rows = entries(posts, "marketplace-months").select(
-        "seq", "site_id", "position", F.to_date(F.col("entry.month")).alias("sales_month"),
+    rows = dated_entries(posts, "marketplace-months").select(
+        "seq", "site_id", "position", F.try_to_date(F.col("entry.month")).alias("sales_month"),
         F.coalesce(_int_text(F.col("entry.units")), F.lit(0)).alias("units_sold"),
         lenient_decimal(F.col("entry.revenue"), 12, 2).alias("revenue"),
         F.coalesce(_int_text(F.col("entry.active_days")), F.lit(0)).alias("active_days"),
@@ -75,8 +75,8 @@ def marketplace_months(posts: DataFrame) -> DataFrame:
 
 
 def pour_log(posts: DataFrame) -> DataFrame:
-    rows = entries(posts, "pour-sync").select(
-        "seq", "site_id", "position", F.to_date(F.col("entry.date")).alias("pour_date"),
+    rows = dated_entries(posts, "pour-sync").select(
+        "seq", "site_id", "position", F.try_to_date(F.col("entry.date")).alias("pour_date"),
         F.coalesce(leading_int(F.col("entry.cups_24ct")), F.lit(0)).alias("cups_24ct"),
         F.coalesce(leading_int(F.col("entry.cups_12ct")), F.lit(0)).alias("cups_12ct"),
     )
@@ -107,11 +107,9 @@ def site_means(posts: DataFrame, store_weeks: DataFrame) -> DataFrame:
     store = trailing_positive_mean(store_weeks, ["site_id"], "week_start", "hornworm_cups", STORE_WEEKS)
     m6 = trailing_positive_mean(months, ["site_id"], "sales_month", "units_sold", MARKET_MONTHS)
     mall = trailing_positive_mean(months, ["site_id"], "sales_month", "units_sold", None)
-    out = (
-        sites.join(store.withColumnRenamed("mean", "store_mean_12"), "site_id", "left")
-        .join(m6.withColumnRenamed("mean", "market_mean_6"), "site_id", "left")
-        .join(mall.withColumnRenamed("mean", "market_mean_all"), "site_id", "left")
-    )
+    out = sites
+    for means, name in ((store, "store_mean_12"), (m6, "market_mean_6"), (mall, "market_mean_all")):
+        out = join_same(out, means.withColumnRenamed("mean", name), ["site_id"], "left")
     return out.select(
         "site_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("store_mean_12", "market_mean_6", "market_mean_all")]
     )
@@ -137,7 +135,7 @@ def recent_pours(pours: DataFrame, as_of: str, days: int = 28) -> DataFrame:
         F.max("pour_date").alias("last_pour"),
     )
     sites = pours.select("site_id").distinct()
-    return sites.join(agg, "site_id", "left").select(
+    return join_same(sites, agg, ["site_id"], "left").select(
         "site_id", F.coalesce("total_sellable", F.lit(0)).cast("long").alias("total_sellable"),
         F.coalesce("pour_count", F.lit(0)).cast("long").alias("pour_count"), "last_pour",
     )
@@ -185,7 +183,7 @@ def demand_summary(forecasts: DataFrame, means: DataFrame, pours: DataFrame, as_
     month = F.trunc(F.to_date(_as_of(as_of)), "month")
     vendor = _vendor_cups_in_month(forecasts, month)
     recent = recent_pours(pours, as_of).select("site_id", "total_sellable")
-    base = means.join(vendor, "site_id", "left").join(recent, "site_id", "left")
+    base = join_same(join_same(means, vendor, ["site_id"], "left"), recent, ["site_id"], "left")
     chewy = F.coalesce(F.col("vendor_cups"), F.lit(0)).cast("long")
     amazon = js_round(F.col("market_mean_6"))
     shop_w = js_round(F.col("store_mean_12"))
@@ -207,7 +205,7 @@ def weekly_forecast(forecasts: DataFrame, means: DataFrame, as_of: str) -> DataF
     """This week's demand; the vendor month is the month of as_of, not of its Monday."""
     day = F.to_date(_as_of(as_of))
     vendor = _vendor_cups_in_month(forecasts, F.trunc(day, "month"))
-    base = means.join(vendor, "site_id", "left")
+    base = join_same(means, vendor, ["site_id"], "left")
     chewy = js_round(F.coalesce(F.col("vendor_cups"), F.lit(0)) / F.lit(WEEKS_PER_MONTH))
     amazon = js_round(F.col("market_mean_all") / F.lit(WEEKS_PER_MONTH))
     shop = js_round(F.col("store_mean_12"))
@@ -230,7 +228,7 @@ def save_snapshot(stored: DataFrame | None, snapshot: DataFrame) -> DataFrame:
     """Store this week's rows; a later run of the same week replaces them."""
     if stored is None:
         return snapshot
-    kept = stored.join(snapshot.select("site_id", "week_start"), ["site_id", "week_start"], "left_anti")
+    kept = join_same(stored, snapshot.select("site_id", "week_start"), ["site_id", "week_start"], "left_anti")
     return kept.unionByName(snapshot)
 
 
@@ -246,10 +244,8 @@ def pour_plan(forecasts: DataFrame, means: DataFrame, as_of: str, n: int = 4) ->
         "site_id", "forecast_month").agg(F.sum("physical_cups").alias("vendor_cups"))
     w = Window.partitionBy("site_id").orderBy("forecast_month")
     month_totals = month_totals.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
-    plan = weds.join(
-        month_totals, (weds["site_id"] == month_totals["site_id"])
-        & (F.trunc(weds["wednesday"], "month") == month_totals["forecast_month"]), "left"
-    ).drop(month_totals["site_id"])
+    plan = join_same(
+        weds.withColumn("forecast_month", F.trunc("wednesday", "month")), month_totals, ["site_id", "forecast_month"], "left")
     chewy = F.when(F.col("vendor_cups").isNotNull(), js_round(F.col("vendor_cups") / F.lit(WEEKS_PER_MONTH))).otherwise(0)
     amazon = js_round(F.col("market_mean_all") / F.lit(WEEKS_PER_MONTH))
     shop = js_round(F.col("store_mean_12"))
@@ -272,7 +268,7 @@ def forecast_accuracy(snapshots: DataFrame, store_weeks: DataFrame, pours: DataF
     poured = weekly_pours(pours, as_of, n).select(
         "site_id", "week_start", F.col("total_poured").alias("actual_poured"),
         F.col("sellable_cups").alias("actual_sellable"))
-    out = snaps.join(store, ["site_id", "week_start"], "left").join(poured, ["site_id", "week_start"], "left")
+    out = join_same(join_same(snaps, store, ["site_id", "week_start"], "left"), poured, ["site_id", "week_start"], "left")
     actual_store = F.coalesce(F.col("actual_store_cups"), F.lit(0))
     actual_poured = F.coalesce(F.col("actual_poured"), F.lit(0)).cast("long")
     estimate = actual_store + F.col("chewy_demand") + F.col("amazon_demand")

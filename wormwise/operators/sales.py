@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wormwise.functions.columns import array_sum, leading_int, monday, sum_or_zero, trim_ws
+from wormwise.functions.columns import join_same, array_sum, leading_int, monday, sum_or_zero, trim_ws
 
 # Exact-tag rules, in priority order.
 CHANNEL_TAGS = ("wholesale", "chewy", "amazon-main", "amazon-second", "ebay", "tradeshow")
@@ -36,7 +36,7 @@ def _first_present(tags: Column, candidates, default) -> Column:
 def classify_tags(tags: Column) -> dict[str, Column]:
     """Channel, tier, product type, cup count, supply type and supply flag from tags."""
     first_cc = F.get(F.filter(tags, lambda t: t.startswith(CUP_COUNT_PREFIX)), 0)
-    cup_count = F.coalesce(leading_int(F.substring(first_cc, len(CUP_COUNT_PREFIX) + 1, 1 << 20)), F.lit(0))
+    cup_count = F.coalesce(leading_int(F.substr(first_cc, F.lit(len(CUP_COUNT_PREFIX) + 1))), F.lit(0))
     return {
         "channel": _first_present(tags, CHANNEL_TAGS, DEFAULT_CHANNEL),
         "tier": F.when(F.array_contains(tags, "tier-wholesale"), F.lit("tier-wholesale")).otherwise(
@@ -173,7 +173,7 @@ def sales_daily(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum(F.when(counted & (pt == "silkworm-cup"), F.col("cups")).otherwise(0)).alias("silkworm_cups"),
     )
     days = orders.select(
-        "id", F.to_date(F.substring("created_at_text", 1, 10)).alias("day"),
+        "id", F.try_to_date(F.substring("created_at_text", 1, 10)).alias("day"),
         F.col("total_price").try_cast("decimal(10,2)").alias("total_price"),
     ).join(per_order, "id", "left")
     return days.groupBy("day").agg(
@@ -269,18 +269,15 @@ def weekly_store_demand(orders: DataFrame, product_tags: DataFrame) -> DataFrame
     hornworm first. No cup multiplier.
     """
     order_tags = F.transform(F.split(F.lower(F.coalesce(F.col("tags"), F.lit(""))), ","), lambda x: trim_ws(x))
-    base = orders.select(
-        F.col("location_id").alias("site_id"), monday(F.col("created_at")).alias("week_start"), "id",
-        order_tags.alias("order_tags"), "line_items",
-    )
-    per_order = base.select("site_id", "week_start", "id")
-    lines = base.select(
-        "site_id", "week_start", "id", "order_tags", F.explode("line_items").alias("li")
+    lines = orders.select(
+        F.col("location_id").alias("site_id"), monday(F.col("created_at")).alias("week_start"),
+        order_tags.alias("order_tags"), F.posexplode_outer("line_items").alias("place", "li"),
     ).select(
-        "site_id", "week_start", "id", "order_tags", F.col("li.product_id").alias("product_id"),
+        "site_id", "week_start", "order_tags", F.col("li.product_id").alias("product_id"),
         F.lower(F.col("li.title")).alias("title"),
         F.coalesce(F.col("li.quantity"), F.lit(0)).alias("qty"),
         F.coalesce(F.col("li.price").try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)")).alias("price"),
+        (F.coalesce("place", F.lit(0)) == 0).alias("is_first"),
     )
     lines = lines.join(product_tags.select("product_id", F.col("tags").alias("ptags")), "product_id", "left")
     texts = F.concat(F.coalesce(F.col("ptags"), F.array().cast("array<string>")), F.col("order_tags"))
@@ -291,18 +288,17 @@ def weekly_store_demand(orders: DataFrame, product_tags: DataFrame) -> DataFrame
     is_cup = mentions("cup")
     horn = is_cup & mentions("hornworm")
     silk = is_cup & ~mentions("hornworm") & mentions("silkworm")
-    line_agg = lines.groupBy("site_id", "week_start").agg(
+    # An order counts with its first line, or with the empty one that stands for no lines.
+    out = lines.groupBy("site_id", "week_start").agg(
+        F.count_if("is_first").alias("orders"),
         F.sum((F.col("price") * F.col("qty")).cast("decimal(12,2)")).alias("revenue"),
         F.sum(F.when(horn, F.col("qty")).otherwise(0)).alias("hornworm_cups"),
         F.sum(F.when(silk, F.col("qty")).otherwise(0)).alias("silkworm_cups"),
     )
-    order_agg = per_order.groupBy("site_id", "week_start").agg(F.count(F.lit(1)).alias("orders"))
-    out = order_agg.join(line_agg, ["site_id", "week_start"], "left")
     return out.select(
         "site_id", "week_start", F.col("orders").cast("int").alias("orders"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(12,2)").alias("revenue"),
-        F.coalesce("hornworm_cups", F.lit(0)).cast("int").alias("hornworm_cups"),
-        F.coalesce("silkworm_cups", F.lit(0)).cast("int").alias("silkworm_cups"),
+        F.col("hornworm_cups").cast("int").alias("hornworm_cups"), F.col("silkworm_cups").cast("int").alias("silkworm_cups"),
     )
 
 
@@ -310,5 +306,5 @@ def merge_store_weeks(stored: DataFrame | None, weeks: DataFrame) -> DataFrame:
     """Overwrite the (site, week) rows present in ``weeks``; other stored weeks survive."""
     if stored is None:
         return weeks
-    kept = stored.join(weeks.select("site_id", "week_start"), ["site_id", "week_start"], "left_anti")
+    kept = join_same(stored, weeks.select("site_id", "week_start"), ["site_id", "week_start"], "left_anti")
     return kept.unionByName(weeks)

@@ -184,7 +184,9 @@ def allocate_packages(orders: DataFrame, shipments: DataFrame):
         F.col("shopify_order_id").alias("order_id"), "item_revenue", "total_cogs", "shipping_paid_by_customer"
     )
     base = shipments.select("tracking_number", "order_id", live.alias("_live"))
-    joined = base.join(counts, "order_id", "left").join(amounts, "order_id", "left")
+    # Unlinked shipments share no order; joining them by NULL would gather them in one task.
+    linked = base.filter(F.col("order_id").isNotNull()).join(counts, "order_id", "left").join(amounts, "order_id", "left")
+    joined = linked.unionByName(base.filter(F.col("order_id").isNull()), allowMissingColumns=True)
     n = F.greatest(F.coalesce(F.col("n"), F.lit(0)), F.lit(1))
 
     def share(c):

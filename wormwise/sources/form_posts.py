@@ -7,7 +7,7 @@ strings are both read as text and converted by the lenient rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SCHEMAS = {
@@ -36,9 +36,25 @@ def entries(posts: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+_DATE_FIELD = {"vendor-forecast": "entry.month", "marketplace-months": "entry.month", "pour-sync": "entry.date",
+               "payroll-week": "doc.week_start"}
+
+
+def _unreadable_date(endpoint: str) -> Column:
+    date = F.col(_DATE_FIELD[endpoint])
+    return date.isNotNull() & F.try_to_date(date).isNull()
+
+
+def dated_entries(posts: DataFrame, endpoint: str) -> DataFrame:
+    """The entries whose date can be read; ``rejected_posts`` lists the others."""
+    return entries(posts, endpoint).filter(~_unreadable_date(endpoint))
+
+
 def rejected_posts(posts: DataFrame, endpoint: str) -> DataFrame:
-    """Posts whose body has no usable list."""
+    """Posts whose body has no usable list, and those with an entry whose date can't be read."""
     field = _LIST_FIELD[endpoint]
-    return parsed_posts(posts, endpoint).filter(F.col(f"doc.{field}").isNull()).select(
-        "seq", "site_id", F.lit(f"{field} list required").alias("reason")
-    )
+    unlisted = parsed_posts(posts, endpoint).filter(F.col(f"doc.{field}").isNull()).select(
+        "seq", "site_id", F.lit(f"{field} list required").alias("reason"))
+    undated = entries(posts, endpoint).filter(_unreadable_date(endpoint)).select(
+        "seq", "site_id", F.lit("unreadable date").alias("reason"))
+    return unlisted.unionByName(undated.distinct())

@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 
 from wormwise.functions.columns import trim_ws
 
-# Widest header layout handled; cells beyond it are ignored.
-MAX_CELLS = 64
-_CELL_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-# RFC 4180: fields quoted with '"', a doubled quote inside is a literal quote.
-_CSV_OPTIONS = {
-    "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
-    "mode": "PERMISSIVE",
-}
+# A comma and the cell after it: quoted (RFC 4180: a doubled quote inside is a
+# literal one) or plain. A comma put before the line gives every cell one.
+_CELL = r''',\s*+("(?:[^"]++|"")*+"\s*+(?=,|\z)|[^,]*+)'''
 
 # Invoice field -> its header names, Title Case first, then snake_case.
 FIELD_HEADERS = {
@@ -54,31 +49,19 @@ FIELD_HEADERS = {
 
 
 def split_cells(line: Column) -> Column:
-    """One CSV line to its cells (Spark's CSV parser), padding trimmed; empty cells are NULL.
-
-    The array is wrapped in ``slice`` so the optimizer keeps it as one
-    computed column instead of re-parsing the line for every cell read.
-    """
-    parsed = F.from_csv(line, _CELL_SCHEMA, _CSV_OPTIONS)
-    cells = F.array(*[parsed[f"c{i}"] for i in range(MAX_CELLS)])
-    return F.slice(cells, 1, MAX_CELLS)
-
-
-def _with_cells(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Parse each line once (first projection), then expose its cell array."""
-    parsed = df.select(*keep, F.from_csv(F.col("line"), _CELL_SCHEMA, _CSV_OPTIONS).alias("_p"))
-    return parsed.select(*keep, F.slice(F.array(*[F.col(f"_p.c{i}") for i in range(MAX_CELLS)]), 1, MAX_CELLS)
-                         .alias("cells"))
-
+    """One CSV line to all of its cells, padding trimmed; empty cells are NULL."""
+    def value(cell: Column) -> Column:
+        cell = trim_ws(cell)
+        quoted = cell.rlike(r'(?s)^".*"$') & (F.length(cell) > 1)
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(trim_ws(F.when(quoted, inner).otherwise(cell)), F.lit(""))
 
-# White space trimmed from cells, as a Spark SQL string literal.
-_WS_SQL = "' \\t\\n\\r\\f\\u000B'"
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1), value)
 
 
 def _cell_sql(idx: str) -> str:
-    """SQL text: the trimmed cell at 1-based position ``idx`` (0: absent), NULL when empty."""
-    value = f"CASE WHEN {idx} > 0 THEN try_element_at(cells, greatest({idx}, 1)) END"
-    return f"nullif(btrim({value}, {_WS_SQL}), '')"
+    """SQL text: the cell at 1-based position ``idx`` (0: absent)."""
+    return f"CASE WHEN {idx} > 0 THEN try_element_at(cells, greatest({idx}, 1)) END"
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -89,14 +72,12 @@ def records(lines: DataFrame) -> DataFrame:
     file's header is reduced to one small row of field positions, which joins
     to the file's lines (one row per file, so AQE can broadcast it).
     """
-    lines = lines.dropDuplicates(["file_id", "line_no"])
-    headers = _with_cells(lines.filter(F.col("line_no") == 0), ["file_id"])
-    headers = headers.select("file_id", F.transform(F.col("cells"), trim_ws).alias("header"))
+    headers = lines.filter(F.col("line_no") == 0).select("file_id", split_cells(F.col("line")).alias("header"))
     positions = [f"CAST(array_position(header, '{name}') AS INT) AS _i_{field}_{j}"
                  for field, names in FIELD_HEADERS.items() for j, name in enumerate(names)]
     headers = headers.selectExpr("file_id", *positions)
     body = lines.filter((F.col("line_no") > 0) & (trim_ws(F.col("line")) != ""))
-    body = _with_cells(body, ["file_id", "file_name", "uploaded_at", "line_no"])
+    body = body.select("file_id", "file_name", "uploaded_at", "line_no", split_cells(F.col("line")).alias("cells"))
     joined = body.join(headers, "file_id", "left")
     fields = [
         f"coalesce({', '.join(_cell_sql(f'_i_{field}_{j}') for j in range(len(names)))}) AS {field}"

@@ -35,7 +35,7 @@ def route_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _v1_columns(s) -> list:
+def v1_columns(s) -> list:
     def num(c):
         return c.try_cast("double")
 
@@ -43,7 +43,7 @@ def _v1_columns(s) -> list:
         s["shipmentId"].alias("shipment_id"), s["orderId"].try_cast("long").alias("order_id"),
         s["orderNumber"].alias("order_number"), s["trackingNumber"].alias("tracking_number"),
         s["carrierCode"].alias("carrier_code"), s["serviceCode"].alias("service_code"),
-        F.to_date(F.substring(s["shipDate"], 1, 10)).alias("ship_date"),
+        F.try_to_date(F.substring(s["shipDate"], 1, 10)).alias("ship_date"),
         F.coalesce(s["voided"].try_cast("boolean"), F.lit(False)).alias("voided"),
         num(s["shipmentCost"]).alias("shipment_cost"),
         num(s["weight"]["value"]).alias("weight_value"), s["weight"]["units"].alias("weight_units"),
@@ -60,7 +60,7 @@ def v1_shipment_rows(events: DataFrame) -> DataFrame:
     routed = route_events(events).filter((F.col("version") == "v1") & F.col("has_body"))
     pages = routed.select("seq", F.from_json("body", V1_PAGE_SCHEMA).alias("p"))
     rows = pages.select("seq", F.posexplode(F.col("p.shipments")).alias("position", "s"))
-    return rows.select("seq", F.col("position").cast("int").alias("position"), *_v1_columns(F.col("s")))
+    return rows.select("seq", F.col("position").cast("int").alias("position"), *v1_columns(F.col("s")))
 
 
 def _label_list(v: str) -> str:
@@ -105,7 +105,7 @@ def latest_documents(docs: DataFrame, prefix: str) -> DataFrame:
     ok = docs.filter((F.col("http_status") == 200) & F.col("request_key").startswith(prefix))
     latest = ok.groupBy("request_key").agg(F.max_by("body", "seq").alias("body"))
     return latest.select(
-        F.substring(F.col("request_key"), len(prefix) + 1, 1 << 20).alias("key"), V.expr(V.parse("body")).alias("doc")
+        F.substr(F.col("request_key"), F.lit(len(prefix) + 1)).alias("key"), V.expr(V.parse("body")).alias("doc")
     )
 
 

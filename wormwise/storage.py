@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,12 +42,20 @@ def version_path(base: str, version: int) -> str:
     return f"{base}/version={version}"
 
 
-def latest_version(spark: SparkSession, base: str) -> int | None:
-    """Highest committed version under ``base`` (from the file listing only)."""
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if there is none; one that can't be read is an error."""
     try:
-        files = spark.read.parquet(base).inputFiles()
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+
+
+def latest_version(spark: SparkSession, base: str) -> int | None:
+    """Highest committed version under ``base`` (from the file listing only)."""
+    table = read_if_exists(spark, base)
+    files = table.inputFiles() if table else []
     versions = [int(m.group(1)) for f in files if (m := re.search(r"/version=(\d+)/", f))]
     return max(versions) if versions else None
 

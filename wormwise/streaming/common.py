@@ -18,18 +18,16 @@ from wormwise.storage import (
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: StructType, files_per_batch: int | None = None):
-    """Stream the Parquet files of one table landed in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream one table landed in ``folder`` as single files or as folders of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def landed_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Batch read of every landed file of one table in ``folder``."""
-    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
-
-
+    """Batch read of all that ``table_stream`` streams."""
+    return spark.read.parquet(f"{folder}/{table}*.parquet")
 
 
 __all__ = [

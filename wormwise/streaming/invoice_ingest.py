@@ -1,10 +1,9 @@
 """Uploaded carrier invoice files streamed into the stored invoice lines.
 
-A micro-batch holds whole files (one landed Parquet file carries whole
-uploads). Files already stored or quarantined are skipped, so replaying a
-file id is a no-op. Bad files go whole to the quarantine with their reason;
-accepted files are appended; links and one audit row per accepted file are
-then derived from every stored upload in upload order.
+A file may land whole or in parts. Each batch keeps its raw lines, judges
+every file again by all lines that have arrived, and writes a new version of
+the stored lines, the upload audits and the quarantine of refused files.
+Lines that land twice count once, so replaying a file changes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from wormwise.operators import invoices as inv
 from wormwise.sources.invoice_csv import records
 from wormwise.sources.tables import read_table, use_utc
+from wormwise.storage import materialize
 from wormwise.streaming.common import (
     landed_table, latest_version, new_work_dir, read_version, table_stream, write_version,
 )
@@ -25,41 +25,22 @@ class InvoiceIngest:
                  files_per_batch: int | None = None):
         self.spark, self.landing, self.shipments, self.work = spark, landing, shipments, work_dir
         self.files_per_batch = files_per_batch
-        self.accepted = f"{work_dir}/accepted_lines"
+        self.landed = f"{work_dir}/landed_lines"
         self.quarantine = f"{work_dir}/quarantine"
         self.audits = f"{work_dir}/upload_audits"
         self.lines = f"{work_dir}/invoice_lines"
 
-    def _known_files(self, batch_id: int) -> DataFrame | None:
-        """File ids stored or quarantined by earlier batches (a replayed batch
-        does not see its own first attempt)."""
-        parts = []
-        for path in (self.accepted, self.quarantine):
-            try:
-                parts.append(self.spark.read.parquet(path).filter(F.col("batch") < batch_id).select("file_id"))
-            except Exception:
-                continue
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
-
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._known_files(batch_id)
-        fresh = batch.dropDuplicates(["file_id", "line_no"])
-        if known is not None:
-            fresh = fresh.join(known, "file_id", "left_anti")
-        verdicts = inv.file_verdicts(records(fresh), fresh)
+        """Judge every file by all of its lines so far: a file may land in parts, its header last."""
+        batch.write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}")
+        seen = self.spark.read.parquet(self.landed).filter(F.col("batch") <= batch_id).drop("batch")
+        seen = materialize(seen.dropDuplicates(["file_id", "line_no"]))
+        verdicts = materialize(inv.file_verdicts(records(seen), seen))
         rejects = verdicts.filter(F.col("reason").isNotNull()).select("file_id", "file_name", "reason", "bad_records")
-        rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        good = verdicts.filter(F.col("reason").isNull()).select("file_id")
-        fresh.join(good, "file_id", "left_semi").write.mode("overwrite").parquet(f"{self.accepted}/batch={batch_id}")
-        stored = self.spark.read.parquet(self.accepted).filter(F.col("batch") <= batch_id).drop("batch")
+        write_version(rejects, self.quarantine, batch_id)
+        stored = seen.join(verdicts.filter(F.col("reason").isNull()), "file_id", "left_semi")
         plan = inv.link_plan(stored, self.shipments)
-        audit = inv.upload_audit(stored, self.shipments, plan).join(good, "file_id", "left_semi")
-        audit.write.mode("overwrite").parquet(f"{self.audits}/batch={batch_id}")
+        write_version(inv.upload_audit(stored, self.shipments, plan), self.audits, batch_id)
         write_version(inv.ingest_result(stored, self.shipments, plan), self.lines, batch_id)
 
     def run(self) -> DataFrame:
@@ -75,15 +56,9 @@ class InvoiceIngest:
         query.awaitTermination()
         return self.current()
 
-    def stored_lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.accepted).drop("batch")
-
     def current(self) -> DataFrame:
         """Stored lines with their links, as of the last processed batch."""
-        v = latest_version(self.spark, self.lines)
-        if v is None:
-            return inv.ingest_result(self.stored_lines(), self.shipments)
-        return read_version(self.spark, self.lines, v)
+        return read_version(self.spark, self.lines, latest_version(self.spark, self.lines))
 
 
 def invoice_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -43,12 +43,13 @@ class TrackingRefresh:
         if prev is not None and latest_version(spark, self.state) is None:
             prev = None
         base = trk.initial_state(self.shipments) if prev is None else read_version(spark, self.state, prev)
+        before = base.join(touched, "tracking_number", "left_semi").agg(F.sum("polls_applied")).first()[0] or 0
         new_state = base.join(touched, "tracking_number", "left_anti").unionByName(refolded)
         write_version(new_state, self.state, batch_id)
         written = read_version(spark, self.state, batch_id).join(touched, "tracking_number", "left_semi")
         summary = written.agg(
             F.count(F.lit(1)).alias("shipments_touched"),
-            F.sum("polls_applied").cast("long").alias("polls_applied"),
+            (F.sum("polls_applied") - before).cast("long").alias("polls_applied"),
             F.count_if(F.col("delivery_status") == "delivered").alias("delivered"),
         ).withColumn("batch_id", F.lit(batch_id))
         summary.write.mode("overwrite").parquet(f"{self.summaries}/batch={batch_id}")
