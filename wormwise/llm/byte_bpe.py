@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pieces above so many bytes are merged with a heap, whose cost doesn't grow with the square of the length.
 LONG_PIECE = 256
 #: Pieces per DuckDB query, pieces and units that a task remembers, and characters handled at once; they bound memory only.
-PIECES, REMEMBERED, SLICE = 40_000, 800_000, 1 << 20
+PIECES, REMEMBERED, SLICE = 40_000, 500_000, 1 << 20
 
 # The rows stay in the order of piece and position throughout, so neighbours are found without sorting; a row out of order is an error.
 MERGE_SQL = """
