@@ -50,6 +50,26 @@ def test_class_model_probabilities_add_up(spark):
     assert np.allclose(np.bincount(model.classes, 10 ** model.emissions), 1)
 
 
+def test_words_beyond_the_frequent_ones_tell_what_follows(spark):
+    """Made-up texts: rare words of two kinds, each kind before its own frequent word and never counted as frequent themselves."""
+    texts = [f"{kind}{i} {after} {kind}{i + 1} {after}" for i in range(60) for kind, after in (("a", "left"), ("b", "right"))]
+    model = class_ngrams.learn(spark.createDataFrame([(t,) for t in texts], "text string"), clustered=3, classes=3)
+    assert model.others.count() == model.distinct - 3 == 122
+    # The pairs of words are new, and the counts of the words are equal.
+    docs = spark.createDataFrame([(1, "a7 left"), (2, "a7 right"), (3, "b9 right"), (4, "b9 left")], "doc_id int, text string")
+    found = {r.doc_id: r for r in class_ngrams.score(docs, model).collect()}
+    assert math.isclose(found[1].base_score, found[2].base_score)
+    assert found[1].score > found[2].score + 0.5 and found[3].score > found[4].score + 0.5
+
+
+def test_learning_and_scoring_at_once_equals_one_after_the_other(spark, odd_docs):
+    learned = F.col("doc_id") % 3 != 1
+    model, scored = class_ngrams.learn_and_score(odd_docs, learned, clustered=20, classes=4)
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.n_tokens, r.score)
+    both = [sorted(d.collect(), key=key) for d in (scored, class_ngrams.score(odd_docs, model))]
+    assert len(both[0]) == odd_docs.count() and all(a[:3] == b[:3] and np.allclose(a[3:], b[3:]) for a, b in zip(*both))
+
+
 def test_exchange_ends_where_no_move_helps():
     """The likelihood of the training steps, computed anew for each possible move, is highest as it is."""
     rng = np.random.default_rng(0)

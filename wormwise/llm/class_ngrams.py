@@ -1,10 +1,11 @@
 """Language-model scores from Brown classes: class transitions times word emissions.
 
 Exchange clustering puts the most frequent words into classes so that the
-class of a word tells as much as possible about the next one. Every other
-word belongs to one further class, where its corpus count decides. A text's
-score is the log-probability of its words and its end; the class before a
-word is that of the last clustered word.
+class of a word tells as much as possible about the next one. Every other word
+of the training texts then joins the class that fits its neighbours best. A
+text's score is the log-probability of its words and its end. A word that
+training never had has no class: it is as likely as under word counts alone,
+and the word after it follows the last known one.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
 from wormwise.storage import materialize
 
-#: Words that get a class of their own choice, and the number of classes.
+#: Words that the exchange starts the classes from, and the number of classes.
 CLUSTERED_WORDS = 2_048
 CLASSES = 64
+#: Frequent words that every task knows by number; the classes of all others are joined in a shuffle.
+NUMBERED_WORDS = 65_536
 SWEEPS = 6
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
@@ -40,19 +44,16 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 class ClassModel(NamedTuple):
-    words: dict[bytes, int]  # clustered words
-    counts: np.ndarray  # of each clustered word
-    classes: np.ndarray  # of each clustered word
-    transitions: np.ndarray  # log10 p(class | class before), the last column for all other words
-    emissions: np.ndarray  # log10 p(word | its class)
+    words: dict[bytes, int]  # frequent words
+    counts: np.ndarray  # of each frequent word
+    classes: np.ndarray  # of each frequent word
+    transitions: np.ndarray  # log10 p(class | class before), the last column for words that training never had
+    emissions: np.ndarray  # log10 p(word | its class and frequent)
+    frequent: np.ndarray  # log10 p(frequent | class)
+    others: DataFrame  # hash, class and count of every word beyond the exchange: ``word``, ``class``, ``n``
     total: int  # tokens in training
     distinct: int
 
-    @property
-    def others(self) -> tuple[int, int]:
-        """Tokens and distinct words outside of the clustered ones."""
-        return self.total - int(self.counts.sum()), self.distinct - len(self.counts)
-
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,30 +71,52 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _steps(ids: np.ndarray, start: int) -> np.ndarray:
-    """For each token the last clustered word before it; -1 marks other words in ``ids``."""
+    """For each token the last one before it that is not negative in ``ids``."""
     places = np.maximum.accumulate(np.where(ids >= 0, np.arange(len(ids)), -1))
     before = np.where(places >= 0, ids[places], start)
-    return np.concatenate([[start], before[:-1]])
+    return np.concatenate([[start], before])[:-1]
+
+
+def _coded(texts: DataFrame, words: dict[bytes, int]) -> DataFrame:
+    """Rows of ``id``, ``learned`` and ``text`` with ``ids`` of the tokens instead: a frequent word's number, or -1 - k for the k-th of ``hashes``."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes, lengths, others = [], [], [0], [0]
+            for text in batch["text"].to_pylist():
+                own, new = tokens(text), {}
+                ids.append(np.fromiter((words[w] if w in words else -1 - new.setdefault(w, len(new)) for w in own), np.int32, len(own)))
+                hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64))
+                lengths.append(lengths[-1] + len(own))
+                others.append(others[-1] + len(new))
+            if ids:
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(parts)) for ends, parts in ((lengths, ids), (others, hashes))]
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["learned"], *lists], ["id", "learned", "ids", "hashes"])
+
+    kinds = StructType([texts.schema["id"], texts.schema["learned"]]).add("ids", ArrayType(IntegerType())).add("hashes", ArrayType(LongType()))
+    return materialize(texts.mapInArrow(code, kinds).withColumn("row", F.monotonically_increasing_id()))
 
 
-def _pair_counts(texts: DataFrame, words: dict[bytes, int]) -> np.ndarray:
-    """How often each clustered word (row) was the last before each word (column); the last column is for all others."""
-    size, start = len(words), words[END]
+def _pair_counts(rows: DataFrame, size: int, start: int) -> np.ndarray:
+    """How often each of the first ``size`` words (row) was the last of them before each word (column); the last column is for all others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * (size + 1), np.int32)
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                own = tokens(text)
-                ids = np.fromiter((words.get(w, -1) for w in own), np.int64, len(own))
-                np.add.at(pairs, _steps(ids, start) * (size + 1) + np.where(ids < 0, size, ids), 1)
+            # Each text ends with the token that also stands before the first one, so texts can follow each other.
+            ids = batch["ids"].flatten().to_numpy()
+            ids = np.where(ids < size, ids, -1)
+            np.add.at(pairs, _steps(ids, start) * (size + 1) + np.where(ids < 0, size, ids), 1)
         found = pairs.nonzero()[0]
         for at in range(0, len(found), 1 << 20):
             yield pa.RecordBatch.from_pydict({"pair": found[at:at + (1 << 20)], "n": pairs[found[at:at + (1 << 20)]].astype(np.int64)})
 
-    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * (size + 1))
+    return _table(rows.select("ids").mapInArrow(count, "pair long, n long"), size, size + 1)
+
+
+def _table(counts: DataFrame, height: int, width: int) -> np.ndarray:
+    found = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(height * width)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return pairs.reshape(size, size + 1)
+    return pairs.reshape(height, width)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -137,63 +160,170 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-def learn(texts: DataFrame, text_col: str = "text", clustered: int = CLUSTERED_WORDS, classes: int = CLASSES) -> ClassModel:
-    """The model of all given texts; a null text has only its end."""
-    texts = texts.select(F.col(text_col).alias("text"))
+def _smooth(table: np.ndarray) -> np.ndarray:
+    """p(class | class before) from counts."""
+    overall = table.sum(0)
+    return (table + PRIOR * overall / overall.sum()) / (table.sum(1, keepdims=True) + PRIOR)
+
+
+def _join_classes(rows: DataFrame, own: np.ndarray, start: int, table: np.ndarray, numbered: np.ndarray) -> DataFrame:
+    """Hash, class and count of every word that has no class in ``own`` yet.
+
+    Its class is the one under which the words with classes around it, and the
+    word itself, are likeliest; ``table`` counts the steps between their
+    classes, and ``numbered`` has the hashes of the numbered words.
+    """
+    classes, first = len(table), own[start]
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hashes = batch["ids"], batch["hashes"]
+            flat = ids.flatten().to_numpy()
+            clustered = (flat >= 0) & (flat < len(own))
+            places = np.flatnonzero(~clustered)
+            begins = np.repeat(hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py(), ids.value_lengths().to_numpy())
+            known = np.where(clustered, own[np.where(clustered, flat, 0)], -1)
+            pair = _steps(known, first) * classes + _steps(known[::-1], first)[::-1]
+            listed = np.append(hashes.flatten().to_numpy(), 0)
+            word = np.where(flat < 0, listed[np.where(flat < 0, begins - 1 - flat, -1)], numbered[np.maximum(flat, 0)])
+            yield pa.RecordBatch.from_pydict({"word": word[places], "pair": pair[places].astype(np.int32)})
+
+    steps, sizes = np.log(np.maximum(_smooth(table), 1e-12)), table.sum(0)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, n = batch["seen"], batch["n"].to_numpy()
+            pair, times = (seen.flatten().field(f).to_numpy() for f in ("pair", "times"))
+            word = np.repeat(np.arange(len(n)), seen.value_lengths().to_numpy()) * classes
+            before, after = (np.bincount(word + c, times, len(n) * classes).reshape(-1, classes) for c in (pair // classes, pair % classes))
+            fit = before @ steps + after @ steps.T - n[:, None] * np.log(sizes + n[:, None])
+            fit[:, sizes == 0] = -np.inf
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "class": fit.argmax(1).astype(np.int32), "n": batch["n"]})
+
+    seen = rows.select("ids", "hashes").mapInArrow(around, "word long, pair int").groupBy("word", "pair").agg(F.count("*").alias("times"))
+    words = seen.groupBy("word").agg(F.sum("times").alias("n"), F.collect_list(F.struct("pair", "times")).alias("seen"))
+    return materialize(words.mapInArrow(choose, "word long, class int, n long"))
+
+
+def _read_classes(batch: pa.RecordBatch, own: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class and training count of all tokens in rows with classes; -1 and 0 for words that training never had."""
+    ids, found, sizes = batch["ids"], batch["found"], batch["n_hashes"].to_numpy()
+    begins, flat, parts = np.cumsum(sizes) - sizes, ids.flatten().to_numpy(), found.flatten()
+    classes, times = np.full(sizes.sum() + 1, -1), np.zeros(sizes.sum() + 1)
+    at = np.repeat(begins, found.value_lengths().fill_null(0).to_numpy()) + parts.field("place").to_numpy()
+    classes[at], times[at] = parts.field("class").to_numpy(), parts.field("n").to_numpy()
+    other = np.where(flat < 0, np.repeat(begins, ids.value_lengths().to_numpy()) - 1 - flat, -1)
+    word = np.maximum(flat, 0)
+    return np.where(flat < 0, classes[other], own[word]), np.where(flat < 0, times[other], counts[word])
+
+
+def _classed(rows: DataFrame, own: np.ndarray, counts: np.ndarray, sizes: np.ndarray, others: DataFrame, total: int, distinct: int) -> DataFrame:
+    """Coded rows as ``classes``, one byte a token and 255 for words that training never had, with all sums that need no transitions.
+
+    ``sizes`` are the tokens of each class in training.
+    """
+    whole = total + 0.5 * (distinct + 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            classes, n = _read_classes(batch, own, counts)
+            lengths = batch["ids"].value_lengths().to_numpy()
+            ends = np.cumsum(lengths)
+            sums = lambda values: pa.array(np.add.reduceat(values, ends - lengths))
+            emitted = np.where(classes >= 0, np.log10(np.maximum(n, 1) / np.maximum(sizes[classes], 1)), 0.0)
+            texts = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(classes.astype(np.uint8))])
+            yield pa.RecordBatch.from_arrays([
+                batch["id"], batch["learned"], pa.array(lengths, pa.int64()), sums((n > 0).astype(np.int64)), sums(np.log10((n + 0.5) / whole)), sums(emitted), texts],
+                kinds.names)
+
+    kinds = StructType([rows.schema["id"], rows.schema["learned"]]).add("n_tokens", LongType()).add("n_known", LongType())
+    kinds = kinds.add("base_score", DoubleType()).add("emitted", DoubleType()).add("classes", BinaryType())
+    each = rows.select("row", F.posexplode("hashes").alias("place", "word"))
+    found = each.join(others, "word").groupBy("row").agg(F.collect_list(F.struct("place", "class", "n")).alias("found"))
+    return rows.select("row", "id", "learned", "ids", F.size("hashes").alias("n_hashes")).join(found, "row", "left").mapInArrow(read, kinds)
+
+
+def _classes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all tokens in the binary ``texts``, -1 for 255, and the number of tokens of each text."""
+    found = np.frombuffer(b"".join(texts.to_pylist()), np.uint8).astype(np.int64)
+    return np.where(found == 255, -1, found), np.fromiter((len(t.as_py()) for t in texts), np.int64, len(texts))
+
+
+def _rated(rows: DataFrame, transitions: np.ndarray, first: int, id_col: str) -> DataFrame:
+    """Scores of classed rows."""
+    @F.pandas_udf("double")
+    def steps(texts: pd.Series) -> pd.Series:
+        found, lengths = _classes_of(pa.array(texts, pa.binary()))
+        return pd.Series(np.add.reduceat(transitions[_steps(found, first), found], np.cumsum(lengths) - lengths) if len(lengths) else [], dtype=float)
+
+    return rows.select(F.col("id").alias(id_col), "n_tokens", "n_known", "base_score", (F.col("emitted") + steps("classes")).alias("score"))
+
+
+def learn_and_score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text", clustered: int = CLUSTERED_WORDS,
+                    classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
+    """The model of the ``learned`` rows, and the scores of all rows as from ``score``; both read each text's words once."""
+    assert classes < 255
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
     sizes = Observation()
-    counts = _word_counts(texts).observe(sizes, F.sum("n").alias("total"), F.count("*").alias("distinct"))
-    top = counts.orderBy(F.desc(F.col("word") == F.lit(END)), F.desc("n"), "word").limit(clustered).collect()
-    if not top:
-        return ClassModel({END: 0}, np.zeros(1), np.zeros(1, int), np.log10(np.full((1, 2), 0.5)), np.zeros(1), 0, 1)  # nothing learned: the end and unknown words are alike
+    counts = _word_counts(texts.where("learned").select("text")).observe(sizes, F.sum("n").alias("total"), F.count("*").alias("distinct"))
+    top = counts.orderBy(F.desc(F.col("word") == F.lit(END)), F.desc("n"), "word").limit(max(clustered, NUMBERED_WORDS)).collect()
+    if not top:  # nothing learned: the end and unknown words are alike
+        none = texts.sparkSession.createDataFrame([], "word long, class int, n long")
+        model = ClassModel({END: 0}, np.zeros(1), np.zeros(1, int), np.log10(np.full((1, 2), 0.5)), np.zeros(1), np.zeros(1), none, 0, 1)
+        return model, score(docs, model, learned, id_col, text_col)
     words, count = {bytes(r["word"]): i for i, r in enumerate(top)}, np.array([r["n"] for r in top], float)
-    pairs = _pair_counts(texts, words)
-    own = exchange(pairs, min(classes, len(words)))
-    member = np.eye(own.max() + 1)[own]
-    table = np.concatenate([member.T @ pairs[:, :-1] @ member, member.T @ pairs[:, -1:]], axis=1)
-    # Half a count for the other words keeps a word possible that training never had.
-    overall = table.sum(0) + np.append(np.zeros(table.shape[1] - 1), 0.5)
-    steps = (table + PRIOR * overall / overall.sum()) / (table.sum(1, keepdims=True) + PRIOR)
-    emissions = np.log10(count / np.bincount(own, count)[own])
-    with np.errstate(divide="ignore"):  # a class without words is never met
-        return ClassModel(words, count, own, np.log10(steps), emissions, sizes.get["total"], sizes.get["distinct"])
-
-
-def score(docs: DataFrame, model: ClassModel, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    total, distinct, start = sizes.get["total"], sizes.get["distinct"], words[END]
+    rows = _coded(texts, words)
+    known = rows.where("learned")
+    clustered = min(clustered, len(words))
+    pairs = _pair_counts(known, clustered, start)
+    own = exchange(pairs, min(classes, clustered))
+    classes, first = int(own.max()) + 1, own[start]
+    member = np.eye(classes)[own]
+    numbered = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    others = _join_classes(known, own, start, member.T @ pairs[:, :-1] @ member, numbered)
+    size = np.bincount(own, count[:clustered], classes)
+    for r in others.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        size[r["class"]] += r["n"]
+    if len(words) > clustered:
+        joined = others.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table({"word": numbered[clustered:]}))), "word").collect()
+        class_of = {r["word"]: r["class"] for r in joined}
+        own = np.append(own, [class_of[w] for w in numbered[clustered:].tolist()])
+    frequent = np.bincount(own, count, classes)
+    classed = materialize(_classed(rows, own, count, size, others, total, distinct))
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            found, _ = _classes_of(batch["classes"])
+            table += np.bincount(_steps(found, first) * classes + found, minlength=len(table))
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(len(table)), "n": table})
+
+    table = _table(classed.where("learned").select("classes").mapInArrow(steps, "pair long, n long"), classes, classes)
+    unseen = 0.5 / (total + 0.5 * (distinct + 1))
+    with np.errstate(divide="ignore", invalid="ignore"):  # a class without words is never met
+        transitions = np.log10(np.column_stack([_smooth(table) * (1 - unseen), np.full(classes, unseen)]))
+        model = ClassModel(words, count, own, transitions, np.log10(count / frequent[own]), np.log10(frequent / size), others, total, distinct)
+    return model, _rated(classed, transitions, first, id_col)
+
+
+def learn(texts: DataFrame, text_col: str = "text", clustered: int = CLUSTERED_WORDS, classes: int = CLASSES) -> ClassModel:
+    """The model of all given texts; a null text has only its end."""
+    return learn_and_score(texts, F.lit(True), text_col, text_col, clustered, classes)[0]
+
+
+def score(docs: DataFrame, model: ClassModel, learned: Column | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ``n_tokens``, ``n_known``, ``base_score`` (word counts alone) and ``score`` (log10).
 
-    ``learned`` tells the rows that ``model`` was learned from. Words outside
-    of the clustered ones get their counts there in one shuffle by word. Null texts count as empty: their end is scored. Repeated
-    rows get repeated results, and an empty table gives none.
+    The model knows all words of its training texts, so ``learned``, the rows
+    that it was learned from, makes no difference. Null texts count as empty:
+    their end is scored. Repeated rows get repeated results, and an empty table
+    gives none.
     """
-    words = model.words
-    class_of = np.append(model.classes, model.transitions.shape[1] - 1)
-    emission, base = np.append(model.emissions, 0.0), np.append(np.log10(model.counts + 0.5), 0.0)
-    transitions, start = model.transitions, words[END]
-
-    @F.pandas_udf("struct<n_tokens:long,n_other:long,base:double,score:double,hashes:array<long>,counts:array<int>>")
-    def parts(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            own = tokens(text)
-            ids = np.fromiter((words.get(w, -1) for w in own), np.int64, len(own))
-            steps = transitions[class_of[_steps(ids, start)], class_of[ids]]
-            others = Counter(w for w, i in zip(own, ids.tolist()) if i < 0)
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, others), np.uint64, len(others)).view(np.int64)
-            rows.append((len(own), int((ids < 0).sum()), base[ids].sum(), steps.sum() + emission[ids].sum(), hashes,
-                         np.fromiter(others.values(), np.int32, len(others))))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_other", "base", "score", "hashes", "counts"])
-
-    rows = docs.select(F.col(id_col).alias("id"), parts(F.col(text_col)).alias("p"), learned.alias("learned"))
-    rows = materialize(rows.select("id", "p.*", F.coalesce("learned", F.lit(False)).alias("learned"), F.monotonically_increasing_id().alias("row")))
-    each = rows.select("row", "learned", F.explode(F.arrays_zip("hashes", "counts")).alias("w")).select(
-        "row", F.col("w.hashes").alias("word"), F.col("w.counts").alias("n"), F.when(F.col("learned"), F.col("w.counts")).otherwise(0).alias("own"))
-    count = F.sum("own").over(Window.partitionBy("word"))
-    found = each.select("row", "n", count.alias("c")).groupBy("row").agg(
-        F.sum(F.col("n") * F.log10(F.col("c") + 0.5)).alias("logs"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"))
-    n, distinct = model.others
-    logs, known = F.coalesce("logs", F.lit(0.0)), F.coalesce("known", F.lit(0))
-    whole = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
-    return rows.join(found, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_tokens") - F.col("n_other") + known).alias("n_known"),
-        (F.col("base") + logs - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("score") + logs - F.col("n_other") * float(np.log10(n + 0.5 * (distinct + 1)))).alias("score"))
+    own = model.classes
+    sizes = np.bincount(own, model.counts) / 10 ** model.frequent
+    rows = _coded(docs.select(F.col(id_col).alias("id"), F.lit(False).alias("learned"), F.col(text_col).alias("text")), model.words)
+    classed = _classed(rows, own, model.counts, sizes, model.others, model.total, model.distinct)
+    return _rated(classed, model.transitions, own[model.words[END]], id_col)

@@ -33,8 +33,7 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log-probabilities of every document under word classes and under word counts alone, learned from four fifths of them."""
     docs = read(spark, root, "documents")
     held_out = in_fold(F.col("doc_id"), 5, 1)
-    model = class_ngrams.learn(docs.where(~held_out))
-    scored = class_ngrams.score(docs, model, ~held_out)
+    model, scored = class_ngrams.learn_and_score(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
                          "base_score", "score")
 
