@@ -51,6 +51,25 @@ def test_encoded_secrets_map_to_their_place(wrap):
         assert any(s.kind == kind and 8 <= s.start < s.end <= 8 + len(hidden) for s in found)
 
 
+@pytest.mark.parametrize("wrap", [
+    lambda s: base64.b64encode(gzip.compress(gzip.compress(s))).decode(),
+    lambda s: quote(gzip.compress(s)),
+    lambda s: quote(zlib.compress(s)),
+    lambda s: repr(gzip.compress(s))[2:-1],
+    lambda s: base64.encodebytes(b"some words before it, so that the secret crosses " + s).decode(),
+    lambda s: base64.encodebytes(gzip.compress(bytes(range(256)) + s)).decode(),
+    lambda s: "https://example.com/cb/" + base64.urlsafe_b64encode(s).decode().rstrip("=") + "/next-page",
+    lambda s: "https://example.com/cb/" + base64.urlsafe_b64encode(gzip.compress(s)).decode(),
+    lambda s: base64.b64encode(b"\x00\x01" + s + b"\xff").decode(),
+])
+def test_secrets_in_layers_within_layers(wrap):
+    for secret, kind in ((KEY, 1), (ASSIGNED, 0)):
+        hidden = wrap(secret.encode())
+        text = f"Größe 🙂 {hidden} end"
+        assert any(s.kind == kind and 8 <= s.start < s.end <= 8 + len(hidden) for s in find_secrets(text)[1])
+        assert not find_secrets(secret_scan.redacted(text))[1]
+
+
 def test_escape_maps_to_exact_characters():
     text = "say pass%77ord=abc%64ef now"
     assert find_secrets(text)[1] == [(4, 0, 23)]

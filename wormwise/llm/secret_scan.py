@@ -10,10 +10,10 @@ the part of the original text that it stands for.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,15 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_PART = re.compile(r"[A-Za-z0-9+]{16,}={0,2}")
+_BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++={0,2})+")
+#: Heads of gzip and zlib streams, as bytes and as escapes.
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+_PACKED_ESCAPES = re.compile(r"(?:%1f|\\x1f|\\u001f)(?:%8b|\\x8b|\\u008b)|(?:x|%78|\\x78|\\u0078)(?:(?:%|\\x|\\u00)(?:01|5e|9c|da)|\^)", re.I)
+_BYTE = re.compile(r"(?:%|\\x|\\u00)([0-9A-Fa-f]{2})|\\([abtnvfr0\\'\"])|([\x00-\xff])")
+_SHORT = dict(zip("abtnvfr0\\'\"", b"\a\b\t\n\v\f\r\0\\'\""))
+#: Text in UTF-8 within other bytes; no secret is shorter than 12 characters.
+_READABLE = re.compile(rb"(?:[\t-\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}")
 
 
 class Span(NamedTuple):
@@ -102,23 +111,91 @@ def _without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join(parts) + layer.text[at:], first, last)
 
 
-def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """What base64 words of the layer hold, also compressed; all of it stands for the whole word."""
-    for m in _BASE64.finditer(layer.text):
-        word = m[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-        word = word[:len(word) - (len(word) % 4 == 1)]  # cut off in the middle: the last character alone means nothing
+def _inflated(content: bytes, at: int) -> tuple[bytes, int]:
+    """What the compressed stream at a place holds, as far as it can be read, and where it ends."""
+    stream, parts = zlib.decompressobj(47), []
+    while at < len(content) and not stream.eof:
         try:
-            content = base64.b64decode(word + "=" * (-len(word) % 4))
-        except binascii.Error:
+            parts.append(stream.decompress(content[at:at + 1024]))
+        except zlib.error:
+            break
+        at = min(at + 1024, len(content)) - len(stream.unused_data)
+    return b"".join(parts), at
+
+
+def _texts_in(content: bytes) -> Iterator[tuple[str, int, int]]:
+    """Readable texts in bytes and in all that is compressed in them, to any depth, with the range of bytes that they stand for."""
+    work, seen = [(content, None)], set()
+    while work:
+        data, place = work.pop()
+        if data in seen:
             continue
-        if content[:2] == b"\x1f\x8b" or content[:1] == b"\x78" and len(content) > 1 and int.from_bytes(content[:2]) % 31 == 0:
-            try:
-                content = zlib.decompress(content, 47)
-            except zlib.error:
-                pass
-        if text := _readable(content):
-            start, end = layer.place(m.start(), m.end())
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+        seen.add(data)
+        if text := _readable(data):
+            yield text, *(place or (0, len(content)))
+        else:
+            for m in _READABLE.finditer(data):
+                yield m[0].decode("utf-8", "replace"), *(place or m.span())
+        at = 0
+        while m := _PACKED.search(data, at):
+            inner, end = _inflated(data, m.start())
+            at = max(end, m.end()) if inner else m.start() + 1
+            if inner:
+                work.append((inner, place or ((m.start(), end) if m.start() else (0, len(content)))))
+
+
+def _base64_words(text: str) -> Iterator[tuple[str, Sequence[int]]]:
+    """Base64 in a text with the place of each character: words, their parts between separators, and lines of one width joined."""
+    for m in _BASE64.finditer(text):
+        yield m[0], range(m.start(), m.end())
+        for part in _BASE64_PART.finditer(m[0]):
+            if part[0] != m[0]:
+                yield part[0], range(m.start() + part.start(), m.start() + part.end())
+    for m in _BASE64_LINES.finditer(text):
+        lines, first = [range(m.start() + p.start(), m.start() + p.end()) for p in re.finditer(r"\S+", m[0])], 0
+        while first < len(lines):
+            width, last = len(lines[first]), first + 1
+            while last < len(lines) and len(lines[last - 1]) == width >= len(lines[last]) and text[lines[last - 1][-1]] != "=":
+                last += 1
+            if last > first + 1:
+                yield "".join(text[r.start:r.stop] for r in lines[first:last]), [i for r in lines[first:last] for i in r]
+            first = last
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """What base64 of the layer holds, also compressed; text that fills a word stands for the whole word."""
+    for whole, places in _base64_words(layer.text):
+        word = whole.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+        # Base64 may begin anywhere in the word, such as after the folders of a URL; from its first character on, one of four shifts reads it.
+        for shift in range(4):
+            own = word[shift:]
+            own = own[:len(own) - (len(own) % 4 == 1)]  # cut off in the middle: the last character alone means nothing
+            content = base64.b64decode(own + "=" * (-len(own) % 4))
+            for text, begin, end in _texts_in(content):
+                first, last = shift + begin // 3 * 4, shift + -(-end // 3) * 4
+                start, end = layer.place(places[first], places[min(last, len(whole)) - 1] + 1)
+                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            if not shift and _readable(content):
+                break
+
+
+def _unpacked_escapes(layer: Layer) -> Iterator[Layer]:
+    """What compressed bytes hold that are written as escapes."""
+    at, content, ends = 0, b"", [0]
+    while m := _PACKED_ESCAPES.search(layer.text, at):
+        if m.start() >= ends[-1]:  # each stretch of bytes is read once, however many heads it has
+            codes = []
+            ends = [m.start()]
+            while code := _BYTE.match(layer.text, ends[-1]):
+                codes.append(int(code[1], 16) if code[1] else _SHORT[code[2]] if code[2] else ord(code[3]))
+                ends.append(code.end())
+            content = bytes(codes)
+        inner, end = _inflated(content, bisect_left(ends, m.start()))
+        at = max(ends[end], m.end()) if inner else m.end()
+        if inner:
+            start, end = layer.place(m.start(), ends[end])
+            for text, *_ in _texts_in(inner):
+                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -131,8 +208,10 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         if layer.starts is not None:
             found.update(Span(start, s.kind, end) for s in scan(layer.text) for start, end in [layer.place(s.start, s.end)])
         fresh = list(_unpacked(layer))
-        if ("%" in layer.text or "\\" in layer.text) and (decoded := _without_escapes(layer)):
-            fresh.append(decoded)
+        if "%" in layer.text or "\\" in layer.text:
+            fresh += _unpacked_escapes(layer)
+            if decoded := _without_escapes(layer):
+                fresh.append(decoded)
         for new in fresh:
             key = (int(new.starts[0]) if len(new.text) else 0, new.text)
             if key not in seen:
