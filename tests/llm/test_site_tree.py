@@ -47,3 +47,13 @@ def test_branches_alike_on_a_site_are_cut(spark):
     assert out[101] == out[102] == ""
     empty = spark.createDataFrame([], "url string, html string")
     assert site_tree.extract_text(empty).count() == 0
+
+
+def test_copies_of_a_page_count_once(spark):
+    page = "<html><body><h1>Worms</h1><article><section class=story><p>They eat {}</p></section></article></body></html>"
+    rows = [(i, f"https://copies.example/worms?utm_source={i}", page.format("leaves")) for i in range(6)]
+    out = site_tree.extract_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()
+    assert len(out) == 6 and all("They eat leaves" in r.text for r in out)
+    html = "<body><article><h1>Worms</h1><section class=story><p>They eat leaves</p></section></article></body>"
+    out = site_tree.extract_text(spark.createDataFrame([(i, url, html) for i, url, _ in rows], "id long, url string, html string")).collect()
+    assert {r.text for r in out} == {"Worms\nThey eat leaves"}

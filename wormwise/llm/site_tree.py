@@ -139,8 +139,8 @@ def _key(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def _traits(html: str | None) -> list[tuple[int, bool, int]]:
-    """What the page adds to its site's tree: for each branch a presentation and its texts, as hashes."""
+def _traits(html: str | None) -> tuple[int, list[tuple[int, bool, int]]]:
+    """A hash of the page's texts, and what it adds to its site's tree: for each branch a presentation and its texts, as hashes."""
     page = read_page(html or "")
     found = {(_key(path), False, _key(" ".join(tags))) for (_, path), tags in zip(page.branches, page.children)}
     for words, branch, _ in page.blocks:
@@ -149,7 +149,7 @@ def _traits(html: str | None) -> list[tuple[int, bool, int]]:
             parent, path = page.branches[branch]
             found.add((_key(path), True, key))
             branch = parent
-    return list(found)
+    return _key("\n".join(words for words, *_ in page.blocks)), sorted(found)
 
 
 def main_text(html: str | None, low: Iterable[int] | None = None) -> str:
@@ -174,13 +174,16 @@ def low_branches(pages: DataFrame) -> DataFrame:
 
     With m pages that have the branch, presentation counts as the entropy of
     its child sequences to base m, content as 1 less the mean entropy of its
-    texts, where a text on k pages has log k / log m.
+    texts, where a text on k pages has log k / log m. Pages of a host with the
+    same texts, such as one page under several URLs, count once.
     """
-    @F.pandas_udf("array<struct<path:long,content:boolean,trait:long>>")
-    def traits(html: pd.Series) -> pd.Series:
-        return html.map(_traits)
+    @F.pandas_udf("struct<texts:long,traits:array<struct<path:long,content:boolean,trait:long>>>")
+    def traits(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_traits(h) for h in html], columns=["texts", "traits"])
 
-    rows = pages.where("host != ''").select("host", F.explode(traits("html")).alias("t")).select("host", "t.*")
+    found = pages.where("host != ''").select("host", traits("html").alias("t")).select("host", "t.*")
+    distinct = found.groupBy("host", "texts").agg(F.min("traits").alias("traits"))
+    rows = distinct.select("host", F.explode("traits").alias("t")).select("host", "t.*")
     counts = rows.groupBy("host", "path", "content", "trait").agg(F.count("*").alias("n"))
     n, style = F.col("n"), ~F.col("content")
     sums = counts.groupBy("host", "path").agg(
@@ -196,7 +199,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     Blocks are joined by a line break. Null and empty pages give an empty
     text; pages without a host are read without a site tree. Repeated rows
-    are kept and count as pages of their site. An empty table gives no rows.
+    are kept and count as one page of their site. An empty table gives no rows.
     """
     @F.pandas_udf("string")
     def text(html: pd.Series, low: pd.Series) -> pd.Series:
