@@ -57,3 +57,17 @@ def test_copies_of_a_page_count_once(spark):
     html = "<body><article><h1>Worms</h1><section class=story><p>They eat leaves</p></section></article></body>"
     out = site_tree.extract_text(spark.createDataFrame([(i, url, html) for i, url, _ in rows], "id long, url string, html string")).collect()
     assert {r.text for r in out} == {"Worms\nThey eat leaves"}
+
+
+def test_names_do_not_discard_most_of_the_text():
+    article = "<article><h1>Worms</h1><p>They eat leaves and live in the soil.</p></article>"
+    want = "Worms\nThey eat leaves and live in the soil."
+    for wrapper in ('<div class="content with-sidebar">{}</div>', '<div class="post has-comments">{}</div>', "<form action=/>{}</form>"):
+        assert main_text(f"<body>{wrapper.format(article)}<div class=sidebar>Links</div></body>") == want
+    assert main_text(f"<body>{article}<div class=comments><p>{'Great text, thanks! ' * 20}</p></div></body>") == want
+
+
+def test_teaser_does_not_replace_the_text_beside_it():
+    story = "They eat leaves and live in the soil, where they dig long tunnels."
+    for tag in ("main", "div"):
+        assert story in main_text(f"<body><{tag}><p>{story}</p><article>Read more</article></{tag}></body>")

@@ -4,7 +4,8 @@ The pages of a host are merged into a tree of their element paths. A branch
 that looks and reads alike on most pages of its site (little entropy in the
 order of its children and in its texts) is presentation, not content, and is
 cut from every page. Elements that state their role, such as a menu, an advert
-or the article itself, need no statistics.
+or the article itself, need no statistics, unless most of the page's text
+speaks against it.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Elements that end an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that never hold the main text.
-NOISE_TAGS = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu", "svg", "object", "audio", "video", "canvas"} | RAW
-#: Words in a class, id or role that tell such an element.
+NOISE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu", "svg", "object", "audio", "video", "canvas"} | RAW
+#: Words in a class, id or role that tell such an element, if it does not hold most of the text.
 NOISE_WORDS = re.compile(
     r"(ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner\w*|cookie\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|newsletter"
     r"|subscri\w*|signup|login|sidebar\w*|complementary|menu\w*|nav\w*|breadcrumb\w*|pagination|pager|toolbar|footer\w*|contentinfo"
@@ -56,6 +57,9 @@ class Element(NamedTuple):
     branch: int  # index of the branch that it belongs to
     noise: bool
     main: int  # 2 within an article, 1 within other main content
+    silent: bool = False  # noise whatever it holds
+    core: bool = False  # within an article or main element, whatever stands around it
+    doubtful: tuple[int, ...] = ()  # places of the elements around it that look like noise by a word, or are a form or header
 
 
 class Page(NamedTuple):
@@ -64,9 +68,23 @@ class Page(NamedTuple):
     children: list[list[str]]  # tags below each branch, in order
 
 
+class Weight(NamedTuple):
+    """Length of texts, and of those in articles and main elements."""
+    all: int = 0
+    core: int = 0
+
+
 def read_page(html: str) -> Page:
     """Text blocks outside of noise elements, and the branches they stand in."""
+    page, spared = _read(html, frozenset())
+    return _read(html, spared)[0] if spared else page
+
+
+def _read(html: str, spared: frozenset[int]) -> tuple[Page, frozenset[int]]:
+    """The page, and the places of elements that look like noise but hold most of its text or of its articles."""
     page = Page([], [(-1, "")], [[]])
+    weights: dict[int, Weight] = {-1: Weight()}
+    plain: set[int] = set()  # doubtful elements with no name but those of noise
     stack = [Element("", 0, False, 0)]
     text: list[str] = []
     at = 0
@@ -75,6 +93,10 @@ def read_page(html: str) -> Page:
         if text:
             words = " ".join(unescape("".join(text)).split())
             text.clear()
+            if words and not stack[-1].silent:
+                for place in (-1, *stack[-1].doubtful):
+                    old = weights.get(place, Weight())
+                    weights[place] = Weight(old.all + len(words), old.core + len(words) * stack[-1].core)
             if words and not stack[-1].noise:
                 page.blocks.append((words, stack[-1].branch, stack[-1].main))
 
@@ -110,21 +132,29 @@ def read_page(html: str) -> Page:
             if tag not in VOID:
                 stack.append(above._replace(tag=tag))
             continue
-        stack.append(_element(page, above, tag, m[3]))
+        stack.append(_element(page, above, tag, m[3], m.start(), spared, plain))
     text.append(html[at:])
     end_block()
-    return page
+    whole = weights.pop(-1)
+    # Comments may be longer than the article; what is named as nothing but noise stays noise beside one.
+    return page, frozenset(place for place, w in weights.items() if 2 * w.core > whole.core or
+                           2 * w.all > whole.all and not (place in plain and whole.core > w.core))
 
 
-def _element(page: Page, above: Element, tag: str, attributes: str) -> Element:
+def _element(page: Page, above: Element, tag: str, attributes: str, place: int, spared: frozenset[int], plain: set[int]) -> Element:
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     words = re.split(r"[^a-z0-9]+", " ".join(named.get(k, "") for k in ("class", "id", "role")))
     hidden = "hidden" in named or named.get("aria-hidden") == "true"
-    noise = above.noise or tag in NOISE_TAGS or hidden
+    silent = above.silent or tag in NOISE_TAGS or hidden
+    doubt = tag == "form"
     if tag not in ("html", "body", "main", "article") or "comment" in words:
-        noise |= any(NOISE_WORDS.fullmatch(w) for w in words)
+        doubt |= any(NOISE_WORDS.fullmatch(w) for w in words)
     if not above.main:
-        noise |= tag == "header" or tag not in ("html", "body") and any(HEADER_WORDS.fullmatch(w) for w in words)
+        doubt |= tag == "header" or tag not in ("html", "body") and any(HEADER_WORDS.fullmatch(w) for w in words)
+    if doubt and any(words) and all(NOISE_WORDS.fullmatch(w) for w in words if w):
+        plain.add(place)
+    noise = above.noise or silent or doubt and place not in spared
+    core = above.core or not doubt and (tag in ("article", "main") or "articlebody" in words)
     main = above.main if noise else max(above.main, 2 if tag == "article" or "articlebody" in words else 1 if tag == "main" or "main" in words else 0)
     branch = above.branch
     if not noise and (tag not in TEXT_TAGS or named.get("class") or named.get("id")):
@@ -132,7 +162,7 @@ def _element(page: Page, above: Element, tag: str, attributes: str) -> Element:
         page.branches.append((branch, path))
         page.children.append([])
         branch = len(page.branches) - 1
-    return Element(tag, branch, noise, main)
+    return Element(tag, branch, noise, main, silent, core, (*above.doubtful, place) if doubt else above.doubtful)
 
 
 def _key(text: str) -> int:
@@ -155,14 +185,16 @@ def _traits(html: str | None) -> tuple[int, list[tuple[int, bool, int]]]:
 def main_text(html: str | None, low: Iterable[int] | None = None) -> str:
     """The page's main text without the branches whose path hashes are in ``low``."""
     page = read_page(html or "")
-    main = max((m for *_, m in page.blocks), default=0)
-    blocks = [(words, branch) for words, branch, m in page.blocks if m == main]
     low = set() if low is None else set(low)
     cut = [False]
     for parent, path in page.branches[1:]:
         cut.append(cut[parent] or _key(path) in low)
     # A page that would lose everything is a copy of its siblings; the tree can't judge it.
-    return "\n".join([w for w, branch in blocks if not cut[branch]] or [w for w, _ in blocks])
+    blocks = [b for b in page.blocks if not cut[b[1]]] or page.blocks
+    # An article or main element is the main text if it has most of what the tree finds important, and not a teaser beside it.
+    size = lambda least: sum(len(words) for words, _, main in blocks if main >= least)
+    least = next(main for main in (2, 1, 0) if 2 * size(main) >= size(0) and (size(main) or not main))
+    return "\n".join(words for words, _, main in blocks if main >= least)
 
 
 def _host(url: Column) -> Column:
