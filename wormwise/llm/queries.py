@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wormwise.llm import byte_bpe, class_ngrams, inner_product, language_id, quality_model, quality_rules, secret_scan, simhash, site_tree, source_mix
+from wormwise.llm import byte_bpe, class_ngrams, hard_negatives, inner_product, language_id, line_runs, quality_model, quality_rules, secret_scan
+from wormwise.llm import simhash, site_tree, source_mix, whitening
 from wormwise.llm.common import in_fold, read
 
 #: Probability of good quality from which a text counts as good.
@@ -85,3 +86,25 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     mixed = source_mix.mix(read(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that five or more share: line counts and a checksum of what stays."""
+    docs = line_runs.drop_shared(read(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding, one a row."""
+    rows, model, error = whitening.whiten(read(spark, root, "embeddings"))
+    long_form = rows.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), F.col("deviation").try_cast("long").alias("deviation"))
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return long_form.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                            shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; the labels of every seventh are shifted, so that labels and vectors disagree in places."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, root, "embeddings").select("vec_id", label.alias("label"), inner_product.quantized(F.col("embedding"), 256).alias("embedding"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
