@@ -1,6 +1,7 @@
 import base64
 import gzip
 import re
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
@@ -89,3 +90,31 @@ def test_redaction(spark, odd_docs):
     text = 'key [access], [assign]"'
     assert out == {1: (text, len(text)), 2: ("clean", 5), 3: (None, None)}
     assert secret_scan.redact(odd_docs).columns == odd_docs.columns
+
+
+@pytest.mark.parametrize("filler", ["\0", "made-up filler text. "])
+def test_small_text_that_unpacks_to_a_huge_one(filler):
+    """Invented secret behind 30 MB of filler, which takes 30 to 90 KB when compressed."""
+    stream = zlib.compressobj(9)
+    part = (filler * (1_000_000 // len(filler))).encode()
+    packed = b"".join(stream.compress(part) for _ in range(30)) + stream.compress(b" password=hunter2222 ") + stream.flush()
+    text = "see " + base64.b64encode(packed).decode()
+    tracemalloc.start()
+    spans = secret_scan.find_secrets(text)[1]
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert [s.kind for s in spans] == [0]
+
+
+@pytest.mark.parametrize("chain", ["%" + "25" * 20_000, "\\" + "x5c" * 20_000, "\\" + "u0025" + "25" * 20_000])
+def test_long_chains_of_escapes_take_one_pass(chain):
+    text = f"{chain}61bc password%{'25' * 9}3Dhunter2222"  # a made-up secret
+    spans = [s for s in secret_scan.find_secrets(text)[1] if s.kind != 2]  # the chain itself is a long hex number
+    assert spans == [secret_scan.Span(text.index("password"), 0, len(text))]
+
+
+def test_deeply_packed_content():
+    content = b"token=abcdef123456 " * 3  # made up
+    for _ in range(1_500):
+        content = zlib.compress(content, 0)
+    assert {s.kind for s in secret_scan.find_secrets(base64.b64encode(content).decode())[1]} == {0}

@@ -4,7 +4,8 @@ A worklist holds the layers of a text, first the text itself. Every layer is
 scanned, then decoded in each way that applies; what comes out is a new layer
 unless the same content at the same place was there before, so the list runs
 empty even for content that decodes to itself. Each character of a layer knows
-the part of the original text that it stands for.
+the part of the original text that it stands for. Compressed content may be
+far larger than its text, so it is read in windows and never held whole.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,12 @@ _SHORT = dict(zip("abtnvfr0\\'\"", b"\a\b\t\n\v\f\r\0\\'\""))
 _READABLE = re.compile(rb"(?:[\t-\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}")
 
 
+#: What an escaped "%" or backslash makes another such character with: each stands for the next one, without end.
+_CHAINED = {"%": re.compile("25|5c", re.I), "\\": re.compile(r"(?:x|u00|U000000)(?:25|5c)|u\{0*(?:25|5c)\}", re.I)}
+#: Bytes of compressed content that are read at once, and how many of them the next window repeats.
+WINDOW, OVERLAP = 1 << 22, 1 << 16
+
+
 class Span(NamedTuple):
     start: int
     kind: int  # place in KINDS
@@ -71,7 +79,7 @@ def _readable(content: bytes) -> str | None:
         text = content.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+    return text if text and "".join(text.split()).isprintable() else None
 
 
 def _unescaped(code: str) -> tuple[str, list[int]]:
@@ -94,14 +102,17 @@ def _unescaped(code: str) -> tuple[str, list[int]]:
 
 
 def _without_escapes(layer: Layer) -> Layer | None:
-    """The layer with all URL and Unicode escapes replaced."""
-    parts, starts, ends, at = [], [], [], 0
-    for m in _ESCAPES.finditer(layer.text):
+    """The layer with all URL and Unicode escapes replaced; an escaped "%" or backslash is followed to the last one that it stands for."""
+    parts, starts, ends, at, whole = [], [], [], 0, layer.text
+    while m := _ESCAPES.search(whole, at):
         text, begins = _unescaped(m[0])
-        parts += [layer.text[at:m.start()], text]
+        end = m.end()
+        while text[-1:] in _CHAINED and (more := _CHAINED[text[-1]].match(whole, end)):
+            text, end = text[:-1] + chr(int(more[0].strip("{}")[-2:], 16)), more.end()
+        parts += [whole[at:m.start()], text]
         starts += [np.arange(at, m.start()), np.array(begins, int) + m.start()]
-        ends += [np.arange(at, m.start()) + 1, np.array([*begins[1:], len(m[0])], int) + m.start()]
-        at = m.end()
+        ends += [np.arange(at, m.start()) + 1, np.array([b + m.start() for b in begins[1:]] + [end], int)]
+        at = end
     if not at:
         return None
     rest = np.arange(at, len(layer.text))
@@ -111,37 +122,63 @@ def _without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join(parts) + layer.text[at:], first, last)
 
 
-def _inflated(content: bytes, at: int) -> tuple[bytes, int]:
-    """What the compressed stream at a place holds, as far as it can be read, and where it ends."""
-    stream, parts = zlib.decompressobj(47), []
-    while at < len(content) and not stream.eof:
+def _inflated(content: bytes, at: int) -> Iterator[tuple[bytes, int]]:
+    """Windows of what the compressed stream at a place holds, as far as it can be read, each with the place reached."""
+    stream, window, given = zlib.decompressobj(47), bytearray(), b""
+    while not stream.eof and (given or at < len(content)):
+        if not given:
+            given = content[at:at + 1024]
+            at += len(given)
         try:
-            parts.append(stream.decompress(content[at:at + 1024]))
+            window += stream.decompress(given, WINDOW)
         except zlib.error:
             break
-        at = min(at + 1024, len(content)) - len(stream.unused_data)
-    return b"".join(parts), at
+        given = stream.unconsumed_tail
+        if len(window) >= WINDOW:
+            yield bytes(window), at
+            del window[:-OVERLAP]
+    yield bytes(window), at - len(stream.unused_data)
+
+
+def _opened(content: bytes, at: int) -> tuple[Iterator[bytes], int]:
+    """Windows of the stream at a place, and where the stream ends: at the place itself if there is none."""
+    first, second, end = None, None, at
+    for window, end in _inflated(content, at):
+        first, second = (window, None) if first is None else (first, True)
+    if not first:
+        return iter(()), at
+    return (w for w, _ in _inflated(content, at)) if second else iter([first]), end
 
 
 def _texts_in(content: bytes) -> Iterator[tuple[str, int, int]]:
     """Readable texts in bytes and in all that is compressed in them, to any depth, with the range of bytes that they stand for."""
-    work, seen = [(content, None)], set()
+    work: list[Iterator[tuple[bytes, tuple[int, int] | None]]] = [iter([(content, None)])]
+    seen = set()
     while work:
-        data, place = work.pop()
-        if data in seen:
+        data, place = next(work[-1], (None, None))
+        if data is None:
+            work.pop()
             continue
-        seen.add(data)
+        key = xxhash.xxh3_128_digest(data)
+        if key in seen:
+            continue
+        seen.add(key)
         if text := _readable(data):
             yield text, *(place or (0, len(content)))
         else:
             for m in _READABLE.finditer(data):
                 yield m[0].decode("utf-8", "replace"), *(place or m.span())
-        at = 0
-        while m := _PACKED.search(data, at):
-            inner, end = _inflated(data, m.start())
-            at = max(end, m.end()) if inner else m.start() + 1
-            if inner:
-                work.append((inner, place or ((m.start(), end) if m.start() else (0, len(content)))))
+        work.append(_packed_in(data, place))
+
+
+def _packed_in(data: bytes, place: tuple[int, int] | None) -> Iterator[tuple[bytes, tuple[int, int]]]:
+    """Windows of all streams in bytes with the range that they stand for: that of the bytes, if they have one."""
+    at = 0
+    while m := _PACKED.search(data, at):
+        windows, end = _opened(data, m.start())
+        at = max(end, m.end()) if end > m.start() else m.start() + 1
+        for window in windows:
+            yield window, place or ((m.start(), end) if m.start() else (0, len(data)))
 
 
 def _base64_words(text: str) -> Iterator[tuple[str, Sequence[int]]]:
@@ -162,6 +199,11 @@ def _base64_words(text: str) -> Iterator[tuple[str, Sequence[int]]]:
             first = last
 
 
+def _at_once(text: str, start: int, end: int) -> Layer:
+    """A layer whose characters all stand for the same range."""
+    return Layer(text, np.broadcast_to(np.int64(start), len(text)), np.broadcast_to(np.int64(end), len(text)))
+
+
 def _unpacked(layer: Layer) -> Iterator[Layer]:
     """What base64 of the layer holds, also compressed; text that fills a word stands for the whole word."""
     for whole, places in _base64_words(layer.text):
@@ -174,7 +216,7 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
             for text, begin, end in _texts_in(content):
                 first, last = shift + begin // 3 * 4, shift + -(-end // 3) * 4
                 start, end = layer.place(places[first], places[min(last, len(whole)) - 1] + 1)
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+                yield _at_once(text, start, end)
             if not shift and _readable(content):
                 break
 
@@ -190,33 +232,42 @@ def _unpacked_escapes(layer: Layer) -> Iterator[Layer]:
                 codes.append(int(code[1], 16) if code[1] else _SHORT[code[2]] if code[2] else ord(code[3]))
                 ends.append(code.end())
             content = bytes(codes)
-        inner, end = _inflated(content, bisect_left(ends, m.start()))
-        at = max(ends[end], m.end()) if inner else m.end()
-        if inner:
+        first = bisect_left(ends, m.start())
+        windows, end = _opened(content, first)
+        at = max(ends[end], m.end())
+        if end > first:
             start, end = layer.place(m.start(), ends[end])
-            for text, *_ in _texts_in(inner):
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            for window in windows:
+                for text, *_ in _texts_in(window):
+                    yield _at_once(text, start, end)
+
+
+def _decoded(layer: Layer) -> Iterator[Layer]:
+    """All layers that decoding this one gives, one at a time."""
+    yield from _unpacked(layer)
+    if "%" in layer.text or "\\" in layer.text:
+        yield from _unpacked_escapes(layer)
+        if decoded := _without_escapes(layer):
+            yield decoded
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """Secrets written plainly, and all secrets with those of decoded layers, both in order."""
     text = text or ""
     plain = sorted(scan(text))
-    found, work, seen = set(plain), [Layer(text)], {(0, text)}
+    found, work, seen = set(plain), [iter([Layer(text)])], set()
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (int(layer.starts[0]) if layer.starts is not None and len(layer.text) else 0, xxhash.xxh3_128_digest(layer.text.encode("utf-8", "surrogatepass")))
+        if key in seen:
+            continue
+        seen.add(key)
         if layer.starts is not None:
             found.update(Span(start, s.kind, end) for s in scan(layer.text) for start, end in [layer.place(s.start, s.end)])
-        fresh = list(_unpacked(layer))
-        if "%" in layer.text or "\\" in layer.text:
-            fresh += _unpacked_escapes(layer)
-            if decoded := _without_escapes(layer):
-                fresh.append(decoded)
-        for new in fresh:
-            key = (int(new.starts[0]) if len(new.text) else 0, new.text)
-            if key not in seen:
-                seen.add(key)
-                work.append(new)
+        work.append(_decoded(layer))
     return plain, sorted(found)
 
 
@@ -231,7 +282,10 @@ def redacted(text: str | None) -> str | None:
 
 
 def secrets(text: Column) -> Column:
-    """Arrays ``plain`` and ``spans`` of kind, start and end in code points; both empty for a null text or one without secrets."""
+    """Arrays ``plain`` and ``spans`` of kind, start and end in code points; both empty for a null text or one without secrets.
+
+    Equal texts have equal secrets; rows are read one by one.
+    """
     span = "array<struct<kind:string,start:int,end:int>>"
 
     @F.pandas_udf(f"struct<plain:{span},spans:{span}>")
@@ -245,7 +299,8 @@ def secrets(text: Column) -> Column:
 def redact(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
     """The rows of ``docs`` with secrets in their text replaced by ``[kind]``, and the length brought up to date if there is one.
 
-    Texts without secrets, null ones among them, and all other columns stay as they are.
+    Texts without secrets, null ones among them, repeated rows and all other
+    columns stay as they are; an empty table gives no rows.
     """
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
