@@ -1,8 +1,10 @@
 import os
 import re
+import tracemalloc
 from html import unescape
 
 import pandas as pd
+import pytest
 
 from wormwise.llm import site_tree
 from wormwise.llm.site_tree import main_text
@@ -71,3 +73,33 @@ def test_teaser_does_not_replace_the_text_beside_it():
     story = "They eat leaves and live in the soil, where they dig long tunnels."
     for tag in ("main", "div"):
         assert story in main_text(f"<body><{tag}><p>{story}</p><article>Read more</article></{tag}></body>")
+
+
+ARTICLE = "The made-up article tells in one paragraph how a small press printed its first book in a cold spring. " * 4
+COMMENT = "<li>A made-up remark of a reader that goes on for about as long as this.</li>"
+
+
+@pytest.mark.parametrize("page", [
+    "<article><p>{0}</p><section class='comments'><ul>{1}</ul></section></article>",
+    "<article><p>{0}</p><div id=respond class=content><ul>{1}</ul></div></article>",
+    "<article><p>{0}</p></article><div class='comment-list'><ul>{1}</ul></div>",
+    "<article><p>{0}</p></article><div class='sidebar left'><ul>{1}</ul></div>",
+    "<div class='content with-sidebar'><p>{0}</p></div><div class='sidebar left'><ul>{1}</ul></div>",
+    "<form id=all><label>Find</label><main><p>{0}</p><form><p>Write to us</p><label>Your name</label><ul>{1}</ul></form></main></form>",
+])
+@pytest.mark.parametrize("comments", [1, 12, 200])
+def test_noise_of_any_length_stays_out(page, comments):
+    assert site_tree.main_text(page.format(ARTICLE, COMMENT * comments)) == ARTICLE.strip()
+
+
+def test_comments_alone_are_no_main_text():
+    assert site_tree.main_text(f"<div class='comment-list'><ul>{COMMENT * 9}</ul></div>") == ""
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<section id=a1 class=b>"])
+def test_deep_nesting_takes_little_memory(tag):
+    tracemalloc.start()
+    text = site_tree.main_text(tag * 20_000 + "inside")
+    assert text == ("" if "ad" in tag else "inside")
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()

@@ -4,8 +4,8 @@ The pages of a host are merged into a tree of their element paths. A branch
 that looks and reads alike on most pages of its site (little entropy in the
 order of its children and in its texts) is presentation, not content, and is
 cut from every page. Elements that state their role, such as a menu, an advert
-or the article itself, need no statistics, unless most of the page's text
-speaks against it.
+or the article itself, need no statistics. One that looks like noise but holds
+the article is only a wrapper.
 """
 
 from __future__ import annotations
@@ -36,17 +36,23 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
-          "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
+          "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that end an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that never hold the main text.
-NOISE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu", "svg", "object", "audio", "video", "canvas"} | RAW
-#: Words in a class, id or role that tell such an element, if it does not hold most of the text.
+NOISE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu", "svg", "object", "audio", "video", "canvas",
+              "label", "legend", "datalist", "output"} | RAW
+#: Words in a class, id or role that tell such an element, if it does not hold the article.
 NOISE_WORDS = re.compile(
     r"(ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner\w*|cookie\w*|consent|gdpr|notice\w*|alert|popup|modal|overlay|newsletter"
     r"|subscri\w*|signup|login|sidebar\w*|complementary|menu\w*|nav\w*|breadcrumb\w*|pagination|pager|toolbar|footer\w*|contentinfo"
     r"|comment\w*|disqus|repl(y|ies)|respond|social|shar(e|ing)|related|recommend\w*|widget\w*|search|hidden)")
+COMMENT_WORDS = re.compile(r"(comment\w*|disqus|repl(y|ies)|respond|sidebar\w*|complementary)")
+#: Words of elements that may hold the main text, whatever else their names say.
+CONTENT_WORDS = re.compile(r"(content\w*|main\w*|post|entry|story|text|body|page|site|wrap\w*|container|layout|inner|outer)")
+#: Names that tell what stands beside the element or in it, not what it is.
+_BESIDE = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*")
 HEADER_WORDS = re.compile(r"(header\w*|masthead|topbar)")
 #: Elements judged with the branch around them.
 TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "td", "th", "tr", "tbody", "figcaption"} | INLINE
@@ -58,20 +64,22 @@ class Element(NamedTuple):
     noise: bool
     main: int  # 2 within an article, 1 within other main content
     silent: bool = False  # noise whatever it holds
-    core: bool = False  # within an article or main element, whatever stands around it
-    doubtful: tuple[int, ...] = ()  # places of the elements around it that look like noise by a word, or are a form or header
+    doubt: int = 0  # the innermost element around it that looks like noise by a word, or is a form or header
+    core: int | None = None  # within an article or main element: the innermost such element around that
 
 
 class Page(NamedTuple):
     blocks: list[tuple[str, int, int]]  # text, branch, main
-    branches: list[tuple[int, str]]  # parent branch, path
+    branches: list[tuple[int, int]]  # parent branch, hash of the path
     children: list[list[str]]  # tags below each branch, in order
 
 
-class Weight(NamedTuple):
-    """Length of texts, and of those in articles and main elements."""
-    all: int = 0
-    core: int = 0
+class Doubt:
+    """An element that looks like noise, and how much text it holds: all, and that of articles and main elements that begin in it."""
+
+    def __init__(self, above: int, place: int, may_hold: bool, inside: bool):
+        self.above, self.place, self.may_hold, self.inside = above, place, may_hold, inside  # inside: an article or main element is around it
+        self.all = self.core = 0
 
 
 def read_page(html: str) -> Page:
@@ -81,10 +89,9 @@ def read_page(html: str) -> Page:
 
 
 def _read(html: str, spared: frozenset[int]) -> tuple[Page, frozenset[int]]:
-    """The page, and the places of elements that look like noise but hold most of its text or of its articles."""
-    page = Page([], [(-1, "")], [[]])
-    weights: dict[int, Weight] = {-1: Weight()}
-    plain: set[int] = set()  # doubtful elements with no name but those of noise
+    """The page, and the places of elements that look like noise but hold its article, or else its main text."""
+    page = Page([], [(-1, 0)], [[]])
+    doubts = [Doubt(0, -1, True, False)]  # the first is the page itself
     stack = [Element("", 0, False, 0)]
     text: list[str] = []
     at = 0
@@ -94,9 +101,9 @@ def _read(html: str, spared: frozenset[int]) -> tuple[Page, frozenset[int]]:
             words = " ".join(unescape("".join(text)).split())
             text.clear()
             if words and not stack[-1].silent:
-                for place in (-1, *stack[-1].doubtful):
-                    old = weights.get(place, Weight())
-                    weights[place] = Weight(old.all + len(words), old.core + len(words) * stack[-1].core)
+                doubts[stack[-1].doubt].all += len(words)
+                if stack[-1].doubt == stack[-1].core:  # comments within an article are no part of it
+                    doubts[stack[-1].doubt].core += len(words)
             if words and not stack[-1].noise:
                 page.blocks.append((words, stack[-1].branch, stack[-1].main))
 
@@ -132,37 +139,42 @@ def _read(html: str, spared: frozenset[int]) -> tuple[Page, frozenset[int]]:
             if tag not in VOID:
                 stack.append(above._replace(tag=tag))
             continue
-        stack.append(_element(page, above, tag, m[3], m.start(), spared, plain))
+        stack.append(_element(page, above, tag, m[3], m.start(), spared, doubts))
     text.append(html[at:])
     end_block()
-    whole = weights.pop(-1)
-    # Comments may be longer than the article; what is named as nothing but noise stays noise beside one.
-    return page, frozenset(place for place, w in weights.items() if 2 * w.core > whole.core or
-                           2 * w.all > whole.all and not (place in plain and whole.core > w.core))
+    for doubt in reversed(doubts[1:]):
+        doubts[doubt.above].all += doubt.all
+        doubts[doubt.above].core += doubt.core
+    whole = doubts[0]
+    return page, frozenset(d.place for d in doubts[1:] if 2 * d.core > whole.core or
+                           d.may_hold and 2 * d.all > whole.all and not (d.inside and whole.core))
 
 
-def _element(page: Page, above: Element, tag: str, attributes: str, place: int, spared: frozenset[int], plain: set[int]) -> Element:
+def _element(page: Page, above: Element, tag: str, attributes: str, place: int, spared: frozenset[int], doubts: list[Doubt]) -> Element:
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    words = re.split(r"[^a-z0-9]+", " ".join(named.get(k, "") for k in ("class", "id", "role")))
+    words = re.split(r"[^a-z0-9]+", _BESIDE.sub("", " ".join(named.get(k, "") for k in ("class", "id", "role"))))
     hidden = "hidden" in named or named.get("aria-hidden") == "true"
     silent = above.silent or tag in NOISE_TAGS or hidden
-    doubt = tag == "form"
-    if tag not in ("html", "body", "main", "article") or "comment" in words:
-        doubt |= any(NOISE_WORDS.fullmatch(w) for w in words)
+    noisy = (tag not in ("html", "body", "main", "article") or "comment" in words) and any(NOISE_WORDS.fullmatch(w) for w in words)
+    doubt = noisy or tag == "form"
     if not above.main:
         doubt |= tag == "header" or tag not in ("html", "body") and any(HEADER_WORDS.fullmatch(w) for w in words)
-    if doubt and any(words) and all(NOISE_WORDS.fullmatch(w) for w in words if w):
-        plain.add(place)
+    within, core = above.doubt, above.core
+    if doubt:
+        may_hold = not noisy or any(CONTENT_WORDS.fullmatch(w) for w in words) and not any(COMMENT_WORDS.fullmatch(w) for w in words)
+        doubts.append(Doubt(within, place, may_hold, core is not None))
+        within = len(doubts) - 1
+    elif core is None and (tag in ("article", "main") or "articlebody" in words):
+        core = within
     noise = above.noise or silent or doubt and place not in spared
-    core = above.core or not doubt and (tag in ("article", "main") or "articlebody" in words)
     main = above.main if noise else max(above.main, 2 if tag == "article" or "articlebody" in words else 1 if tag == "main" or "main" in words else 0)
     branch = above.branch
     if not noise and (tag not in TEXT_TAGS or named.get("class") or named.get("id")):
-        path = f"{page.branches[branch][1]}/{tag}.{named.get('class', '')}#{re.sub('[0-9]+', '0', named.get('id', ''))}"
+        path = _key(f"{page.branches[branch][1]}/{tag}.{named.get('class', '')}#{re.sub('[0-9]+', '0', named.get('id', ''))}")
         page.branches.append((branch, path))
         page.children.append([])
         branch = len(page.branches) - 1
-    return Element(tag, branch, noise, main, silent, core, (*above.doubtful, place) if doubt else above.doubtful)
+    return Element(tag, branch, noise, main, silent, within, core)
 
 
 def _key(text: str) -> int:
@@ -172,12 +184,12 @@ def _key(text: str) -> int:
 def _traits(html: str | None) -> tuple[int, list[tuple[int, bool, int]]]:
     """A hash of the page's texts, and what it adds to its site's tree: for each branch a presentation and its texts, as hashes."""
     page = read_page(html or "")
-    found = {(_key(path), False, _key(" ".join(tags))) for (_, path), tags in zip(page.branches, page.children)}
+    found = {(path, False, _key(" ".join(tags))) for (_, path), tags in zip(page.branches, page.children)}
     for words, branch, _ in page.blocks:
         key = _key(words)
         while branch > 0:
             parent, path = page.branches[branch]
-            found.add((_key(path), True, key))
+            found.add((path, True, key))
             branch = parent
     return _key("\n".join(words for words, *_ in page.blocks)), sorted(found)
 
@@ -188,7 +200,7 @@ def main_text(html: str | None, low: Iterable[int] | None = None) -> str:
     low = set() if low is None else set(low)
     cut = [False]
     for parent, path in page.branches[1:]:
-        cut.append(cut[parent] or _key(path) in low)
+        cut.append(cut[parent] or path in low)
     # A page that would lose everything is a copy of its siblings; the tree can't judge it.
     blocks = [b for b in page.blocks if not cut[b[1]]] or page.blocks
     # An article or main element is the main text if it has most of what the tree finds important, and not a teaser beside it.
