@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import functions as F
 
 from wormwise.llm import class_ngrams, language_id, quality_model
@@ -42,6 +43,41 @@ def test_likelihoods(spark, documents, odd_docs):
             assert score > base  # classes tell more about unseen texts than word counts alone
 
 
+def test_scores_equal_a_plain_reading(spark, documents):
+    """Word by word from the classes alone: counts, class sizes and steps are taken anew."""
+    docs = documents[["doc_id", "text"]][:150]
+    given = spark.createDataFrame(docs)
+    model, scored = class_ngrams.learn_and_score(given, F.col("doc_id") % 4 != 0, clustered=40, classes=6)
+    texts = {r.doc_id: words(r.text) for r in docs.itertuples()}
+    counts = Counter(w for i, own in texts.items() if i % 4 for w in own)
+    class_of = {xxhash.xxh64_intdigest(w): int(c) for w, c in zip(model.words, model.classes)}
+    class_of |= {r["word"] % (1 << 64): r["class"] for r in model.others.collect()}
+    class_of = {w: class_of[xxhash.xxh64_intdigest(w)] for w in counts}
+    sizes, steps, after = Counter(), Counter(), Counter()
+    for w, n in counts.items():
+        sizes[class_of[w]] += n
+    first = class_of[b"\n"]
+    for i, own in texts.items():
+        before = first
+        for w in own if i % 4 else ():
+            steps[before, class_of[w]] += 1
+            after[before] += 1
+            before = class_of[w]
+    total = counts.total()
+    unseen = 0.5 / (total + 0.5 * (len(counts) + 1))
+    for r in scored.collect():
+        score, before = 0, first
+        for w in texts[r.doc_id]:
+            if w not in counts:
+                score += math.log10(unseen)
+                continue
+            own = class_of[w]
+            smoothed = (steps[before, own] + class_ngrams.PRIOR * sizes[own] / total) / (after[before] + class_ngrams.PRIOR)
+            score += math.log10(smoothed * (1 - unseen) * counts[w] / sizes[own])
+            before = own
+        assert math.isclose(r.score, score, rel_tol=1e-9), r.doc_id
+
+
 def test_class_model_probabilities_add_up(spark):
     texts = ["a b a b c", "b a d", "c c a e f g", "a b"] * 5
     model = class_ngrams.learn(spark.createDataFrame([(t,) for t in texts], "text string"), clustered=5, classes=3)

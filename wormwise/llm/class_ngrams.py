@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
+from wormwise.llm.common import stored
 from wormwise.storage import materialize
 
 #: Words that the exchange starts the classes from, and the number of classes.
@@ -93,7 +94,7 @@ def _coded(texts: DataFrame, words: dict[bytes, int]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["learned"], *lists], ["id", "learned", "ids", "hashes"])
 
     kinds = StructType([texts.schema["id"], texts.schema["learned"]]).add("ids", ArrayType(IntegerType())).add("hashes", ArrayType(LongType()))
-    return materialize(texts.mapInArrow(code, kinds).withColumn("row", F.monotonically_increasing_id()))
+    return stored(texts.mapInArrow(code, kinds).withColumn("row", F.monotonically_increasing_id()), "coded-texts")
 
 
 def _pair_counts(rows: DataFrame, size: int, start: int) -> np.ndarray:
@@ -292,7 +293,7 @@ def learn_and_score(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
         class_of = {r["word"]: r["class"] for r in joined}
         own = np.append(own, [class_of[w] for w in numbered[clustered:].tolist()])
     frequent = np.bincount(own, count, classes)
-    classed = materialize(_classed(rows, own, count, size, others, total, distinct))
+    classed = stored(_classed(rows, own, count, size, others, total, distinct), "classed-texts")
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(classes * classes, np.int64)

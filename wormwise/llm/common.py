@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wormwise.storage import new_work_dir
+
 #: White space that separates words: space and the ASCII controls 9 to 13.
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -20,6 +22,13 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder as Parquet and read back, which takes much less room than a checkpoint."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def fold(key: Column, folds: int) -> Column:
     """A row's fold: the CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds
