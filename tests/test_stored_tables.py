@@ -82,5 +82,5 @@ def test_events_store_labels_and_whole_orders(spark, data_dir, tmp_path):
     # A label that isn't void and isn't a vendor's own order has a shipment.
     labels = platform.v2_label_rows(read_table(spark, root, "webhook_payloads")).filter("not is_void and tracking_number != ''")
     missing = labels.join(ships, "tracking_number", "left_anti").select("seq", "position")
-    flagged = spark.read.parquet(f"{tmp_path}/events/resolved").filter(F.col("is_dropship")).select("seq", "position")
+    flagged = spark.read.parquet(f"{tmp_path}/events/resolved").filter("is_dropship or order_failed").select("seq", "position")
     assert missing.join(flagged, ["seq", "position"], "left_anti").count() == 0

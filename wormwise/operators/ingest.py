@@ -197,48 +197,53 @@ def unmatched_voids(shipments: DataFrame, voids: DataFrame) -> DataFrame:
     )
 
 
-def upsert_shipments(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge ordered changes into stored shipments by tracking number.
+COALESCED = ("order_id", "carrier_code", "service_code", "label_cost")
+FROZEN = ("ship_date", "weight_entered", "dimensions_length", "dimensions_width", "dimensions_height",
+          "is_residential", "ship_to_name", "ship_to_city", "ship_to_state", "ship_to_zip")
+# What a new shipment takes from its first event under another name.
+FIRST = {"shipstation_shipment_id": "shipment_id", "shipstation_label_id": "label_id", "created_at": "received_at"}
+
+
+def merge_shipments(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge ordered changes into stored shipments by tracking number, whole rows.
 
     Coalesced columns take the last non-NULL value over stored-then-changes;
     everything else keeps its value at insert. One group-by collapses the
-    changes per key, so a redelivered number costs one partial aggregate.
+    changes per key, so a redelivered number costs one partial aggregate, and
+    the stored row travels through the join as one struct.
     """
     order = F.struct("seq", "position")
-    coalesced = ("order_id", "carrier_code", "service_code", "label_cost")
-    frozen = ("ship_date", "weight_entered", "dimensions_length", "dimensions_width", "dimensions_height",
-              "is_residential", "ship_to_name", "ship_to_city", "ship_to_state", "ship_to_zip")
     agg = changes.groupBy("tracking_number").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_c_{c}") for c in coalesced],
-        F.min_by(F.struct(*frozen), order).alias("_first"),
-    )
-    s = stored.select(
-        "tracking_number", *coalesced, *frozen, "ups_account_type", "delivery_status", "is_voided",
-        F.lit(True).alias("_stored"),
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_c_{c}") for c in COALESCED],
+        F.min_by(F.struct(*FROZEN, *FIRST.values()), order).alias("_first"), F.max("received_at").alias("_last"),
     )
-    m = s.join(agg, "tracking_number", "full_outer")
-    is_new = F.col("_stored").isNull()
-    cols = [F.col("tracking_number")]
-    for c in coalesced:
-        cols.append(F.coalesce(F.col(f"_c_{c}"), F.col(c)).alias(c))
-    for c in frozen:
-        cols.append(F.when(is_new, F.col(f"_first.{c}")).otherwise(F.col(c)).alias(c))
-    cols += [
-        F.when(is_new, account_for_tracking(F.col("tracking_number"))).otherwise(F.col("ups_account_type"))
-        .alias("ups_account_type"),
-        F.when(is_new, F.lit("pending")).otherwise(F.col("delivery_status")).alias("delivery_status"),
-        F.when(is_new, F.lit(False)).otherwise(F.col("is_voided")).alias("is_voided"),
-    ]
-    return m.select(*cols)
+    old = stored.select("tracking_number", F.struct("*").alias("_row"))
+    is_new = F.col("_row").isNull()
+    by_rule = {
+        "tracking_number": F.col("tracking_number"),
+        "ups_account_type": F.when(is_new, account_for_tracking(F.col("tracking_number"))).otherwise(F.col("_row.ups_account_type")),
+        "delivery_status": F.when(is_new, F.lit("pending")).otherwise(F.col("_row.delivery_status")),
+        **{c: F.coalesce(F.col(f"_row.{c}"), F.lit(False)) for c in ("is_voided", "is_multi_package")},
+        **{c: F.coalesce(F.col(f"_c_{c}"), F.col(f"_row.{c}")) for c in COALESCED},
+        **{c: F.when(is_new, F.col(f"_first.{FIRST.get(c, c)}")).otherwise(F.col(f"_row.{c}")) for c in (*FROZEN, *FIRST)},
+        "updated_at": F.greatest(F.col("_last"), F.col("_row.updated_at")),
+    }
+    merged = old.join(agg, "tracking_number", "full_outer")
+    return merged.select(*[by_rule.get(f.name, F.col(f"_row.{f.name}")).cast(f.dataType).alias(f.name) for f in stored.schema.fields])
+
+
+def upsert_shipments(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The columns of stored shipments that events can set, after merging ordered changes."""
+    return merge_shipments(stored, changes).select("tracking_number", *COALESCED, *FROZEN, "ups_account_type", "delivery_status", "is_voided")
 
 
 def label_shipments(events: DataFrame, docs: DataFrame) -> DataFrame:
     """Labels in the shape of V1 shipment rows: the V1 shipment that matches, else what the label tells."""
     labels = materialize(match_labels(events, docs, keep_label=True))
     matched = labels.filter("matched").select("seq", "position", *P.v1_columns(F.col("v1")))
-    carriers = P.v2_label_rows(events).select("seq", "position", "carrier_code", "service_code")
+    carriers = P.v2_label_rows(events).select("seq", "position", "carrier_code", "service_code", "label_id")
     alone = label_only_shipments(events, docs, labels).join(carriers, ["seq", "position"]).select(
-        "seq", "position", "tracking_number", "carrier_code", "service_code",
+        "seq", "position", "tracking_number", "carrier_code", "service_code", "shipment_id", "label_id",
         F.try_to_date(F.substring("ship_date", 1, 10)).alias("ship_date"), F.col("cost").alias("shipment_cost"),
         "weight_value", "weight_units", "dim_length", "ship_to_name")
     return matched.unionByName(alone, allowMissingColumns=True)
@@ -258,7 +263,10 @@ def shipment_changes(events: DataFrame, docs: DataFrame, resolved: DataFrame | N
     if resolved is None:
         resolved = resolve_order_ids(v1_events(events), docs)
     resolved = resolved.select("seq", "position", F.col("store_order_id").alias("order_id"))
-    extra = v1.select("seq", "position", "carrier_code", "service_code", "ship_date")
+    if "label_id" not in v1.columns:
+        v1 = v1.withColumn("label_id", F.lit(None).cast("string"))
+    extra = v1.select("seq", "position", "carrier_code", "service_code", "ship_date", "shipment_id", "label_id").join(
+        events.select("seq", "received_at").dropDuplicates(["seq"]), "seq")
     return norm.join(extra, ["seq", "position"]).join(resolved, ["seq", "position"], "left").withColumn(
         "ship_date", F.col("ship_date").cast("timestamp"))
 
@@ -348,11 +356,14 @@ def admit_events(events_resolved: DataFrame, voids: DataFrame, shipments: DataFr
     can only occur once exists and linked already hold, so each flag at an
     event equals "initially true, or some earlier event could set it". That
     makes the walk a pair of running ``bool_or`` windows per tracking number.
+    Events with a true ``order_failed``, if there is such a column, store nothing.
     """
     ev = events_resolved.filter(_nonempty(F.col("tracking_number")) & ~F.col("voided"))
     ev = ev.join(known_orders.select(F.col("shopify_order_id").alias("store_order_id"), F.lit(True).alias("_known")),
                  "store_order_id", "left")
     sets_exists = ~F.col("is_dropship")
+    if "order_failed" in events_resolved.columns:
+        sets_exists &= ~F.col("order_failed")
     sets_linked = sets_exists & F.coalesce(F.col("_known"), F.lit(False))
     creations = ev.select(
         "seq", "position", "source", "tracking_number", F.lit(False).alias("is_void"),
@@ -381,3 +392,27 @@ def admit_events(events_resolved: DataFrame, voids: DataFrame, shipments: DataFr
     admitted = ~(F.col("_ex") & F.col("_ln") & ~F.col("_vd"))
     return walk.filter(~F.col("is_void")).select("seq", "position", "source", "tracking_number",
                                                  admitted.alias("admitted"))
+
+
+def rejected_events(events: DataFrame, resolved: DataFrame, admitted: DataFrame) -> DataFrame:
+    """What could not be processed, with the reason: whole events (no position) and single shipments in them.
+
+    ``resolved`` tells the shipments whose platform order could not be had
+    (``order_failed``), ``admitted`` which events are due at all.
+    """
+    kind = F.col("resource_type")
+    asked = events.filter(kind.isin(P.V1_EVENT, P.V2_EVENT))
+    reason = (F.when(~_nonempty(F.col("resource_url")) | F.col("resource_url").isNull(), "no_url")
+              .when((F.col("http_status") != 200) | F.col("body").isNull(), "fetch_failed")
+              .when(V.expr(V.parse("body")).isNull(), "bad_body"))
+    none = F.lit(None)
+    whole = asked.select("seq", none.cast("int").alias("position"), kind, none.cast("string").alias("tracking_number"), reason.alias("reason"))
+    v1, v2 = P.v1_shipment_rows(events).filter(~F.col("voided")), P.v2_label_rows(events)
+    unnamed = [rows.filter(F.col("tracking_number").isNull() | (F.col("tracking_number") == "")).select(
+        "seq", "position", F.lit(name).alias("resource_type"), "tracking_number", F.lit("no_tracking_number").alias("reason"))
+        for rows, name in ((v1, P.V1_EVENT), (v2, P.V2_EVENT))]
+    due = admitted.filter("admitted").select("seq", "position")
+    failed = resolved.filter("order_failed").join(due, ["seq", "position"], "left_semi").select(
+        "seq", "position", F.when(F.col("source") == "v1", P.V1_EVENT).otherwise(P.V2_EVENT).alias("resource_type"), "tracking_number",
+        F.lit("order_failed").alias("reason"))
+    return whole.filter("reason is not null").unionByName(unnamed[0]).unionByName(unnamed[1]).unionByName(failed)

@@ -135,3 +135,10 @@ def v1_search_documents(docs: DataFrame) -> DataFrame:
 def v2_shipment_documents(docs: DataFrame) -> DataFrame:
     d = latest_documents(docs, "v2/shipments/")
     return d.select(F.col("key").alias("v2_shipment_id"), F.col("doc").alias("v2doc"))
+
+
+def failed_orders(docs: DataFrame) -> DataFrame:
+    """Platform orders that were asked for, but never with success: ``platform_order_id`` and ``order_failed``, which is true."""
+    prefix = "orders/"
+    asked = docs.filter(F.col("request_key").startswith(prefix)).groupBy(F.substr("request_key", F.lit(len(prefix) + 1)).try_cast("long").alias("platform_order_id"))
+    return asked.agg((F.count_if(F.col("http_status") == 200) == 0).alias("order_failed")).filter("order_failed and platform_order_id is not null")

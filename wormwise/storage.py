@@ -12,7 +12,9 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -89,3 +91,43 @@ class VersionedTable:
         nxt = 0 if v is None else v + 1
         df.write.mode("errorifexists").parquet(version_path(self.base, nxt))
         return read_version(self.spark, self.base, nxt)
+
+
+class KeyedTable:
+    """A stored table split by a hash of its key: changes rewrite the parts that their keys lie in and leave all others alone.
+
+    Writing uses Spark's own partition overwrite, so a replayed batch puts the
+    same rows in the same parts. Rows added with ``add`` are kept by batch.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str, parts: int = 64):
+        self.spark, self.base, self.key, self.parts = spark, base.rstrip("/"), key, parts
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that the keys of ``rows`` lie in."""
+        return sorted(r[0] for r in rows.select(self._part()).distinct().collect())
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int").alias("part")
+
+    def _write(self, rows: DataFrame, *by: str) -> None:
+        # Rebalancing splits large parts into several files and gives small ones one each.
+        rows = rows.select("*", self._part()).hint("rebalance", "part")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", *by).parquet(self.base)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the parts that they lie in."""
+        self._write(rows)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Keep the rows of one batch beside those of the others."""
+        self._write(rows.withColumn("batch", F.lit(batch).cast("long")), "batch")
+
+    def read(self, schema: StructType, parts: list[int] | None = None, upto: int | None = None) -> DataFrame:
+        """The rows of some parts or of all, of batches up to ``upto``; ``schema`` names the stored columns."""
+        fields = [f for f in schema.fields if f.name not in ("part", "batch")]
+        kept = StructType([*fields, StructField("part", IntegerType()), *([] if upto is None else [StructField("batch", LongType())])])
+        rows = self.spark.read.schema(kept).parquet(self.base)
+        if parts is not None:
+            rows = rows.where(F.col("part").isin(parts))
+        return (rows if upto is None else rows.where(F.col("batch") <= upto)).select(*[f.name for f in fields])
