@@ -6,6 +6,7 @@ same inputs are walked in order in Python, as the original handlers did.
 
 import datetime as dt
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,8 +24,27 @@ def root(data_dir):
 
 
 def test_invoice_links_and_audits_match_replay(spark, root):
-    lines = spark.read.parquet(f"{root}/invoice_csv_lines.parquet")
-    ships = spark.read.parquet(f"{root}/shipment_records.parquet")
+    check_invoice_links(spark.read.parquet(f"{root}/invoice_csv_lines.parquet"), spark.read.parquet(f"{root}/shipment_records.parquet"))
+
+
+def test_uploads_for_all_invoices_match_replay(spark):
+    """Made-up uploads of several days; those whose first line has no invoice number cover the lines of all."""
+    files = [("b", 1, 9, ["A 1", "A 2", "B 1", " 2"]), ("a", 1, 9, ["B 1", "A 9", "B 2"]), ("c", 1, 12, [" 3", "A 1", "C 9"]), ("d", 3, 1, ["C 1", "A 2", " 9"]),
+             ("e", 3, 2, ["A 9", "C 9", "C 2"]), ("f", 7, 5, [" 9", "C 9"]), ("g", 7, 6, ["A 1", " 1"]), ("h", 9, 0, ["B 3", "C 3"])]
+    rows = []
+    for name, day, hour, content in files:
+        text = ["Invoice Number,Tracking Number,Final Billed Total"] + [f"{line[:-1].strip()},1Z{line[-1]},2.50" for line in content]
+        rows += [(name, f"{name}.csv", datetime(2026, 1, day, hour, tzinfo=timezone.utc), i, line) for i, line in enumerate(text)]
+    lines = spark.createDataFrame(rows, "file_id string, file_name string, uploaded_at timestamp, line_no int, line string")
+    ships = spark.createDataFrame([("1Z1",), ("1Z2",), ("1Z3",)], "tracking_number string")
+    check_invoice_links(lines, ships)
+    of_one = {r.file_id + str(r.line_no) for r in invoices.unmatched_lines(lines, ships, "C").collect()}
+    assert of_one == {"c3", "e2", "f2", "h2"}
+    found = {r.invoice_number: (r.files, r.lines, r.unmatched_lines, float(r.unmatched_billed)) for r in invoices.unmatched_by_invoice(lines, ships).collect()}
+    assert found["C"] == (5, 6, 4, 10.0) and sum(r[1] for r in found.values()) == sum(len(f[3]) for f in files)
+
+
+def check_invoice_links(lines, ships):
     known = {r[0] for r in ships.select("tracking_number").collect()}
     recs = records(lines)
     verdicts = invoices.file_verdicts(recs, lines).filter(F.col("reason").isNull()).collect()

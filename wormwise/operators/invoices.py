@@ -113,65 +113,60 @@ def invoice_lines(lines: DataFrame) -> DataFrame:
     return type_lines(recs, accepted)
 
 
-def _upload_order(files: DataFrame) -> DataFrame:
-    """Rank accepted files by (uploaded_at, file_id). One row per file."""
-    w = Window.orderBy("uploaded_at", "file_id")
-    return files.withColumn("upload_rank", F.row_number().over(w))
+def _in_upload_order(files: DataFrame) -> DataFrame:
+    """Accepted files with ``upload``, which sorts them by time and then id, and its ``day``."""
+    return files.withColumn("upload", F.struct("uploaded_at", "file_id")).withColumn("day", F.to_date("uploaded_at"))
+
+
+def _by_day(days: DataFrame) -> DataFrame:
+    """One row with the list of a small table that has one row per day."""
+    return days.agg(F.collect_list(F.struct(*days.columns)).alias("days"))
+
+
+def _next_full_step(files: DataFrame) -> DataFrame:
+    """Per upload the first one from it on that covers all invoices.
+
+    Two levels keep every window within one day: the rest of the upload's own
+    day, then the first such upload of each later day.
+    """
+    full = F.when(F.col("first_invoice_number").isNull(), F.col("upload"))
+    rest = Window.partitionBy("day").orderBy("upload").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    days = _by_day(files.groupBy("day").agg(F.min(full).alias("first")).filter(F.col("first").isNotNull()))
+    later = F.array_min(F.transform(F.filter("days", lambda d: d["day"] > F.col("day")), lambda d: d["first"]))
+    own = files.select("upload", "day", F.min(full).over(rest).alias("own"))
+    return own.crossJoin(days).select("upload", F.coalesce("own", later).alias("next_full"))
 
 
 def link_plan(lines: DataFrame, shipments: DataFrame):
     """Decide, for every accepted line, whether and by which upload it is linked.
 
-    Returns (typed lines with ``matchable``, ``upload_rank`` and ``link_rank``,
-    ranked accepted files). ``link_rank`` is the rank of the upload whose step
-    links the line, NULL if none does. A step whose invoice number is NULL
-    covers every invoice.
+    Returns (typed lines with ``matchable``, ``upload`` and ``link``, accepted
+    files). ``link`` is the upload whose step links the line, NULL if none
+    does. A step whose invoice number is NULL covers every invoice.
     """
     recs = materialize(records(lines))
     verdicts = file_verdicts(recs, lines)
-    accepted = materialize(_upload_order(verdicts.filter(F.col("reason").isNull())))
+    accepted = materialize(_in_upload_order(verdicts.filter(F.col("reason").isNull())))
     typed = type_lines(recs, accepted)
     known = shipments.select(F.col("tracking_number").alias("_tn")).distinct()
     typed = (
         typed.join(known, typed["tracking_number"] == known["_tn"], "left")
         .withColumn("matchable", F.col("_tn").isNotNull())
         .drop("_tn")
-        .join(accepted.select("file_id", "upload_rank"), "file_id")
-    )
-    # One row per (file, invoice number) pair, and one row per upload step.
-    pairs = typed.groupBy("file_id", "upload_rank", "invoice_number").agg(F.count(F.lit(1)).alias("n_lines"))
-    steps = accepted.select("upload_rank", F.col("first_invoice_number").alias("step_invoice"))
-    seq = pairs.select(
-        "invoice_number", "upload_rank", F.lit(1).alias("kind"), "file_id"
-    ).unionByName(
-        steps.filter(F.col("step_invoice").isNotNull()).select(
-            F.col("step_invoice").alias("invoice_number"), "upload_rank",
-            F.lit(2).alias("kind"), F.lit(None).cast("string").alias("file_id"),
-        )
+        .join(accepted.select("file_id", "upload"), "file_id")
     )
+    # One row per (upload, invoice number) pair, and one row per upload step.
+    pairs = typed.select("upload", "invoice_number").distinct()
+    steps = accepted.select(F.col("first_invoice_number").alias("invoice_number"), "upload", F.lit(2).alias("kind"))
+    seq = pairs.select("invoice_number", "upload", F.lit(1).alias("kind")).unionByName(steps).filter(F.col("invoice_number").isNotNull())
     following = (
-        Window.partitionBy("invoice_number").orderBy("upload_rank", "kind")
+        Window.partitionBy("invoice_number").orderBy("upload", "kind")
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
-    seq = seq.withColumn("next_step", F.min(F.when(F.col("kind") == 2, F.col("upload_rank"))).over(following))
-    pair_links = seq.filter(F.col("kind") == 1).select("file_id", "invoice_number", "upload_rank", "next_step")
-    # Next all-invoice step at or after each upload, over the per-file table.
-    later = Window.orderBy("upload_rank").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    next_null = steps.select(
-        "upload_rank",
-        F.min(F.when(F.col("step_invoice").isNull(), F.col("upload_rank"))).over(later).alias("next_null"),
-    )
-    pair_links = pair_links.join(next_null, "upload_rank", "left").select(
-        F.col("file_id").alias("_f"), F.col("invoice_number").alias("_v"),
-        F.least("next_step", "next_null").alias("_link"),
-    )
-    typed = typed.join(
-        pair_links,
-        (typed["file_id"] == pair_links["_f"]) & typed["invoice_number"].eqNullSafe(pair_links["_v"]),
-        "left",
-    )
-    typed = typed.withColumn("link_rank", F.when(F.col("matchable"), F.col("_link"))).drop("_f", "_v", "_link")
-    return materialize(typed), accepted
+    seq = seq.withColumn("next_step", F.min(F.when(F.col("kind") == 2, F.col("upload"))).over(following)).filter(F.col("kind") == 1)
+    typed = typed.join(seq.drop("kind"), ["upload", "invoice_number"], "left").join(_next_full_step(accepted), "upload")
+    link = F.when(F.col("matchable"), F.least("next_step", "next_full"))
+    return materialize(typed.withColumn("link", link).drop("next_step", "next_full")), accepted
 
 
 def ingest_result(lines: DataFrame, shipments: DataFrame, plan=None) -> DataFrame:
@@ -179,14 +174,16 @@ def ingest_result(lines: DataFrame, shipments: DataFrame, plan=None) -> DataFram
     typed, _ = plan or link_plan(lines, shipments)
     return typed.select(
         "file_id", "line_no", "tracking_number", "invoice_number", "final_billed_total",
-        F.col("link_rank").isNotNull().alias("matched"),
+        F.col("link").isNotNull().alias("matched"),
     )
 
 
-def unmatched_lines(lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Lines with no link after every upload, with their total count on each row."""
+def unmatched_lines(lines: DataFrame, shipments: DataFrame, invoice_number: str | None = None) -> DataFrame:
+    """Lines of one invoice, or of all, with no link after every upload, with their total count on each row."""
     typed, _ = link_plan(lines, shipments)
-    rows = typed.filter(F.col("link_rank").isNull()).select(
+    if invoice_number is not None:
+        typed = typed.filter(F.col("invoice_number") == invoice_number)
+    rows = typed.filter(F.col("link").isNull()).select(
         "file_id", "line_no", "tracking_number", "invoice_number", "pickup_date", "final_billed_total"
     )
     total = rows.agg(F.count(F.lit(1)).alias("unmatched_total"))
@@ -195,6 +192,16 @@ def unmatched_lines(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_by_invoice(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per invoice number its files, lines, and number and cost of the lines without a shipment."""
+    typed, _ = link_plan(lines, shipments)
+    unlinked = F.col("link").isNull()
+    return typed.groupBy("invoice_number").agg(
+        F.count_distinct("file_id").alias("files"), F.count(F.lit(1)).alias("lines"), F.count_if(unlinked).alias("unmatched_lines"),
+        F.coalesce(F.sum(F.when(unlinked, F.col("final_billed_total"))), F.lit(0)).cast("decimal(20,2)").alias("unmatched_billed"),
+    )
+
+
 def match_lines(lines: DataFrame, shipments: DataFrame, invoice_number: str | None = None) -> DataFrame:
     """Link unlinked lines of one invoice (or all, when None) to stored shipments."""
     typed = invoice_lines(lines)
@@ -211,39 +218,30 @@ def match_lines(lines: DataFrame, shipments: DataFrame, invoice_number: str | No
 def upload_audit(lines: DataFrame, shipments: DataFrame, plan=None) -> DataFrame:
     """One audit row per accepted file, in upload order (``plan``: a ``link_plan`` result)."""
     typed, accepted = plan or link_plan(lines, shipments)
-    linked_by = typed.filter(F.col("link_rank").isNotNull()).groupBy(F.col("link_rank").alias("upload_rank")).agg(
+    linked_by = typed.filter(F.col("link").isNotNull()).groupBy(F.col("link").alias("upload")).agg(
         F.count(F.lit(1)).alias("matched_count")
     )
-    # Unlinked-after-step lines of the step's invoice stored up to this upload:
-    # per invoice, a running count over upload ranks of lines never linked.
-    never = typed.filter(F.col("link_rank").isNull()).groupBy("invoice_number", "upload_rank").agg(
+    # Lines of the step's invoice stored up to this upload and not linked by it:
+    # per invoice, a running count over uploads of lines never linked.
+    never = typed.filter(F.col("link").isNull()).groupBy("invoice_number", "upload").agg(
         F.count(F.lit(1)).alias("n")
     )
-    steps = accepted.select("file_id", "upload_rank", "first_invoice_number")
-    seq = never.select("invoice_number", "upload_rank", F.lit(1).alias("kind"), "n").unionByName(
-        steps.select(F.col("first_invoice_number").alias("invoice_number"), "upload_rank",
-                     F.lit(2).alias("kind"), F.lit(0).cast("long").alias("n"))
-    )
-    running = Window.partitionBy("invoice_number").orderBy("upload_rank", "kind").rowsBetween(
+    seq = never.select("invoice_number", "upload", F.lit(1).alias("kind"), "n").unionByName(
+        accepted.select(F.col("first_invoice_number").alias("invoice_number"), "upload", F.lit(2).alias("kind"), F.lit(0).cast("long").alias("n"))
+    ).filter(F.col("invoice_number").isNotNull())
+    running = Window.partitionBy("invoice_number").orderBy("upload", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    keyed = seq.withColumn("unmatched_count", F.sum("n").over(running)).filter(F.col("kind") == 2).select(
-        "upload_rank", "invoice_number", "unmatched_count"
-    )
-    # A step with no invoice number covers every invoice: count all unlinked lines so far.
-    everywhere = Window.orderBy("upload_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_never = never.groupBy("upload_rank").agg(F.sum("n").alias("n"))
-    all_running = steps.join(all_never, "upload_rank", "left").select(
-        "upload_rank", F.sum(F.coalesce("n", F.lit(0))).over(everywhere).alias("all_unmatched")
-    )
-    out = (
-        accepted.join(linked_by, "upload_rank", "left")
-        .join(keyed.drop("invoice_number"), "upload_rank", "left")
-        .join(all_running, "upload_rank", "left")
-    )
-    unmatched = F.when(F.col("first_invoice_number").isNull(), F.col("all_unmatched")).otherwise(
-        F.coalesce(F.col("unmatched_count"), F.lit(0))
-    )
+    keyed = seq.withColumn("of_invoice", F.sum("n").over(running)).filter(F.col("kind") == 2).select("upload", "of_invoice")
+    # A step with no invoice number covers every invoice: all unlinked lines of
+    # earlier days, and those of its own day up to it.
+    by_upload = accepted.select("upload", "day").join(never.groupBy("upload").agg(F.sum("n").alias("n")), "upload", "left").fillna(0, ["n"])
+    so_far = Window.partitionBy("day").orderBy("upload").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = _by_day(by_upload.groupBy("day").agg(F.sum("n").alias("n")))
+    earlier = F.aggregate(F.filter("days", lambda d: d["day"] < F.col("day")), F.lit(0).cast("long"), lambda total, d: total + d["n"])
+    everywhere = by_upload.withColumn("today", F.sum("n").over(so_far)).crossJoin(days).select("upload", (F.col("today") + earlier).alias("of_all"))
+    out = accepted.join(linked_by, "upload", "left").join(keyed, "upload", "left").join(everywhere, "upload")
+    unmatched = F.when(F.col("first_invoice_number").isNull(), F.col("of_all")).otherwise(F.coalesce("of_invoice", F.lit(0)))
     return out.select(
         "file_id",
         F.col("first_invoice_number").alias("invoice_number"),

@@ -15,7 +15,6 @@ from wormwise.sources.tables import read_table
 # Default report windows of the standard weekly run.
 DASHBOARD_RANGE = ("2025-10-01", "2025-12-31")
 RECON_RANGE = ("2025-11-01", "2025-11-30")
-WEEKLY_CLOSE_RANGE = ("2025-12-01", "2025-12-08")
 POLL_AS_OF = "2026-01-05 18:00:00"
 
 
@@ -35,8 +34,12 @@ def invoice_matching(spark: SparkSession, root: str, invoice_number: str | None
     return inv.match_lines(_t(spark, root, "invoice_csv_lines"), _t(spark, root, "shipment_records"), invoice_number)
 
 
-def unmatched_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
-    return inv.unmatched_lines(_t(spark, root, "invoice_csv_lines"), _t(spark, root, "shipment_records"))
+def unmatched_invoice_lines(spark: SparkSession, root: str, invoice_number: str | None = None) -> DataFrame:
+    return inv.unmatched_lines(_t(spark, root, "invoice_csv_lines"), _t(spark, root, "shipment_records"), invoice_number)
+
+
+def unmatched_by_invoice(spark: SparkSession, root: str) -> DataFrame:
+    return inv.unmatched_by_invoice(_t(spark, root, "invoice_csv_lines"), _t(spark, root, "shipment_records"))
 
 
 def invoice_upload_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -65,3 +65,10 @@ def invoice_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed invoice files of ``root`` into stored invoice lines."""
     job = InvoiceIngest(spark, root, read_table(spark, root, "shipment_records"), new_work_dir(spark, "invoice-ingest"))
     return job.run()
+
+
+def invoice_upload_audit_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed invoice files of ``root``; returns the audit of each accepted file."""
+    job = InvoiceIngest(spark, root, read_table(spark, root, "shipment_records"), new_work_dir(spark, "invoice-audit"))
+    job.run()
+    return read_version(spark, job.audits, latest_version(spark, job.audits))
