@@ -105,14 +105,27 @@ def type_lines(recs: DataFrame, accepted: DataFrame) -> DataFrame:
     return typed.select(*cols)
 
 
-def invoice_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines of every accepted file, one row per (file_id, line_no)."""
-    recs = materialize(records(lines))
-    verdicts = file_verdicts(recs, lines)
-    accepted = verdicts.filter(F.col("reason").isNull())
+def invoice_lines(lines: DataFrame, shipments: DataFrame | None = None) -> DataFrame:
+    """Typed lines of every accepted file, one row per (file_id, line_no).
+
+    With ``shipments`` only the lines of their tracking numbers are typed, and
+    nothing is copied: the rest of the text is read just to judge its files.
+    """
+    recs = records(lines)
+    if shipments is None:
+        recs = materialize(recs)
+    accepted = file_verdicts(recs, lines).filter(F.col("reason").isNull())
+    if shipments is not None:
+        recs = recs.join(shipments.select("tracking_number"), "tracking_number", "left_semi")
     return type_lines(recs, accepted)
 
 
+def stored_line_count(lines: DataFrame) -> DataFrame:
+    """One row: the number of lines in accepted files, without typing them."""
+    accepted = file_verdicts(records(lines), lines).filter(F.col("reason").isNull())
+    return accepted.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("n"))
+
+
 def _in_upload_order(files: DataFrame) -> DataFrame:
     """Accepted files with ``upload``, which sorts them by time and then id, and its ``day``."""
     return files.withColumn("upload", F.struct("uploaded_at", "file_id")).withColumn("day", F.to_date("uploaded_at"))

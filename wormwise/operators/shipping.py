@@ -71,13 +71,13 @@ def shipping_by_state(shipments: DataFrame, start_date=None, end_date=None) -> D
     )
 
 
-def platform_stats(orders: DataFrame, shipments: DataFrame, lines: DataFrame) -> DataFrame:
-    """Headline counts as one row: three one-row aggregates side by side."""
+def platform_stats(orders: DataFrame, shipments: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Headline counts as one row: three one-row tables side by side; ``invoice_lines`` has the number of lines as ``n``."""
     live = shipments.filter(~F.col("is_voided"))
     pending = (F.col("carrier_code") == "ups") & ~F.col("delivery_status").isin("delivered", "returned")
     a = orders.agg(F.count(F.lit(1)).alias("orders"))
     b = live.agg(F.count(F.lit(1)).alias("shipments"), count_when(pending).alias("pending_tracking"))
-    c = lines.agg(F.count(F.lit(1)).alias("invoice_lines"))
+    c = invoice_lines.select(F.col("n").alias("invoice_lines"))
     return a.crossJoin(b).crossJoin(c).select("orders", "shipments", "invoice_lines", "pending_tracking")
 
 

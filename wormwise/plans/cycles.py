@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wormwise.functions.columns import join_same
 from wormwise.operators import planning as plan
 from wormwise.operators import reconciliation as rec
 from wormwise.operators import sales as sales_ops
 from wormwise.plans import planning as planning_plans
 from wormwise.plans import sales as sales_plans
 from wormwise.plans import shipping as shipping_plans
-from wormwise.streaming.common import new_work_dir
+from wormwise.storage import VersionedTable, new_work_dir
 
 WEEKLY_CLOSE = ("2025-12-01", "2025-12-08")
 AS_OF = planning_plans.AS_OF
@@ -37,8 +38,7 @@ def weekly_reconciliation_report(spark: SparkSession, root: str, start_date=WEEK
     copy, so the join runs a single time.
     """
     out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "weekly-close")
-    recon = shipping_plans.reconciliation(spark, root)
-    rows = rec.filter_reconciliation(recon, start_date, end_date)
+    rows = shipping_plans.reconciled_between(spark, root, start_date, end_date)
     rows.write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     ordered = rec.report_detail(stored).orderBy(
@@ -48,12 +48,15 @@ def weekly_reconciliation_report(spark: SparkSession, root: str, start_date=WEEK
     return ordered
 
 
-def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: str | None = None,
+                        snapshot_dir: str | None = None) -> DataFrame:
     """The weekly cycle: load posted inputs, rebuild store weeks, plan, snapshot, score.
 
     Inputs become stored tables first, the planners read those tables, and the
     result is one row per site and planned Wednesday with this week's
-    forecast, recommended pour and the snapshot's accuracy beside it.
+    forecast, recommended pour and accuracy so far beside it, and that of the
+    latest earlier forecast. Forecasts are kept in ``snapshot_dir``: give the
+    same folder each week, and each run scores those of the runs before it.
     """
     out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "planning")
     posts = spark.read.parquet(f"{root.rstrip('/')}/form_posts.parquet")
@@ -69,14 +72,19 @@ def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: st
     means = plan.site_means(posts, t["store_weeks"])
     means.write.parquet(f"{out}/means")
     means = spark.read.parquet(f"{out}/means")
-    snapshot = plan.snapshot_rows(plan.weekly_forecast(t["vendor_forecast"], means, as_of))
-    snapshot.write.parquet(f"{out}/forecast_snapshot")
-    snapshot = spark.read.parquet(f"{out}/forecast_snapshot")
-    accuracy = plan.forecast_accuracy(snapshot, t["store_weeks"], t["pour_log"], as_of)
+    stored = VersionedTable(spark, f"{snapshot_dir or out}/forecast_snapshots")
+    snapshots = stored.commit(plan.save_snapshot(stored.latest(), plan.snapshot_rows(plan.weekly_forecast(t["vendor_forecast"], means, as_of))))
+    plan.forecast_accuracy(snapshots, t["store_weeks"], t["pour_log"], as_of).write.parquet(f"{out}/forecast_accuracy")
+    accuracy = spark.read.parquet(f"{out}/forecast_accuracy")
+    week = F.trunc(F.to_date(F.lit(as_of)), "week")
+    snapshot = snapshots.filter(F.col("week_start") == week)
+    earlier = accuracy.filter(F.col("week_start") < week).groupBy("site_id").agg(
+        F.max("week_start").alias("previous_week"), F.max_by("overall_pct", "week_start").alias("previous_pct"))
     pours = plan.pour_plan(t["vendor_forecast"], means, as_of)
     summary = plan.demand_summary(t["vendor_forecast"], means, t["pour_log"], as_of)
-    result = pours.join(snapshot.select("site_id", "week_start", "forecasted_demand", "pour_recommended"), "site_id") \
-        .join(summary.select("site_id", "weekly_demand", "weeks_of_inventory"), "site_id", "left") \
-        .join(accuracy.select("site_id", "week_start", "overall_pct"), ["site_id", "week_start"], "left")
+    result = join_same(pours, snapshot.select("site_id", "week_start", "forecasted_demand", "pour_recommended"), ["site_id"], "inner")
+    result = join_same(result, summary.select("site_id", "weekly_demand", "weeks_of_inventory"), ["site_id"], "left")
+    result = join_same(result, accuracy.select("site_id", "week_start", "overall_pct"), ["site_id", "week_start"], "left")
+    result = join_same(result, earlier, ["site_id"], "left")
     result.write.parquet(f"{out}/pour_plan")
     return spark.read.parquet(f"{out}/pour_plan").orderBy("site_id", "wednesday")

@@ -6,7 +6,9 @@ Each takes (spark, root) with ``root`` the folder of Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wormwise.functions.columns import in_midnight_range
 from wormwise.operators import invoices as inv
 from wormwise.operators import reconciliation as rec
 from wormwise.operators import shipping as shp
@@ -57,20 +59,26 @@ def reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconciled_between(spark: SparkSession, root: str, start_date: str | None, end_date: str | None, invoice_number: str | None = None) -> DataFrame:
+    """Reconciliation rows of a ship-date range; only the invoice lines of its shipments are typed."""
+    shipments = _t(spark, root, "shipment_records").filter(in_midnight_range(F.col("ship_date"), start_date, end_date))
+    lines = inv.invoice_lines(_t(spark, root, "invoice_csv_lines"), shipments)
+    return rec.filter_reconciliation(rec.reconcile(shipments, _t(spark, root, "order_records"), lines), start_date, end_date, invoice_number)
+
+
 def reconciliation_filter(spark: SparkSession, root: str, start_date=RECON_RANGE[0], end_date=RECON_RANGE[1],
                           invoice_number=None) -> DataFrame:
-    return rec.filter_reconciliation(reconciliation(spark, root), start_date, end_date, invoice_number)
+    return reconciled_between(spark, root, start_date, end_date, invoice_number)
 
 
 def reconciliation_summary(spark: SparkSession, root: str, start_date=RECON_RANGE[0], end_date=RECON_RANGE[1],
                            invoice_number=None) -> DataFrame:
-    rows = rec.filter_reconciliation(reconciliation(spark, root), start_date, end_date, invoice_number)
-    return rec.summarize(rows)
+    return rec.summarize(reconciled_between(spark, root, start_date, end_date, invoice_number))
 
 
 def platform_stats(spark: SparkSession, root: str) -> DataFrame:
     return shp.platform_stats(_t(spark, root, "order_records"), _t(spark, root, "shipment_records"),
-                              invoice_lines(spark, root))
+                              inv.stored_line_count(_t(spark, root, "invoice_csv_lines")))
 
 
 def shipping_summary(spark: SparkSession, root: str, start_date=DASHBOARD_RANGE[0], end_date=DASHBOARD_RANGE[1]):
