@@ -187,7 +187,11 @@ def _join_classes(rows: DataFrame, own: np.ndarray, start: int, table: np.ndarra
             pair = _steps(known, first) * classes + _steps(known[::-1], first)[::-1]
             listed = np.append(hashes.flatten().to_numpy(), 0)
             word = np.where(flat < 0, listed[np.where(flat < 0, begins - 1 - flat, -1)], numbered[np.maximum(flat, 0)])
-            yield pa.RecordBatch.from_pydict({"word": word[places], "pair": pair[places].astype(np.int32)})
+            word, pair = word[places], pair[places].astype(np.int32)
+            order = np.lexsort((pair, word))
+            word, pair = word[order], pair[order]
+            first_of = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (pair[1:] != pair[:-1]))[:len(word)])
+            yield pa.RecordBatch.from_pydict({"word": word[first_of], "pair": pair[first_of], "times": np.diff(np.append(first_of, len(word))).astype(np.int64)})
 
     steps, sizes = np.log(np.maximum(_smooth(table), 1e-12)), table.sum(0)
 
@@ -201,7 +205,9 @@ def _join_classes(rows: DataFrame, own: np.ndarray, start: int, table: np.ndarra
             fit[:, sizes == 0] = -np.inf
             yield pa.RecordBatch.from_pydict({"word": batch["word"], "class": fit.argmax(1).astype(np.int32), "n": batch["n"]})
 
-    seen = rows.select("ids", "hashes").mapInArrow(around, "word long, pair int").groupBy("word", "pair").agg(F.count("*").alias("times"))
+    # The tasks have counted already, so one shuffle by word serves both steps.
+    seen = rows.select("ids", "hashes").mapInArrow(around, "word long, pair int, times long").repartition("word")
+    seen = seen.groupBy("word", "pair").agg(F.sum("times").alias("times"))
     words = seen.groupBy("word").agg(F.sum("times").alias("n"), F.collect_list(F.struct("pair", "times")).alias("seen"))
     return materialize(words.mapInArrow(choose, "word long, class int, n long"))
 
