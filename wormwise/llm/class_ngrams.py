@@ -29,7 +29,7 @@ from wormwise.storage import materialize
 CLUSTERED_WORDS = 2_048
 CLASSES = 64
 #: Frequent words that every task knows by number; the classes of all others are joined in a shuffle.
-NUMBERED_WORDS = 200_000
+NUMBERED_WORDS = 120_000
 SWEEPS = 6
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
