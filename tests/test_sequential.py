@@ -1,7 +1,7 @@
 """Order-dependent jobs checked against a plain one-event-at-a-time replay.
 
 The Spark jobs derive these results with windows and group-bys; here the
-same inputs are walked in order in Python, as the original handlers did.
+same inputs are walked in order in Python.
 """
 
 import datetime as dt
