@@ -40,16 +40,21 @@ def _last_by_key(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in cols])
 
 
-def vendor_forecasts(posts: DataFrame) -> DataFrame:
+def _vendor_entries(posts: DataFrame) -> DataFrame:
+    """Every posted forecast of a planned SKU."""
     rows = dated_entries(posts, "vendor-forecast").select(
-        "seq", "site_id", "position", F.col("entry.sku").alias("sku"),
+        "seq", "received_at", "site_id", "position", F.col("entry.sku").alias("sku"),
         F.try_to_date(F.col("entry.month")).alias("forecast_month"),
         _int_text(F.col("entry.units")).alias("sku_units"),
         F.coalesce(F.nullif(F.col("entry.source"), F.lit("")), F.lit("api")).alias("source"),
     )
     cups = F.create_map(*[x for k, v in VENDOR_CUPS_PER_SKU.items() for x in (F.lit(k), F.lit(v))])
     rows = rows.withColumn("cups_per_sku", F.coalesce(F.try_element_at(cups, F.col("sku")), F.lit(0)))
-    rows = rows.filter(F.col("cups_per_sku") != 0)
+    return rows.filter(F.col("cups_per_sku") != 0)
+
+
+def vendor_forecasts(posts: DataFrame) -> DataFrame:
+    rows = _vendor_entries(posts)
     keys = ["site_id", "forecast_month", "sku"]
     last = _last_by_key(rows, keys, ["sku_units", "source"])
     first = rows.groupBy(*keys).agg(F.min_by("cups_per_sku", F.struct("seq", "position")).alias("cups_per_sku"))
@@ -60,14 +65,17 @@ def vendor_forecasts(posts: DataFrame) -> DataFrame:
     )
 
 
-def marketplace_months(posts: DataFrame) -> DataFrame:
-    rows = dated_entries(posts, "marketplace-months").select(
-        "seq", "site_id", "position", F.try_to_date(F.col("entry.month")).alias("sales_month"),
+def _marketplace_entries(posts: DataFrame) -> DataFrame:
+    return dated_entries(posts, "marketplace-months").select(
+        "seq", "received_at", "site_id", "position", F.try_to_date(F.col("entry.month")).alias("sales_month"),
         F.coalesce(_int_text(F.col("entry.units")), F.lit(0)).alias("units_sold"),
         lenient_decimal(F.col("entry.revenue"), 12, 2).alias("revenue"),
         F.coalesce(_int_text(F.col("entry.active_days")), F.lit(0)).alias("active_days"),
     )
-    out = _last_by_key(rows, ["site_id", "sales_month"], ["units_sold", "revenue", "active_days"])
+
+
+def marketplace_months(posts: DataFrame) -> DataFrame:
+    out = _last_by_key(_marketplace_entries(posts), ["site_id", "sales_month"], ["units_sold", "revenue", "active_days"])
     return out.select(
         "site_id", "sales_month", F.col("units_sold").cast("int").alias("units_sold"),
         F.col("revenue").cast("decimal(12,2)").alias("revenue"), F.col("active_days").cast("int").alias("active_days"),
@@ -201,20 +209,21 @@ def demand_summary(forecasts: DataFrame, means: DataFrame, pours: DataFrame, as_
     )
 
 
+def _week_demand() -> dict[str, Column]:
+    """One week's demand per channel, its total and the pour, from a site's ``vendor_cups`` of the month and its means."""
+    chewy = js_round(F.coalesce(F.col("vendor_cups"), F.lit(0)) / F.lit(WEEKS_PER_MONTH))
+    amazon = js_round(F.col("market_mean_all") / F.lit(WEEKS_PER_MONTH))
+    shop = js_round(F.col("store_mean_12"))
+    total = chewy + amazon + shop
+    return {"chewy_demand": chewy, "amazon_demand": amazon, "shopify_demand": shop, "forecasted_demand": total, "pour_recommended": _target(total)}
+
+
 def weekly_forecast(forecasts: DataFrame, means: DataFrame, as_of: str) -> DataFrame:
     """This week's demand; the vendor month is the month of as_of, not of its Monday."""
     day = F.to_date(_as_of(as_of))
     vendor = _vendor_cups_in_month(forecasts, F.trunc(day, "month"))
     base = join_same(means, vendor, ["site_id"], "left")
-    chewy = js_round(F.coalesce(F.col("vendor_cups"), F.lit(0)) / F.lit(WEEKS_PER_MONTH))
-    amazon = js_round(F.col("market_mean_all") / F.lit(WEEKS_PER_MONTH))
-    shop = js_round(F.col("store_mean_12"))
-    total = chewy + amazon + shop
-    return base.select(
-        "site_id", F.trunc(day, "week").alias("week_start"), chewy.cast("int").alias("chewy_demand"),
-        amazon.cast("int").alias("amazon_demand"), shop.cast("int").alias("shopify_demand"),
-        total.cast("int").alias("forecasted_demand"), _target(total).cast("int").alias("pour_recommended"),
-    )
+    return base.select("site_id", F.trunc(day, "week").alias("week_start"), *[c.cast("int").alias(name) for name, c in _week_demand().items()])
 
 
 def snapshot_rows(forecast: DataFrame) -> DataFrame:
@@ -268,17 +277,76 @@ def forecast_accuracy(snapshots: DataFrame, store_weeks: DataFrame, pours: DataF
     poured = weekly_pours(pours, as_of, n).select(
         "site_id", "week_start", F.col("total_poured").alias("actual_poured"),
         F.col("sellable_cups").alias("actual_sellable"))
-    out = join_same(join_same(snaps, store, ["site_id", "week_start"], "left"), poured, ["site_id", "week_start"], "left")
+    return _beside_actuals(snaps, store, poured).select(
+        "site_id", "week_start", "forecasted_demand", "actual_store_cups", "actual_poured", "actual_sellable", "overall_pct",
+        "store_variance", "pour_variance")
+
+
+def _beside_actuals(forecasts: DataFrame, store: DataFrame, poured: DataFrame) -> DataFrame:
+    """Weekly forecasts with that week's store cups and pours, 0 where there are none, and the variances."""
+    out = join_same(join_same(forecasts, store, ["site_id", "week_start"], "left"), poured, ["site_id", "week_start"], "left")
     actual_store = F.coalesce(F.col("actual_store_cups"), F.lit(0))
     actual_poured = F.coalesce(F.col("actual_poured"), F.lit(0)).cast("long")
     estimate = actual_store + F.col("chewy_demand") + F.col("amazon_demand")
     fd = F.col("forecasted_demand")
     pct = F.when(fd > 0, js_round((estimate - fd) / fd.cast("double") * 100)).otherwise(0)
     return out.select(
-        "site_id", "week_start", fd.cast("int").alias("forecasted_demand"),
+        *[c for c in forecasts.columns if c != "forecasted_demand"], fd.cast("int").alias("forecasted_demand"),
         actual_store.cast("int").alias("actual_store_cups"), actual_poured.alias("actual_poured"),
         F.coalesce(F.col("actual_sellable"), F.lit(0)).cast("long").alias("actual_sellable"),
         pct.cast("int").alias("overall_pct"),
         (actual_store - F.col("shopify_demand")).cast("int").alias("store_variance"),
         (actual_poured - F.col("pour_recommended")).cast("long").alias("pour_variance"),
     )
+
+
+def _weeks(first: Column, last: Column) -> Column:
+    """The Mondays from ``first`` to ``last``, none if they lie the other way round."""
+    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
+
+
+def _known_by_week(entries: DataFrame, keys: list[str], value: str, first: Column, last: Column) -> DataFrame:
+    """What a table of posted ``entries`` held at the start of each Monday ``week_start``: the last entry received before, per key.
+
+    An entry holds from the first Monday after it came in until one with a
+    greater (seq, position) is known. Entries are reduced to one per key and
+    Monday first, so the window over a key is no longer than the weeks.
+    """
+    order = F.struct("seq", "position")
+    seen = entries.withColumn("since", F.next_day(F.to_date("received_at"), "Mon")).groupBy(*keys, "since").agg(
+        F.max(order).alias("at"), F.max_by(value, order).alias(value))
+    later = Window.partitionBy(*keys).orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    seen = seen.withColumn("until", F.min("since").over(later))
+    weeks = _weeks(F.greatest("since", first), F.least(F.date_sub("until", 7), last))
+    return seen.select(*keys, value, F.explode(weeks).alias("week_start"))
+
+
+def forecast_backtest(posts: DataFrame, store_weeks: DataFrame, first_week: str, last_week: str) -> DataFrame:
+    """The forecast that each site would have had every Monday, from what was known then, beside what happened.
+
+    Posts count from the first Monday after they came in, store weeks from the
+    Monday after them, so later data never changes an earlier forecast.
+    """
+    first, last = F.to_date(F.lit(first_week)), F.to_date(F.lit(last_week))
+    key = ["site_id", "week_start"]
+    vendor = _vendor_entries(posts).withColumn("cups", F.col("sku_units") * F.col("cups_per_sku"))
+    vendor = _known_by_week(vendor, ["site_id", "forecast_month", "sku"], "cups", first, last)
+    vendor = vendor.filter(F.col("forecast_month") == F.trunc("week_start", "month")).groupBy(*key).agg(F.sum("cups").alias("vendor_cups"))
+    market = _known_by_week(_marketplace_entries(posts), ["site_id", "sales_month"], "units_sold", first, last)
+    market = trailing_positive_mean(market, key, "sales_month", "units_sold", None).withColumnRenamed("mean", "market_mean_all")
+    # A week with sales is among the latest twelve until the twelfth one after it is known.
+    replaced = F.lead("week_start", STORE_WEEKS).over(Window.partitionBy("site_id").orderBy("week_start"))
+    recent = store_weeks.filter("hornworm_cups > 0").select("site_id", "hornworm_cups", F.col("week_start").alias("sold"), replaced.alias("until"))
+    recent = recent.select("site_id", "hornworm_cups", F.explode(
+        _weeks(F.greatest(F.date_add("sold", 7), first), F.least("until", last))).alias("week_start"))
+    store = recent.groupBy(*key).agg(F.avg(F.col("hornworm_cups").cast("double")).alias("store_mean_12"))
+    base = posts.select("site_id").union(store_weeks.select("site_id")).distinct().select("site_id", F.explode(_weeks(first, last)).alias("week_start"))
+    for known in (vendor, market, store):
+        base = join_same(base, known, key, "left")
+    forecasts = base.fillna(0.0, ["market_mean_all", "store_mean_12"]).select(*key, *[c.cast("int").alias(name) for name, c in _week_demand().items()])
+    poured = pour_log(posts).groupBy("site_id", monday(F.col("pour_date")).alias("week_start")).agg(
+        F.sum(F.col("cups_24ct") + F.col("cups_12ct")).alias("actual_poured"), F.sum("sellable_cups").alias("actual_sellable"))
+    sold = store_weeks.select(*key, F.col("hornworm_cups").alias("actual_store_cups"))
+    return _beside_actuals(forecasts, sold, poured).select(
+        *key, "chewy_demand", "amazon_demand", "shopify_demand", "forecasted_demand", "pour_recommended", "actual_store_cups", "actual_poured",
+        "overall_pct", "store_variance", "pour_variance")

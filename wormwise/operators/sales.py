@@ -261,6 +261,25 @@ def enrich_orders(orders: DataFrame, catalog: DataFrame, keys=("id",), carry=())
     )
 
 
+def product_margins(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per variant on any order line: orders, units, revenue, cost of goods and margin at today's unit cost.
+
+    Lines without a variant share one row. Cost and margin are NULL where the
+    catalog knows no cost. Lines are summed per variant and order first, so a
+    best-seller is spread over its orders, and only sums meet the catalog.
+    """
+    qty = F.coalesce(F.col("line.quantity"), F.lit(0))
+    price = F.coalesce(F.col("line.price").try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)"))
+    lines = orders.select("id", F.explode("line_items").alias("line")).select(
+        "id", F.col("line.variant_id").alias("variant_id"), qty.alias("units"), (price * qty).alias("revenue"))
+    per_order = lines.groupBy("variant_id", "id").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    sold = per_order.groupBy("variant_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").cast("long").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    cogs = (F.col("unit_cost") * F.col("units")).cast(MONEY_SUM)
+    return sold.join(catalog.select("variant_id", "sku", "unit_cost"), "variant_id", "left").select(
+        "variant_id", "sku", "orders", "units", "revenue", cogs.alias("cogs"), (F.col("revenue") - cogs).cast(MONEY_SUM).alias("margin"))
+
+
 def weekly_store_demand(orders: DataFrame, product_tags: DataFrame) -> DataFrame:
     """Per (site, Monday week): orders, line revenue, hornworm and silkworm units.
 

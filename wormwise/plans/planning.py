@@ -12,6 +12,7 @@ from wormwise.sources.form_posts import rejected_posts
 from wormwise.sources.tables import read_table
 
 AS_OF = "2026-07-01 12:00:00"
+BACKTEST_WEEKS = ("2025-07-07", "2026-06-22")
 PAYROLL_WEEK = "2026-06-29"
 PRODUCTION_RANGE = ("2026-03-01", "2026-05-31")
 
@@ -87,6 +88,10 @@ def forecast_accuracy(spark: SparkSession, root: str, as_of=AS_OF, snapshots: Da
     return plan.forecast_accuracy(snaps, sales.store_demand_backfill(spark, root), pour_log_sync(spark, root), as_of)
 
 
+def forecast_backtest(spark: SparkSession, root: str, first_week=BACKTEST_WEEKS[0], last_week=BACKTEST_WEEKS[1]) -> DataFrame:
+    return plan.forecast_backtest(_posts(spark, root), sales.store_demand_backfill(spark, root), first_week, last_week)
+
+
 def payroll_week_save(spark: SparkSession, root: str) -> DataFrame:
     saved, _ = pay.save_week(_posts(spark, root), read_table(spark, root, "staff"))
     return saved

@@ -82,6 +82,10 @@ def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
     return ops.enrich_orders(current_store_orders(spark, root, store.ENRICH_FIELDS), catalog_lookups(spark, root))
 
 
+def product_margins(spark: SparkSession, root: str) -> DataFrame:
+    return ops.product_margins(current_store_orders(spark, root, store.LINE_FIELDS), catalog_lookups(spark, root))
+
+
 def weekly_store_demand(spark: SparkSession, root: str, start_ts=DEMAND_FROM, end_ts=PLANNING_AS_OF):
     orders = store.created_between(current_store_orders(spark, root, store.DEMAND_FIELDS), start_ts, end_ts)
     return ops.weekly_store_demand(orders, store.product_tags(read_table(spark, root, "catalog_variants")))

@@ -32,7 +32,7 @@ def entries(posts: DataFrame, endpoint: str) -> DataFrame:
     field = _LIST_FIELD[endpoint]
     docs = parsed_posts(posts, endpoint)
     return docs.select(
-        "seq", "site_id", "doc", F.posexplode(F.col(f"doc.{field}")).alias("position", "entry")
+        "seq", "site_id", "received_at", "doc", F.posexplode(F.col(f"doc.{field}")).alias("position", "entry")
     )
 
 
