@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wormwise.functions import variant as V
+from wormwise.functions.columns import tenths_ratio
 
 NOT_FOUND_CODE = "151044"
 TERMINAL = ("delivered", "returned")
@@ -183,8 +184,20 @@ def fold_polls(shipments: DataFrame, parsed: DataFrame) -> DataFrame:
     static_ok = base.filter(~F.col("is_voided") & (F.col("carrier_code") == CARRIER)
                             & ~F.col("delivery_status").isin(*TERMINAL)).select(
         "tracking_number", "ship_date", F.col("promised_delivery_date").alias("_p0"))
-    r = parsed.filter(~F.col("fetch_status").isin("error", "not_found")).join(static_ok, "tracking_number")
-    r = r.filter(F.col("ship_date") > F.col("received_at") - F.expr(f"INTERVAL {POLL_HORIZON_DAYS} DAYS"))
+    r = _in_time(_usable(parsed).join(static_ok, "tracking_number"))
+    return _apply_polls(base, r).drop("first_promise")
+
+
+def _usable(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(~F.col("fetch_status").isin("error", "not_found"))
+
+
+def _in_time(polls: DataFrame) -> DataFrame:
+    return polls.filter(F.col("ship_date") > F.col("received_at") - F.expr(f"INTERVAL {POLL_HORIZON_DAYS} DAYS"))
+
+
+def _apply_polls(base: DataFrame, r: DataFrame) -> DataFrame:
+    """State of the shipments ``base`` after polls ``r`` that are due but for an earlier terminal status; ``_p0`` is the promise before them."""
     by_seq = Window.partitionBy("tracking_number").orderBy("seq")
     before = by_seq.rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("_terminal_before", F.coalesce(
@@ -197,6 +210,7 @@ def fold_polls(shipments: DataFrame, parsed: DataFrame) -> DataFrame:
         F.max_by(F.struct("delivery_status", "_late"), "seq").alias("_last"),
         F.max_by("actual_delivery", F.when(F.col("actual_delivery").isNotNull(), F.col("seq"))).alias("_act"),
         F.max_by("scheduled_delivery", F.when(F.col("scheduled_delivery").isNotNull(), F.col("seq"))).alias("_sch"),
+        F.min_by("scheduled_delivery", F.when(F.col("scheduled_delivery").isNotNull(), F.col("seq"))).alias("_first_sch"),
         F.count(F.lit(1)).alias("_n"),
     )
     out = base.join(folded, "tracking_number", "left")
@@ -208,4 +222,56 @@ def fold_polls(shipments: DataFrame, parsed: DataFrame) -> DataFrame:
         F.coalesce("_act", "actual_delivery_date").alias("actual_delivery_date"),
         F.when(applied, F.col("_last._late")).otherwise(F.col("is_late")).alias("is_late"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("polls_applied"),
+        F.coalesce("promised_delivery_date", "_first_sch").alias("first_promise"),
     )
+
+
+def delivery_state(stored: DataFrame, shipments: DataFrame, effective: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Delivery state of ``shipments`` from the feed of label events and that of carrier responses.
+
+    ``stored`` are the shipments before all events, ``effective`` the events
+    that changed one: tracking_number, received_at, seq, position,
+    carrier_code, is_void. A response meets its shipment as the events received
+    up to then left it. The first response for a new shipment of the carrier's
+    own numbers sets its first promise, once the shipment exists; all others
+    are polls. The window over a tracking number holds its events and responses.
+    """
+    own = F.upper(F.substring("tracking_number", 1, 2)) == "1Z"
+    known = stored.select("tracking_number", F.col("carrier_code").alias("_carrier0"), F.col("is_voided").alias("_void0"), F.lit(True).alias("_stored"))
+    base = shipments.select("tracking_number", "ship_date", "delivery_status", "promised_delivery_date", "actual_delivery_date", "is_late").join(
+        known, "tracking_number", "left")
+    firsts = parsed.filter(own).groupBy("tracking_number").agg(
+        F.min_by(F.struct("seq", "scheduled_delivery", "delivery_status", "actual_delivery"), "seq").alias("_first"))
+    base = base.join(firsts, "tracking_number", "left").withColumn("_seed", F.when(F.col("_stored").isNull(), F.col("_first")))
+    promised = F.col("_seed.scheduled_delivery").isNotNull()
+    base = base.select(
+        "tracking_number", "ship_date", "_carrier0", "_void0", "_stored", F.col("_seed.seq").alias("_seed_seq"),
+        F.when(promised, F.col("_seed.delivery_status")).otherwise(F.col("delivery_status")).alias("delivery_status"),
+        F.coalesce("_seed.scheduled_delivery", "promised_delivery_date").alias("promised_delivery_date"),
+        F.when(promised, F.col("_seed.actual_delivery")).otherwise(F.col("actual_delivery_date")).alias("actual_delivery_date"),
+        F.when(~promised, F.col("is_late")).alias("is_late"))
+    polls = _usable(parsed).select("tracking_number", "received_at", F.struct("seq", "delivery_status", "scheduled_delivery", "actual_delivery").alias("poll"))
+    feed = polls.unionByName(effective.select("tracking_number", "received_at", F.struct("seq", "position").alias("event"), "carrier_code", "is_void"),
+                             allowMissingColumns=True)
+    so_far = Window.partitionBy("tracking_number").orderBy("received_at", F.col("poll").isNotNull(), "event", "poll.seq").rowsBetween(Window.unboundedPreceding, 0)
+    feed = feed.select("tracking_number", "received_at", "poll", F.last("carrier_code", ignorenulls=True).over(so_far).alias("carrier_code"),
+                       F.max("is_void").over(so_far).alias("is_void"), F.count("event").over(so_far).alias("events"))
+    before = base.filter(~F.col("delivery_status").isin(*TERMINAL)).select(
+        "tracking_number", "ship_date", "_carrier0", "_void0", "_stored", "_seed_seq", F.col("promised_delivery_date").alias("_p0"))
+    due = feed.filter(F.col("poll").isNotNull()).join(before, "tracking_number").filter(
+        (F.col("_stored") | (F.col("events") > 0)) & (F.coalesce("carrier_code", "_carrier0") == CARRIER)
+        & ~F.coalesce("_void0", F.lit(False)) & ~F.coalesce("is_void", F.lit(False)) & ~F.col("poll.seq").eqNullSafe(F.col("_seed_seq")))
+    return _apply_polls(base, _in_time(due).select("tracking_number", "received_at", "_p0", "poll.*"))
+
+
+def delivery_reliability(shipments: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per service and destination state: how often live shipments missed the first promised day, and their mean days of travel."""
+    live = shipments.filter(~F.col("is_voided")).select("tracking_number", "service_code", "ship_to_state", "ship_date")
+    rows = live.join(deliveries, "tracking_number", "left")
+    delivered = F.coalesce(F.col("delivery_status") == "delivered", F.lit(False))
+    missed = F.datediff("actual_delivery_date", "first_promise")  # NULL unless both are known
+    out = rows.groupBy("service_code", "ship_to_state").agg(
+        F.count(F.lit(1)).alias("shipments"), F.count_if(delivered).alias("delivered"),
+        F.count_if(delivered & missed.isNotNull()).alias("judged"), F.count_if(delivered & (missed > 0)).alias("late"),
+        F.avg(F.when(delivered, F.datediff("actual_delivery_date", "ship_date"))).alias("avg_days"))
+    return out.select("service_code", "ship_to_state", "shipments", "delivered", "judged", "late", tenths_ratio(F.col("late"), F.col("judged"), 5).alias("late_pct"), "avg_days")

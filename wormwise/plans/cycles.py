@@ -20,6 +20,7 @@ from wormwise.plans import planning as planning_plans
 from wormwise.plans import sales as sales_plans
 from wormwise.plans import shipping as shipping_plans
 from wormwise.storage import VersionedTable, new_work_dir
+from wormwise.streaming.deliveries import DeliveryTracking
 
 WEEKLY_CLOSE = ("2025-12-01", "2025-12-08")
 AS_OF = planning_plans.AS_OF
@@ -88,3 +89,23 @@ def demand_planning_run(spark: SparkSession, root: str, as_of=AS_OF, out_dir: st
     result = join_same(result, earlier, ["site_id"], "left")
     result.write.parquet(f"{out}/pour_plan")
     return spark.read.parquet(f"{out}/pour_plan").orderBy("site_id", "wednesday")
+
+
+def current_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Bring orders, shipments and deliveries up to date from all feeds, then reconcile every shipment with its invoice lines.
+
+    The rows are written once; they and their one-row summary are exported as
+    JSON beside them.
+    """
+    out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "current-close")
+    job = DeliveryTracking(spark, root, f"{out}/feeds")
+    dates = job.run().select("tracking_number", "promised_delivery_date", "actual_delivery_date")
+    shipments = job.current_shipments().drop("promised_delivery_date", "actual_delivery_date").join(dates, "tracking_number", "left")
+    rec.reconcile(shipments, job.current_orders(), shipping_plans.invoice_lines(spark, root)).write.parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    detail = stored.select(
+        "tracking_number", "order_id", "ship_date", "carrier_code", "file_id", "line_no", "invoice_number", "label_cost", "split_shipping_paid",
+        "final_billed_total", "cost_delta", "shipping_margin", "is_late", "claim_eligible")
+    export_report(detail, f"{out}/detail")
+    export_report(rec.summarize(stored), f"{out}/summary")
+    return detail
