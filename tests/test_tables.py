@@ -89,6 +89,8 @@ def test_tracking_stream_equals_batch_after_restart(spark, data_dir, tmp_path):
     again = TrackingRefresh(spark, landing, shipments, work, files_per_batch=1).run()
     assert again.exceptAll(batch).count() == 0
     assert streamed.filter(F.col("polls_applied") > 0).count() > 0
+    polls = spark.read.parquet(job.summaries).groupBy("batch").agg(F.sum("polls_applied").alias("n"), F.sum("shipments_touched").alias("touched")).collect()
+    assert len(polls) == 3 and sum(r.n for r in polls) == batch.agg(F.sum("polls_applied")).first()[0] and all(r.touched for r in polls)
 
 
 def test_invoice_stream_skips_replayed_files(spark, data_dir, tmp_path):

@@ -1,10 +1,11 @@
 """Carrier tracking responses streamed into the stored shipments.
 
-Each micro-batch lands its responses, then refolds only the tracking numbers
-it touched: from their stored rows and every response seen for them so far,
-in seq order. The result therefore equals one batch over all responses, for
-any split into micro-batches and after any restart, and a batch's work is
-proportional to the shipments it touches.
+Responses and shipments are kept by the same hash of the tracking number. A
+micro-batch parses its own responses once, then works out only the parts that
+it touched again: from their stored rows and every response seen for them so
+far, in seq order. All other parts are neither read nor written. The result
+equals one batch over all responses, for any split into micro-batches and
+after any restart.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 from wormwise.operators import tracking as trk
 from wormwise.sources.tables import read_table, use_utc
-from wormwise.streaming.common import (
-    landed_table, latest_version, new_work_dir, read_version, table_stream, write_version,
-)
+from wormwise.storage import KeyedTable, new_work_dir, read_if_exists
+from wormwise.streaming.common import landed_table, table_stream
 
 
 class TrackingRefresh:
@@ -26,33 +26,31 @@ class TrackingRefresh:
                  files_per_batch: int | None = None):
         self.spark, self.landing, self.shipments, self.work = spark, landing, shipments, work_dir
         self.files_per_batch = files_per_batch
-        self.seen = f"{work_dir}/responses"
-        self.state = f"{work_dir}/shipments"
+        table = lambda name: KeyedTable(spark, f"{work_dir}/{name}", "tracking_number")
+        self.before, self.responses, self.state = table("shipments_before"), table("responses"), table("shipments")
         self.summaries = f"{work_dir}/poll_summaries"
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(f"{self.seen}/batch={batch_id}")
-        landed = spark.read.parquet(f"{self.seen}/batch={batch_id}")
-        touched = landed.select("tracking_number").distinct()
-        seen = spark.read.parquet(self.seen).filter(F.col("batch") <= batch_id).drop("batch")
-        seen = seen.join(touched, "tracking_number", "left_semi").dropDuplicates(["seq"])
-        refolded = trk.fold_polls(self.shipments.join(touched, "tracking_number", "left_semi"),
-                                  trk.parse_responses(seen))
-        prev = batch_id - 1 if batch_id > 0 else None
-        if prev is not None and latest_version(spark, self.state) is None:
-            prev = None
-        base = trk.initial_state(self.shipments) if prev is None else read_version(spark, self.state, prev)
-        before = base.join(touched, "tracking_number", "left_semi").agg(F.sum("polls_applied")).first()[0] or 0
-        new_state = base.join(touched, "tracking_number", "left_anti").unionByName(refolded)
-        write_version(new_state, self.state, batch_id)
-        written = read_version(spark, self.state, batch_id).join(touched, "tracking_number", "left_semi")
-        summary = written.agg(
+        if batch_id == 0:
+            self.before.replace(self.shipments)
+            self.state.replace(trk.initial_state(self.shipments))
+        parsed = trk.parse_responses(batch.dropDuplicates(["seq"]))
+        self.responses.add(parsed, batch_id)
+        touched = self.responses.parts_of(batch)
+        before = self.before.read(self.shipments.schema, touched)
+        after = lambda upto: trk.fold_polls(before, self.responses.read(parsed.schema, touched, upto).dropDuplicates(["seq"]))
+        self.state.replace(after(batch_id))
+        self._summarize(batch.select("tracking_number").distinct(), touched, after(batch_id - 1), batch_id)
+
+    def _summarize(self, numbers: DataFrame, touched: list[int], earlier: DataFrame, batch_id: int) -> None:
+        """One row on the poll that a batch stands for; ``earlier`` is the state of its parts before it."""
+        earlier = earlier.select("tracking_number", F.col("polls_applied").alias("before"))
+        now = self.state.read(trk.initial_state(self.shipments).schema, touched).join(numbers, "tracking_number", "left_semi").join(earlier, "tracking_number")
+        now.agg(
             F.count(F.lit(1)).alias("shipments_touched"),
-            (F.sum("polls_applied") - before).cast("long").alias("polls_applied"),
+            F.coalesce(F.sum(F.col("polls_applied") - F.col("before")), F.lit(0)).cast("long").alias("polls_applied"),
             F.count_if(F.col("delivery_status") == "delivered").alias("delivered"),
-        ).withColumn("batch_id", F.lit(batch_id))
-        summary.write.mode("overwrite").parquet(f"{self.summaries}/batch={batch_id}")
+        ).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{self.summaries}/batch={batch_id}")
 
     def run(self) -> DataFrame:
         use_utc(self.spark)
@@ -68,10 +66,10 @@ class TrackingRefresh:
         return self.current()
 
     def current(self) -> DataFrame:
-        v = latest_version(self.spark, self.state)
-        if v is None:
-            return trk.initial_state(self.shipments)
-        return read_version(self.spark, self.state, v)
+        state = trk.initial_state(self.shipments)
+        if read_if_exists(self.spark, self.state.base) is None:  # no response yet
+            return state
+        return self.state.read(state.schema)
 
 
 def tracking_refresh(spark: SparkSession, root: str) -> DataFrame:
