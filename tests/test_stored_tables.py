@@ -54,6 +54,14 @@ def test_written_tables_have_all_columns(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/shipments/version=0").filter("is_multi_package is null").count() == 0
 
 
+def test_a_poll_can_be_applied_to_what_an_earlier_one_wrote(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    first = jobs.apply_tracking(spark, root, table_dir=str(tmp_path)).collect()
+    later = jobs.apply_tracking(spark, root, as_of="2026-01-06 18:00:00", table_dir=str(tmp_path))
+    assert later.count() == len(first)
+    assert {*read_table(spark, root, "shipment_records").columns} <= {*spark.read.parquet(f"{tmp_path}/shipments/version=1").columns}
+
+
 def test_invoice_files_may_land_in_parts(spark, data_dir, tmp_path):
     """The lines of each file lie in several part files of one table, read one a batch."""
     root = os.path.join(data_dir, "sf0.001")

@@ -271,45 +271,43 @@ def shipment_changes(events: DataFrame, docs: DataFrame, resolved: DataFrame | N
         "ship_date", F.col("ship_date").cast("timestamp"))
 
 
-def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge per-fetch enriched orders (ordered by fetched_at) into stored orders."""
+# Order columns that take the last known value, and what enriched store orders call them.
+ORDER_COALESCED = {
+    "shopify_order_number": "order_number", "customer_name": "customer_name", "customer_email": "customer_email",
+    "item_revenue": "item_revenue", "total_cogs": "total_cogs", "shipping_paid_by_customer": "shipping_paid",
+    "shipping_method_selected": "shipping_method", "order_total": "order_total",
+}
+# Reported columns of a merged order.
+ORDER_REPORT = (
+    "shopify_order_id", "shopify_order_number", "shipstation_order_number", "order_date", "customer_name", "customer_email", "item_revenue",
+    "total_cogs", "shipping_paid_by_customer", "shipping_method_selected", "order_total", "is_chewy_order", "package_count",
+)
+
+
+def merge_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge per-fetch enriched orders (ordered by fetched_at) into stored orders, whole rows.
+
+    ``touched`` marks the rows that a fetch names. The stored table is read
+    once; columns that fetches don't know keep their value.
+    """
     order = F.col("fetched_at")
-    coalesced = {
-        "shopify_order_number": "order_number", "customer_name": "customer_name",
-        "customer_email": "customer_email", "item_revenue": "item_revenue", "total_cogs": "total_cogs",
-        "shipping_paid_by_customer": "shipping_paid", "shipping_method_selected": "shipping_method",
-        "order_total": "order_total",
-    }
     agg = changes.groupBy(F.col("id").alias("shopify_order_id")).agg(
-        *[F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order)).alias(f"_c_{dst}")
-          for dst, src in coalesced.items()],
-        F.min_by(F.col("created_at"), order).alias("_first_created"),
-    )
-    s = stored.select(
-        "shopify_order_id", "shipstation_order_number", "order_date", *coalesced.keys(), "is_chewy_order",
-        "package_count", F.lit(True).alias("_stored"),
-    )
-    m = s.join(agg, "shopify_order_id", "full_outer")
-    is_new = F.col("_stored").isNull()
-    dec = {"item_revenue": "decimal(12,2)", "total_cogs": "decimal(12,2)",
-           "shipping_paid_by_customer": "decimal(10,2)", "order_total": "decimal(10,2)"}
-
-    def merged(dst):
-        c = F.coalesce(F.col(f"_c_{dst}"), F.col(dst))
-        return c.cast(dec[dst]) if dst in dec else c
-
-    return m.select(
-        "shopify_order_id", merged("shopify_order_number").alias("shopify_order_number"),
-        "shipstation_order_number",
-        F.when(is_new, F.col("_first_created")).otherwise(F.col("order_date")).alias("order_date"),
-        merged("customer_name").alias("customer_name"), merged("customer_email").alias("customer_email"),
-        merged("item_revenue").alias("item_revenue"), merged("total_cogs").alias("total_cogs"),
-        merged("shipping_paid_by_customer").alias("shipping_paid_by_customer"),
-        merged("shipping_method_selected").alias("shipping_method_selected"),
-        merged("order_total").alias("order_total"),
-        F.when(is_new, F.lit(False)).otherwise(F.col("is_chewy_order")).alias("is_chewy_order"),
-        F.when(is_new, F.lit(1)).otherwise(F.col("package_count")).cast("int").alias("package_count"),
+        *[F.max_by(F.col(src), F.when(F.col(src).isNotNull(), order)).alias(f"_c_{dst}") for dst, src in ORDER_COALESCED.items()],
+        F.min_by(F.col("created_at"), order).alias("_first_created"), F.lit(True).alias("_touched"),
     )
+    merged = stored.withColumn("_stored", F.lit(True)).join(agg, "shopify_order_id", "full_outer")
+    at_insert = {"order_date": F.col("_first_created"), "is_chewy_order": F.lit(False), "package_count": F.lit(1)}
+    by_rule = {
+        **{c: F.coalesce(F.col(f"_c_{c}"), F.col(c)) for c in ORDER_COALESCED},
+        **{c: F.when(F.col("_stored").isNull(), first).otherwise(F.col(c)) for c, first in at_insert.items()},
+    }
+    return merged.select(*[by_rule.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in stored.schema.fields],
+                         F.coalesce("_touched", F.lit(False)).alias("touched"))
+
+
+def upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The columns of stored orders that fetches and events set, after merging ordered fetches."""
+    return merge_orders(stored, changes).select(*ORDER_REPORT)
 
 
 def events_with_orders(events: DataFrame, docs: DataFrame) -> DataFrame:

@@ -137,18 +137,24 @@ def evaluate(candidates: DataFrame, parsed: DataFrame, as_of: str, window_hours:
     )
 
 
-def apply_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
+def with_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
+    """Whole rows of ``shipments`` after one poll; ``updated`` marks those that it changed."""
     u = updates.select(
         "tracking_number", F.col("delivery_status").alias("_st"), F.col("actual_delivery").alias("_act"),
         F.col("new_promise").alias("_pr"), F.col("is_late").alias("_late"), F.lit(True).alias("_u"))
     out = shipments.join(u, "tracking_number", "left")
     upd = F.coalesce(F.col("_u"), F.lit(False))
-    return out.select(
-        "tracking_number", F.coalesce("_st", "delivery_status").alias("delivery_status"),
-        F.coalesce("_act", "actual_delivery_date").alias("actual_delivery_date"),
-        F.coalesce("_pr", "promised_delivery_date").alias("promised_delivery_date"),
-        F.when(upd, F.col("_late")).otherwise(F.col("is_late")).alias("is_late"), upd.alias("updated"),
-    )
+    return out.withColumns({
+        "delivery_status": F.coalesce("_st", "delivery_status"), "actual_delivery_date": F.coalesce("_act", "actual_delivery_date"),
+        "promised_delivery_date": F.coalesce("_pr", "promised_delivery_date"),
+        "is_late": F.when(upd, F.col("_late")).otherwise(F.col("is_late")), "updated": upd,
+    }).drop("_st", "_act", "_pr", "_late", "_u")
+
+
+def apply_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
+    """The delivery columns of ``shipments`` after one poll."""
+    return with_updates(shipments, updates).select(
+        "tracking_number", "delivery_status", "actual_delivery_date", "promised_delivery_date", "is_late", "updated")
 
 
 def poll_summary(candidates: DataFrame, applied: DataFrame) -> DataFrame:
