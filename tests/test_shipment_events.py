@@ -90,6 +90,14 @@ def test_a_batch_writes_only_the_parts_it_names(spark, folder, tmp_path):
     check(job)
 
 
+def test_bodies_are_read_once(spark, folder, capsys):
+    """V1 pages are read by one scan of the events; labels were read before, into a stored copy."""
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("webhook_payloads", "platform_documents", "order_records", "store_orders")]
+    events.parse_events(*tables).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("webhook_payloads.parquet") == 1 and plan.count("Scan ExistingRDD") >= 1
+
+
 def test_rejects_and_lines(spark, folder):
     found = {(r.seq, r.position, r.resource_type, r.tracking_number, r.reason) for r in events.shipment_event_rejects(spark, folder).collect()}
     assert found == {(1, 1, V1, "", "no_tracking_number"), (1, 2, V1, "1ZLOST", "order_failed"), (6, None, V2, None, "no_url"),

@@ -17,7 +17,7 @@ from wormwise.operators import tracking as trk
 from wormwise.sources.tables import use_utc
 from wormwise.storage import KeyedTable, new_work_dir, read_if_exists
 from wormwise.streaming.common import landed_table, table_stream
-from wormwise.streaming.shipment_events import ShipmentEventIngest
+from wormwise.streaming.shipment_events import ShipmentEventIngest, effective_events
 
 EFFECTIVE = "tracking_number string, received_at timestamp, seq long, position int, carrier_code string, is_void boolean"
 RESPONSES = ("seq long, received_at timestamp, tracking_number string, fetch_status string, delivery_status string, "
@@ -50,16 +50,14 @@ class DeliveryTracking(ShipmentEventIngest):
         states = trk.delivery_state(before, shipments, self._kept(self.effective, EFFECTIVE, parts), responses)
         return states.select(*[name.split()[0] for name in DELIVERIES.split(", ")])
 
-    def _store(self, before: DataFrame, changes: DataFrame, voids: DataFrame) -> None:
-        super()._store(before, changes, voids)
-        at = ("tracking_number", "received_at", "seq", "position")
-        self.effective.replace(changes.select(*at, "carrier_code", F.lit(False).alias("is_void")).unionByName(
-            voids.select(*at, F.lit(None).cast("string").alias("carrier_code"), F.lit(True).alias("is_void"))))
+    def _store(self, before: DataFrame, rows: DataFrame) -> None:
+        super()._store(before, rows)
+        self.effective.replace(effective_events(rows, before).select(
+            "tracking_number", "received_at", "seq", "position", F.when(~F.col("is_void"), F.col("carrier_code")).alias("carrier_code"), "is_void"))
 
-    def _batch(self, batch: DataFrame, batch_id: int) -> list[int]:
+    def _batch(self, batch: DataFrame, batch_id: int) -> list[int] | None:
         touched = super()._batch(batch, batch_id)
-        # The first batch also takes in all shipments that were stored before.
-        self.deliveries.replace(self._states(None if batch_id == 0 else touched))
+        self.deliveries.replace(self._states(touched))
         return touched
 
     def _respond(self, batch: DataFrame, batch_id: int) -> None:
