@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wormwise.operators import ingest
+from wormwise.storage import drop_copies
 from wormwise.streaming import shipment_events as events
 
 at = lambda day, hour=0: datetime(2026, 1, day, hour, tzinfo=timezone.utc)
@@ -98,6 +99,22 @@ def test_bodies_are_read_once(spark, folder, capsys):
     assert plan.count("webhook_payloads.parquet") == 1 and plan.count("Scan ExistingRDD") >= 1
 
 
+def test_tables_read_only_what_is_asked_for(spark, folder, tmp_path, capsys):
+    job = events.ShipmentEventIngest(spark, folder, str(tmp_path))
+    orders, shipments = job.current_tables("shopify_order_number")
+    assert "items_json" not in orders.columns and {r.tracking_number for r in shipments.collect()} == {"1ZOLD"}
+    job.stored_shipments().explain()
+    assert "order_records" not in capsys.readouterr().out
+
+
+def test_copies_go_without_a_second_shuffle(spark, capsys):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", None), ("b", None)], "number string, seq long")
+    kept = drop_copies(rows, "number", "seq")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.distinct().collect()))
+    kept.groupBy("number").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_rejects_and_lines(spark, folder):
     found = {(r.seq, r.position, r.resource_type, r.tracking_number, r.reason) for r in events.shipment_event_rejects(spark, folder).collect()}
     assert found == {(1, 1, V1, "", "no_tracking_number"), (1, 2, V1, "1ZLOST", "order_failed"), (6, None, V2, None, "no_url"),

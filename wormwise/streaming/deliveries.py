@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wormwise.operators import tracking as trk
 from wormwise.sources.tables import use_utc
-from wormwise.storage import KeyedTable, new_work_dir, read_if_exists
+from wormwise.storage import KeyedTable, drop_copies, new_work_dir, read_if_exists
 from wormwise.streaming.common import landed_table, table_stream
 from wormwise.streaming.shipment_events import ShipmentEventIngest, effective_events
 
@@ -46,7 +46,7 @@ class DeliveryTracking(ShipmentEventIngest):
             before = shipments = stored
         else:
             before, shipments = self.before.read(stored.schema, parts), self.shipments.read(stored.schema, parts)
-        responses = self._kept(self.responses, RESPONSES, parts).dropDuplicates(["seq"])
+        responses = drop_copies(self._kept(self.responses, RESPONSES, parts), "tracking_number", "seq")
         states = trk.delivery_state(before, shipments, self._kept(self.effective, EFFECTIVE, parts), responses)
         return states.select(*[name.split()[0] for name in DELIVERIES.split(", ")])
 
