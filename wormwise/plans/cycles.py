@@ -100,8 +100,9 @@ def current_reconciliation(spark: SparkSession, root: str, out_dir: str | None =
     out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "current-close")
     job = DeliveryTracking(spark, root, f"{out}/feeds")
     dates = job.run().select("tracking_number", "promised_delivery_date", "actual_delivery_date")
-    shipments = job.current_shipments().drop("promised_delivery_date", "actual_delivery_date").join(dates, "tracking_number", "left")
-    rec.reconcile(shipments, job.current_orders(), shipping_plans.invoice_lines(spark, root)).write.parquet(f"{out}/rows")
+    orders, shipments = job.current_tables("shopify_order_number")
+    shipments = shipments.drop("promised_delivery_date", "actual_delivery_date").join(dates, "tracking_number", "left")
+    rec.reconcile(shipments, orders, shipping_plans.invoice_lines(spark, root)).write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     detail = stored.select(
         "tracking_number", "order_id", "ship_date", "carrier_code", "file_id", "line_no", "invoice_number", "label_cost", "split_shipping_paid",
