@@ -88,4 +88,4 @@ def shipment_delivery_state(spark: SparkSession, root: str) -> DataFrame:
 def delivery_reliability(spark: SparkSession, root: str) -> DataFrame:
     job = DeliveryTracking(spark, root, new_work_dir(spark, "deliveries"))
     deliveries = job.run()
-    return trk.delivery_reliability(job.current_shipments(), deliveries)
+    return trk.delivery_reliability(job.stored_shipments(), deliveries)
